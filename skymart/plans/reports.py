@@ -8,9 +8,11 @@ Parquet tables named ``<table>.parquet``, and returns a lazy DataFrame.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from skymart.operators import approx, kpis, quality, reports, sequences, star
 from skymart.operators import facts as fx
-from skymart.operators import kpis, reports, star
+from skymart.sources.landing import landed_json_files
 from skymart.sources.tables import read_table
 
 
@@ -152,3 +154,68 @@ def distinct_aircraft(spark: SparkSession, tables: str) -> DataFrame:
 def distinct_times(spark: SparkSession, tables: str) -> DataFrame:
     """One time-dimension row per distinct event second."""
     return star.distinct_times(read_table(spark, tables, "observations"))
+
+
+def repeated_states(spark: SparkSession, tables: str) -> DataFrame:
+    """States seen in two or more observation rows."""
+    return quality.repeated_states(read_table(spark, tables, "observations"))
+
+
+def country_conflicts(spark: SparkSession, tables: str) -> DataFrame:
+    """Addresses reporting more than one country."""
+    return quality.country_conflicts(read_table(spark, tables, "observations"))
+
+
+def quality_by_file(spark: SparkSession, tables: str) -> DataFrame:
+    """Per loaded file: row count, missing or suspicious values and exact repeats."""
+    return quality.quality_by_file(read_table(spark, tables, "observations"))
+
+
+def late_arrivals(spark: SparkSession, tables: str) -> DataFrame:
+    """Rows per event date and load date, with the delay in days."""
+    return quality.late_arrivals(read_table(spark, tables, "observations"))
+
+
+def file_ledger_audit(spark: SparkSession, tables: str) -> DataFrame:
+    """Landed files, loaded rows and ledger entries reconciled per path."""
+    raw = read_table(spark, tables, "raw_snapshots")
+    json_paths = raw.where(F.col("source_file").endswith(".json"))
+    return quality.file_ledger_audit(
+        landed_json_files(raw), json_paths, read_table(spark, tables, "file_ledger"),
+        read_table(spark, tables, "observations"),
+    )
+
+
+def flight_legs(spark: SparkSession, tables: str) -> DataFrame:
+    """Legs of each address separated by contact gaps over 30 minutes."""
+    return sequences.flight_legs(_facts(spark, tables), gap=1800)
+
+
+def takeoff_landing_events(spark: SparkSession, tables: str) -> DataFrame:
+    """Takeoffs and landings from changes of the surface flag."""
+    return sequences.takeoff_landing_events(_facts(spark, tables))
+
+
+def implausible_jumps(spark: SparkSession, tables: str) -> DataFrame:
+    """Consecutive positions implying more than 350 m/s."""
+    return sequences.implausible_jumps(_facts(spark, tables), max_speed=350.0)
+
+
+def aircraft_tracks(spark: SparkSession, tables: str) -> DataFrame:
+    """Time-ordered positions per address and UTC date."""
+    return sequences.aircraft_tracks(_facts(spark, tables))
+
+
+def approx_distinct_aircraft_per_hour(spark: SparkSession, tables: str) -> DataFrame:
+    """Estimated distinct aircraft per UTC date and hour."""
+    return approx.approx_distinct_aircraft_per_hour(_facts(spark, tables))
+
+
+def approx_velocity_quantiles(spark: SparkSession, tables: str) -> DataFrame:
+    """Approximate speed quantiles per UTC date and hour."""
+    return approx.approx_velocity_quantiles(_facts(spark, tables))
+
+
+def approx_top_aircraft(spark: SparkSession, tables: str) -> DataFrame:
+    """The ten most heard addresses with estimated counts."""
+    return approx.approx_top_aircraft(_facts(spark, tables), k=10)
