@@ -27,7 +27,7 @@ from skymart.functions.paths import folder_date, folder_part
 SNAPSHOT_GLOB = "*.json"
 
 LANDED_RECORD_SCHEMA = T.StructType(
-    [T.StructField("fetched_at", T.TimestampNTZType()), T.StructField("payload", T.StringType())]
+    [T.StructField("fetched_at", T.StringType()), T.StructField("payload", T.StringType())]
 )
 
 
@@ -99,7 +99,8 @@ def land_snapshots(responses: DataFrame, root: str) -> None:
         F.lpad(F.dayofmonth(day).cast("string"), 2, "0").alias("day"),
         F.to_json(
             F.struct(
-                F.col("fetched_at"),
+                # Exact text keeps the microseconds a JSON timestamp format would round.
+                F.col("fetched_at").cast("string").alias("fetched_at"),
                 F.regexp_replace("payload", r"\r\n|\r|\n", " ").alias("payload"),
             )
         ).alias("value"),
@@ -115,7 +116,7 @@ def read_landed_batches(spark: SparkSession, root: str) -> DataFrame:
         F.col("year").cast("int").alias("year"),
         F.col("month").cast("int").alias("month"),
         F.col("day").cast("int").alias("day"),
-        rec.getField("fetched_at").alias("fetched_at"),
+        rec.getField("fetched_at").cast("timestamp_ntz").alias("fetched_at"),
         rec.getField("payload").alias("payload"),
     )
 
