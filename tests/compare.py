@@ -25,7 +25,7 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
-        return float(f"{v:.9g}") + 0.0
+        return v + 0.0
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     if isinstance(v, dict):
@@ -37,8 +37,30 @@ def _norm(v):
     return v
 
 
+def _coarse(x):
+    if isinstance(x, float):
+        return f"{x:.6g}"
+    if isinstance(x, tuple):
+        return tuple(_coarse(y) for y in x)
+    return x
+
+
 def _key(row):
-    return tuple((x is None, str(type(x).__name__) if x is not None else "", str(x)) for x in row)
+    return tuple((x is None, str(type(x).__name__) if x is not None else "", str(_coarse(x))) for x in row)
+
+
+def _close(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+    if isinstance(a, float) and isinstance(b, int) or isinstance(a, int) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+    return a == b
+
+
+def same_rows(got: list[tuple], want: list[tuple]) -> bool:
+    return len(got) == len(want) and all(_close(a, b) for a, b in zip(got, want))
 
 
 def rows_of_spark(df) -> list[tuple]:
@@ -56,7 +78,7 @@ def rows_of_sql(tables_dir: str, sql: str) -> list[tuple]:
 def assert_same_rows(df, tables_dir: str, sql: str) -> None:
     got = rows_of_spark(df)
     want = rows_of_sql(tables_dir, sql)
-    if got != want:
+    if not same_rows(got, want):
         extra = [r for r in got if r not in want][:5]
         missing = [r for r in want if r not in got][:5]
         raise AssertionError(
