@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skymart.operators import approx, kpis, quality, reports, sequences, star
+from skymart.operators import approx, kpis, models, quality, reports, sequences, star
 from skymart.operators import facts as fx
 from skymart.sources.landing import landed_json_files
 from skymart.sources.tables import read_table
@@ -219,3 +219,18 @@ def approx_velocity_quantiles(spark: SparkSession, tables: str) -> DataFrame:
 def approx_top_aircraft(spark: SparkSession, tables: str) -> DataFrame:
     """The ten most heard addresses with estimated counts."""
     return approx.approx_top_aircraft(_facts(spark, tables), k=10)
+
+
+def hotspot_clusters(spark: SparkSession, tables: str) -> DataFrame:
+    """Eight k-means hotspots of airborne positions, at a fixed point."""
+    return models.hotspot_clusters(_facts(spark, tables), k=8)
+
+
+def on_ground_imputation(spark: SparkSession, tables: str) -> DataFrame:
+    """The surface flag predicted for every fact and filled in where missing."""
+    return models.on_ground_imputation(_facts(spark, tables))
+
+
+def hourly_traffic_forecast(spark: SparkSession, tables: str) -> DataFrame:
+    """Facts per UTC hour forecast for the day after the history."""
+    return models.hourly_traffic_forecast(_facts(spark, tables), window_days=7)
