@@ -1,9 +1,9 @@
 """Learned summaries: traffic hotspots, surface-flag imputation and an hourly traffic forecast.
 
 * Hotspots are k-means clusters of airborne positions. Spark ML's k-means
-  (k-means|| seeding) gives the starting centres; exact Lloyd steps then run
-  as DataFrame passes until the centres are the means of their own points,
-  i.e. a fixed point. Each pass assigns points with one expression over the k
+  (k-means|| seeding, run to convergence) gives the centres; exact Lloyd steps
+  then run as DataFrame passes until the centres are the means of their own
+  points under a fixed tie rule, i.e. a fixed point. Each pass assigns points with one expression over the k
   centres (a literal array, so no join) and aggregates k rows.
 * The surface flag is learned by a Spark ML decision tree from speed,
   altitudes and vertical rate, each with a "missing" indicator, because a
@@ -49,7 +49,9 @@ def hotspot_clusters(facts: DataFrame, k: int = 8, seed: int = 7, tolerance: flo
     ).persist()
     try:
         vectors = VectorAssembler(inputCols=["x", "y"], outputCol="features").transform(points)
-        model = KMeans(k=k, seed=seed, maxIter=20).fit(vectors)
+        # Spark ML iterates cheaply to its own convergence; the exact passes below then
+        # only confirm (or finish) the fixed point under this module's tie rule.
+        model = KMeans(k=k, seed=seed, maxIter=max_passes, tol=0.0).fit(vectors)
         centres = [(float(c[0]), float(c[1])) for c in model.clusterCenters()]
         for _ in range(max_passes):
             assigned = points.withColumn("cid", nearest_centre(F.col("x"), F.col("y"), centres))
