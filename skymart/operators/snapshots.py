@@ -97,7 +97,11 @@ def quarantine(files: DataFrame) -> DataFrame:
     (``no_id``) or, otherwise, whose longitude or latitude is null
     (``no_position``).
     """
-    parsed = parse_payloads(files)
+    return quarantine_parsed(parse_payloads(files))
+
+
+def quarantine_parsed(parsed: DataFrame) -> DataFrame:
+    """:func:`quarantine` over already parsed responses (the output of :func:`parse_payloads`)."""
     bad_files = parsed.where(~F.col("valid")).select(
         "source_file", F.lit(None).cast("array<string>").alias("state"), F.lit("malformed_file").alias("reason")
     )

@@ -130,7 +130,8 @@ def dimension_countries(dim: DataFrame) -> DataFrame:
     return pick.select("icao24", F.col("pick.origin_country").alias("origin_country"))
 
 
-def load_facts(observations: DataFrame, dim: DataFrame, with_icao24: bool = False) -> DataFrame:
+def load_facts(observations: DataFrame, dim: DataFrame, with_icao24: bool = False,
+               keep: list[str] | None = None) -> DataFrame:
     """One fact per observation with an event time whose address is in ``dim``.
 
     ``time_key`` is the event second itself, so no join with the time
@@ -141,7 +142,7 @@ def load_facts(observations: DataFrame, dim: DataFrame, with_icao24: bool = Fals
     keys = aircraft_keys(dim)
     facts = observations.where(F.col("last_contact").isNotNull()).join(keys, "icao24", "inner")
     facts = facts.withColumn("time_key", F.col("last_contact"))
-    cols = (["icao24"] if with_icao24 else []) + FACT_COLUMNS
+    cols = (["icao24"] if with_icao24 else []) + FACT_COLUMNS + list(keep or [])
     return facts.select(*cols)
 
 

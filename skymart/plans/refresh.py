@@ -34,22 +34,25 @@ def pending_batches(store: Store) -> list[int]:
 
 
 def build_star(store: Store) -> list[int]:
-    """Merge dimensions and load facts for every batch not yet modelled; returns those batches."""
+    """Merge dimensions and load facts for every batch not yet modelled; returns those batches.
+
+    All pending batches are modelled together: one dimension merge over their
+    rows, then one fact write that replaces exactly their ``batch_id``
+    partitions. New dimension rows are appended to the table they were
+    derived from: the anti join's file listing is fixed when the write is
+    planned, and an append commits its files only when the job succeeds.
+    """
     spark = store.spark
     shared_dir(spark)
     batches = pending_batches(store)
-    for batch_id in batches:
-        obs = store.read("observations").where(F.col("batch_id") == batch_id)
-        dim = store.read("aircraft_dim")
-        new_aircraft = star.new_aircraft(dim, obs).checkpoint(eager=True)
-        store.append(new_aircraft, "aircraft_dim")
-        new_times = star.new_times(store.read("time_dim"), obs).checkpoint(eager=True)
-        store.append(new_times, "time_dim")
-        fact = star.load_facts(obs, store.read("aircraft_dim"), with_icao24=True).withColumns(
-            {"batch_id": F.lit(batch_id).cast("bigint"), "flight_date": utc_date("time_key")}
-        )
-        store.overwrite_partitions(fact, "fact_observation")
-        store.append(spark.createDataFrame([(batch_id,)], "batch_id bigint"), "star_batches")
+    if not batches:
+        return batches
+    obs = store.read("observations").where(F.col("batch_id").isin(batches))
+    store.append(star.new_aircraft(store.read("aircraft_dim"), obs), "aircraft_dim")
+    store.append(star.new_times(store.read("time_dim"), obs), "time_dim")
+    fact = star.load_facts(obs, store.read("aircraft_dim"), with_icao24=True, keep=["batch_id"])
+    store.overwrite_partitions(fact.withColumn("flight_date", utc_date("time_key")), "fact_observation")
+    store.append(spark.createDataFrame([(b,) for b in batches], "batch_id bigint"), "star_batches")
     return batches
 
 

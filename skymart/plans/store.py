@@ -103,17 +103,21 @@ class Store:
             return False
 
     def read(self, name: str) -> DataFrame:
-        """The table's rows, or an empty frame of its schema when it was never written."""
+        """The table's rows, or an empty frame of its schema when it was never written.
+
+        With a declared schema no file footer is read to plan the scan; a
+        missing folder is detected when the relation is resolved.
+        """
         schema = SCHEMAS.get(name)
-        if not self.exists(name):
-            if schema is None:
+        if schema is None:
+            if not self.exists(name):
                 raise FileNotFoundError(self.path(name))
+            return self.spark.read.parquet(self.path(name))
+        try:
+            df = self.spark.read.schema(schema).parquet(self.path(name))
+        except AnalysisException:
             return self.spark.createDataFrame([], schema)
-        reader = self.spark.read
-        if schema is not None:
-            reader = reader.schema(schema)
-        df = reader.parquet(self.path(name))
-        return df.select(*schema.fieldNames()) if schema is not None else df
+        return df.select(*schema.fieldNames())
 
     def append(self, df: DataFrame, name: str) -> None:
         writer = df.write.mode("append")
