@@ -335,3 +335,44 @@ FROM s WHERE last_seen <= epoch(TIMESTAMP '2024-03-24 00:00:00') - 21600"""
 
 WITHIN_BBOX_SQL = """SELECT * FROM observations
 WHERE latitude BETWEEN 6 AND 37.5 AND longitude BETWEEN 68 AND 97.5"""
+
+
+# Transponder codes reserved for emergencies, with their standard meanings.
+EMERGENCY_SQUAWKS = {"7500": "unlawful interference", "7600": "radio failure", "7700": "general emergency"}
+
+
+def emergency_squawks(facts: DataFrame) -> DataFrame:
+    """Per address and emergency code: meaning, first and last contact, facts and last position.
+
+    The last position comes from a partial ``max`` over a struct ordered by
+    event time, like the latest-position mart.
+    """
+    meaning = F.create_map(*[F.lit(x) for kv in EMERGENCY_SQUAWKS.items() for x in kv])
+    alerts = facts.where(F.col("squawk").isin(list(EMERGENCY_SQUAWKS)))
+    per = alerts.groupBy("icao24", "squawk").agg(
+        F.min("last_contact").alias("first_seen"),
+        F.max("last_contact").alias("last_seen"),
+        F.count(F.lit(1)).alias("observations"),
+        F.max(F.struct("last_contact", "ingestion_time", "longitude", "latitude")).alias("_last"),
+    )
+    return per.select(
+        "icao24", "squawk", meaning[F.col("squawk")].alias("meaning"), "first_seen", "last_seen",
+        "observations", F.col("_last.longitude").alias("last_longitude"),
+        F.col("_last.latitude").alias("last_latitude"),
+    )
+
+
+EMERGENCY_SQUAWKS_SQL = f"""WITH {FACTS_CTE},
+r AS (
+  SELECT icao24, squawk, last_contact, longitude, latitude,
+         row_number() OVER (PARTITION BY icao24, squawk
+                            ORDER BY last_contact DESC, ingestion_time DESC, longitude DESC, latitude DESC) AS rn
+  FROM facts WHERE squawk IN ('7500', '7600', '7700')
+)
+SELECT icao24, squawk,
+       CASE squawk WHEN '7500' THEN 'unlawful interference' WHEN '7600' THEN 'radio failure'
+                   ELSE 'general emergency' END AS meaning,
+       min(last_contact) AS first_seen, max(last_contact) AS last_seen, count(*) AS observations,
+       max(CASE WHEN rn = 1 THEN longitude END) AS last_longitude,
+       max(CASE WHEN rn = 1 THEN latitude END) AS last_latitude
+FROM r GROUP BY icao24, squawk"""

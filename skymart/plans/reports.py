@@ -234,3 +234,8 @@ def on_ground_imputation(spark: SparkSession, tables: str) -> DataFrame:
 def hourly_traffic_forecast(spark: SparkSession, tables: str) -> DataFrame:
     """Facts per UTC hour forecast for the day after the history."""
     return models.hourly_traffic_forecast(_facts(spark, tables), window_days=7)
+
+
+def emergency_squawks(spark: SparkSession, tables: str) -> DataFrame:
+    """Aircraft reporting an emergency transponder code, with first and last contact."""
+    return reports.emergency_squawks(_facts(spark, tables))

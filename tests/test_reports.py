@@ -34,6 +34,7 @@ CASES = {
     "aircraft_daily_activity": (jobs.aircraft_daily_activity, reports.AIRCRAFT_DAILY_ACTIVITY_SQL),
     "stale_aircraft": (jobs.stale_aircraft, reports.STALE_AIRCRAFT_SQL),
     "within_bbox": (jobs.within_bbox, reports.WITHIN_BBOX_SQL),
+    "emergency_squawks": (jobs.emergency_squawks, reports.EMERGENCY_SQUAWKS_SQL),
     "distinct_aircraft": (jobs.distinct_aircraft, star.DISTINCT_AIRCRAFT_SQL),
     "distinct_times": (jobs.distinct_times, star.DISTINCT_TIMES_SQL),
 }
