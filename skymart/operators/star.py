@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from skymart.functions.joins import broadcast_if_small
 from skymart.functions.time import date_parts, utc_date, utc_time
 from skymart.schema import AIRCRAFT_DIM_SCHEMA, FACT_COLUMNS, TIME_DIM_SCHEMA
 
@@ -136,10 +137,10 @@ def load_facts(observations: DataFrame, dim: DataFrame, with_icao24: bool = Fals
 
     ``time_key`` is the event second itself, so no join with the time
     dimension is needed. The per-address key table has one row per aircraft;
-    the planner broadcasts it when its measured size allows and otherwise
-    uses a shuffle join, whose hot-key partitions adaptive execution splits.
+    it is broadcast when a count shows it is small, and otherwise joined by
+    shuffle, where adaptive execution splits the partitions of hot addresses.
     """
-    keys = aircraft_keys(dim)
+    keys = broadcast_if_small(aircraft_keys(dim))
     facts = observations.where(F.col("last_contact").isNotNull()).join(keys, "icao24", "inner")
     facts = facts.withColumn("time_key", F.col("last_contact"))
     cols = (["icao24"] if with_icao24 else []) + FACT_COLUMNS + list(keep or [])
