@@ -125,3 +125,37 @@ def landing_inventory(spark: SparkSession, root: str) -> DataFrame:
     """Every file under ``root`` with its size, without reading file contents."""
     files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root)
     return with_folder_parts(files.select(F.col("path").alias("source_file"), F.col("length")))
+
+
+def check_landing_day(root: str, day: dt.date | str) -> dict:
+    """Validate one landed day folder before cleaning it; returns its file counts.
+
+    Raises ``FileNotFoundError`` when the day folder is missing, and
+    ``ValueError`` when it holds no JSON files or only empty ones. This is a
+    metadata listing of one folder through ``pyarrow.fs`` (local, HDFS, S3,
+    GCS): Spark's file scans skip zero-byte files, so they cannot tell an
+    empty file from a missing one.
+    """
+    import pyarrow.fs as pafs
+
+    d = dt.date.fromisoformat(str(day))
+    if "://" in root:
+        fs, base = pafs.FileSystem.from_uri(root)
+    else:
+        fs, base = pafs.LocalFileSystem(), root.removeprefix("file:")
+    folder = f"{base.rstrip('/')}/year={d.year:04d}/month={d.month:02d}/day={d.day:02d}"
+    if fs.get_file_info(folder).type != pafs.FileType.Directory:
+        raise FileNotFoundError(f"no landing folder for {d}: {folder}")
+    files = [f for f in fs.get_file_info(pafs.FileSelector(folder)) if f.type == pafs.FileType.File]
+    json_files = [f for f in files if f.base_name.endswith(".json")]
+    counts = {
+        "folder_day": d,
+        "json_files": len(json_files),
+        "nonempty_files": sum(1 for f in json_files if f.size > 0),
+        "other_files": len(files) - len(json_files),
+    }
+    if counts["json_files"] == 0:
+        raise ValueError(f"landing folder for {d} holds no JSON files")
+    if counts["nonempty_files"] == 0:
+        raise ValueError(f"landing folder for {d} holds only empty JSON files")
+    return counts

@@ -91,3 +91,23 @@ def test_landed_batches_round_trip(spark):
         (2024, 3, 1, dt.datetime(2024, 3, 1, 0, 0, 3, 123456), '{"time": 1, "states": []}'),
         (2024, 12, 31, dt.datetime(2024, 12, 31, 23, 59, 59), "é unicode  spaces "),
     ]
+
+
+def test_check_landing_day_on_files(spark):
+    import pytest
+
+    from skymart.sources.landing import check_landing_day
+
+    root = _landing()
+    _write(root, "year=2024/month=03/day=05/empty.json", "")
+    _write(root, "year=2024/month=03/day=06/readme.md", "notes only")
+    counts = check_landing_day(root, "2024-03-01")
+    assert (counts["json_files"], counts["nonempty_files"], counts["other_files"]) == (2, 2, 1)
+    with pytest.raises(FileNotFoundError):
+        check_landing_day(root, "2024-03-09")
+    with pytest.raises(ValueError):
+        check_landing_day(root, "2024-03-05")
+    with pytest.raises(ValueError):
+        check_landing_day(root, "2024-03-06")
+    with pytest.raises(FileNotFoundError):
+        check_landing_day(root + "/nowhere", "2024-03-01")
