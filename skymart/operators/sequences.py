@@ -119,27 +119,59 @@ def implausible_jumps(facts: DataFrame, max_speed: float = 350.0,
     return measured.where(F.col("implied_speed") > max_speed)
 
 
+def callsign_changes(facts: DataFrame, gap: int = 1800, bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+    """Call-sign changes between consecutive facts of one address within one leg.
+
+    Facts with a non-blank call sign are ordered by last_contact,
+    ingestion_time and call sign; a pair less than or equal to ``gap`` seconds
+    apart (so inside one leg) whose call signs differ gives one row. Frequent
+    changes reveal shared or mis-configured transponder addresses.
+    """
+    names = ["last_contact", "ingestion_time", "callsign"]
+    signed = facts.where(F.col("callsign").isNotNull() & (F.col("callsign") != "")).select("icao24", *names)
+    prev = with_previous(signed, "icao24", [F.col(c).asc() for c in names], names,
+                         ["last_contact", "callsign"], bucket_seconds)
+    changed = prev.where(
+        F.col("_prev").isNotNull()
+        & (F.col("_prev.callsign") != F.col("callsign"))
+        & (F.col("last_contact") - F.col("_prev.last_contact") <= gap)
+    )
+    return changed.select(
+        "icao24",
+        F.col("_prev.callsign").alias("from_callsign"),
+        F.col("callsign").alias("to_callsign"),
+        F.col("_prev.last_contact").alias("from_time"),
+        F.col("last_contact").alias("to_time"),
+    )
+
+
 def aircraft_tracks(facts: DataFrame) -> DataFrame:
     """Each address's time-ordered positions per UTC date, repeats included.
 
-    The list is built with a partial ``collect_list`` and sorted once per
-    group; ordering is last_contact, ingestion_time, longitude, latitude,
-    geo_altitude ascending with nulls last.
+    Ordering is last_contact, ingestion_time, longitude, latitude and
+    geo_altitude ascending with nulls last. Points are first gathered and
+    sorted per (address, date, hour), which spreads a busy address's day over
+    up to 24 groups; the day's track is then those sorted hourly lists
+    concatenated in hour order (hours follow last_contact, the first sort key).
     """
     point = F.struct(
         F.col("last_contact"), F.col("ingestion_time"), F.col("longitude"), F.col("latitude"),
         F.col("geo_altitude").isNull().alias("_alt_missing"), F.col("geo_altitude"),
     )
-    grouped = facts.groupBy("icao24", "flight_date").agg(F.sort_array(F.collect_list(point)).alias("_pts"))
+    hourly = facts.groupBy("icao24", "flight_date", "hour").agg(F.sort_array(F.collect_list(point)).alias("_pts"))
+    daily = hourly.groupBy("icao24", "flight_date").agg(
+        F.sort_array(F.collect_list(F.struct("hour", "_pts"))).alias("_hours")
+    )
+    pts = F.flatten(F.transform("_hours", lambda h: h["_pts"]))
     points = F.transform(
-        "_pts",
+        pts,
         lambda p: F.struct(
             p["last_contact"].alias("last_contact"), p["longitude"].alias("longitude"),
             p["latitude"].alias("latitude"), p["geo_altitude"].alias("geo_altitude"),
         ),
     )
-    return grouped.select("icao24", "flight_date", F.size("_pts").cast("bigint").alias("n_points"),
-                          points.alias("points"))
+    return daily.select("icao24", "flight_date", F.size(points).cast("bigint").alias("n_points"),
+                        points.alias("points"))
 
 
 FLIGHT_LEGS_SQL = f"""WITH {FACTS_CTE},
@@ -181,3 +213,11 @@ SELECT icao24, flight_date, count(*) AS n_points,
             ORDER BY last_contact NULLS LAST, ingestion_time NULLS LAST, longitude NULLS LAST,
                      latitude NULLS LAST, geo_altitude NULLS LAST) AS points
 FROM facts GROUP BY icao24, flight_date"""
+
+CALLSIGN_CHANGES_SQL = f"""WITH {FACTS_CTE},
+p AS (SELECT icao24, last_contact, callsign,
+             lag(callsign) OVER w AS pcs, lag(last_contact) OVER w AS plc
+      FROM facts WHERE callsign IS NOT NULL AND callsign <> ''
+      WINDOW w AS (PARTITION BY icao24 ORDER BY last_contact, ingestion_time, callsign))
+SELECT icao24, pcs AS from_callsign, callsign AS to_callsign, plc AS from_time, last_contact AS to_time
+FROM p WHERE pcs IS NOT NULL AND pcs <> callsign AND last_contact - plc <= 1800"""

@@ -239,3 +239,8 @@ def hourly_traffic_forecast(spark: SparkSession, tables: str) -> DataFrame:
 def emergency_squawks(spark: SparkSession, tables: str) -> DataFrame:
     """Aircraft reporting an emergency transponder code, with first and last contact."""
     return reports.emergency_squawks(_facts(spark, tables))
+
+
+def callsign_changes(spark: SparkSession, tables: str) -> DataFrame:
+    """Call-sign changes of one address within a leg (under 30 minutes apart)."""
+    return sequences.callsign_changes(_facts(spark, tables), gap=1800)

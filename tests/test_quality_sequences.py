@@ -18,6 +18,7 @@ CASES = {
     "takeoff_landing_events": (jobs.takeoff_landing_events, sequences.TAKEOFF_LANDING_EVENTS_SQL),
     "implausible_jumps": (jobs.implausible_jumps, sequences.IMPLAUSIBLE_JUMPS_SQL),
     "aircraft_tracks": (jobs.aircraft_tracks, sequences.AIRCRAFT_TRACKS_SQL),
+    "callsign_changes": (jobs.callsign_changes, sequences.CALLSIGN_CHANGES_SQL),
 }
 
 
@@ -27,7 +28,8 @@ def test_job_matches_sql(spark, tables_dir, name):
     assert_same_rows(job(spark, tables_dir), tables_dir, sql)
 
 
-@pytest.mark.parametrize("name", ["flight_legs", "takeoff_landing_events", "implausible_jumps", "quality_by_file"])
+@pytest.mark.parametrize("name", ["flight_legs", "takeoff_landing_events", "implausible_jumps", "quality_by_file",
+                                  "callsign_changes"])
 def test_job_matches_sql_on_odd_rows(spark, odd_tables_dir, name):
     job, sql = CASES[name]
     assert_same_rows(job(spark, odd_tables_dir), odd_tables_dir, sql)
@@ -38,7 +40,8 @@ def test_sequences_do_not_depend_on_bucket_width(spark, tables_dir):
     from skymart.sources.tables import read_table
 
     f = facts(read_table(spark, tables_dir, "observations"))
-    for op in (sequences.flight_legs, sequences.takeoff_landing_events, sequences.implausible_jumps):
+    for op in (sequences.flight_legs, sequences.takeoff_landing_events, sequences.implausible_jumps,
+               sequences.callsign_changes):
         a = sorted(map(tuple, op(f, bucket_seconds=600).collect()))
         b = sorted(map(tuple, op(f, bucket_seconds=86400 * 400).collect()))
         assert a == b
