@@ -21,6 +21,17 @@ from skymart.operators import kpis, star
 from skymart.operators.facts import facts as to_facts
 from skymart.plans.ingest import DEFAULT_AS_OF, _adopted_store, _landed, ingest_new_files
 from skymart.plans.store import Store
+from skymart.plans.upserts import (
+    ACTIVITY_STATE,
+    LATEST_STATE,
+    VersionedMart,
+    activity_partials,
+    activity_view,
+    latest_rows,
+    latest_view,
+    merge_activity,
+    merge_latest,
+)
 from skymart.schema import FACT_COLUMNS, HOURLY_KPI_COLUMNS
 from skymart.sources.landing import land_snapshots, read_landed_batches
 from skymart.sources.tables import new_work_dir, read_table, shared_dir
@@ -63,24 +74,36 @@ def store_facts(store: Store) -> DataFrame:
 
 
 def refresh_marts(store: Store, batches: list[int] | None = None) -> None:
-    """Refresh the hourly partitions the given fact batches touch (all when None); replace the others."""
+    """Refresh the marts for the given fact batches (``None``: rebuild from all facts).
+
+    * Hourly: the event dates the batches touch are recomputed from all facts
+      of those dates (partition pruning on ``flight_date``) and overwritten.
+    * Activity and latest position: each new batch's per-aircraft partial
+      aggregates (or best rows) are merged into versioned state, once per
+      batch, so a daily run reads the new facts and one row per aircraft,
+      never the whole history. The served tables are then rewritten from that
+      state (one row per aircraft).
+    """
     facts = store_facts(store)
+    cols = [c for c in HOURLY_KPI_COLUMNS if c != "flight_date"] + ["flight_date"]
+    activity = VersionedMart(store.spark, store.path("activity_state"), ACTIVITY_STATE)
+    latest = VersionedMart(store.spark, store.path("latest_state"), LATEST_STATE)
     if batches is None:
-        dates = None
+        store.replace(kpis.hourly_kpi(facts).select(*cols), "hourly_kpi")
+        activity.commit(activity_partials(facts), f"rebuild {activity.version() + 1}")
+        latest.commit(latest_rows(facts), f"rebuild {latest.version() + 1}")
     else:
-        dates = [
-            r.flight_date
-            for r in facts.where(F.col("batch_id").isin(batches)).select("flight_date").distinct().collect()
-        ]
-    scope = facts if dates is None else facts.where(F.col("flight_date").isin(dates))
-    if dates is None or dates:
-        hourly = kpis.hourly_kpi(scope).select(*[c for c in HOURLY_KPI_COLUMNS if c != "flight_date"], "flight_date")
-        if dates is None:
-            store.replace(hourly, "hourly_kpi")
-        else:
-            store.overwrite_partitions(hourly, "hourly_kpi")
-    store.replace(kpis.aircraft_activity(facts), "aircraft_activity")
-    store.replace(kpis.latest_position(facts, by="ingestion"), "latest_position")
+        new = facts.where(F.col("batch_id").isin(batches))
+        dates = [r.flight_date for r in new.select("flight_date").distinct().collect()]
+        if dates:
+            scope = facts.where(F.col("flight_date").isin(dates))
+            store.overwrite_partitions(kpis.hourly_kpi(scope).select(*cols), "hourly_kpi")
+        for batch_id in batches:
+            one = facts.where(F.col("batch_id") == batch_id)
+            merge_activity(activity, one, f"fact batch {batch_id}")
+            merge_latest(latest, one, f"fact batch {batch_id}")
+    store.replace(activity_view(activity.current()), "aircraft_activity")
+    store.replace(latest_view(latest.current()), "latest_position")
 
 
 def hourly_table(store: Store) -> DataFrame:

@@ -15,6 +15,7 @@ version on retry.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,8 +34,8 @@ class VersionedMart:
 
     def _applied(self) -> DataFrame:
         try:
-            return self.spark.read.parquet(f"{self.root}/applied")
-        except Exception:
+            return self.spark.read.schema("batch string, version bigint").parquet(f"{self.root}/applied")
+        except AnalysisException:
             return self.spark.createDataFrame([], "batch string, version bigint")
 
     def version(self) -> int:

@@ -5,9 +5,10 @@ from __future__ import annotations
 import tempfile
 
 import pytest
-from compare import assert_same_rows, rows_of_spark
+from compare import assert_same_rows, rows_of_spark, same_rows
 
 from skymart.operators import kpis, quality, star
+from skymart.operators.facts import facts
 from skymart.plans import ingest, refresh
 from skymart.plans.snapshots import QUARANTINE_BAD_STATES_SQL
 from skymart.plans.store import Store
@@ -76,6 +77,9 @@ def test_rerun_and_interrupted_load_match_one_clean_run(spark, tables_dir):
     clean = Store(spark, tempfile.mkdtemp(prefix="store-clean-")).adopt(file_ledger=ledger)
     refresh.refresh_all(spark, clean, landed)
     first = rows_of_spark(refresh.hourly_table(clean))
+    all_facts = facts(clean.read("observations"))
+    assert same_rows(rows_of_spark(clean.read("aircraft_activity")), rows_of_spark(kpis.aircraft_activity(all_facts)))
+    assert same_rows(rows_of_spark(clean.read("latest_position")), rows_of_spark(kpis.latest_position(all_facts)))
     assert ingest.ingest_new_files(spark, clean, landed).new_files == 0
     assert rows_of_spark(refresh.refresh_all(spark, clean, landed)) == first
 
