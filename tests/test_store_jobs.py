@@ -90,7 +90,7 @@ def test_rerun_and_interrupted_load_match_one_clean_run(spark, tables_dir):
     refresh.refresh_all(spark, broken, landed)
     assert rows_of_spark(refresh.hourly_table(broken)) == first
     for name in ("observations", "file_ledger", "fact_observation", "aircraft_activity", "latest_position"):
-        assert rows_of_spark(broken.read(name)) == rows_of_spark(clean.read(name)), name
+        assert same_rows(rows_of_spark(broken.read(name)), rows_of_spark(clean.read(name))), name
 
 
 def test_refresh_of_one_day_keeps_other_partitions(spark, tables_dir):
