@@ -90,18 +90,20 @@ def refresh_marts(store: Store, batches: list[int] | None = None) -> None:
     latest = VersionedMart(store.spark, store.path("latest_state"), LATEST_STATE)
     if batches is None:
         store.replace(kpis.hourly_kpi(facts).select(*cols), "hourly_kpi")
-        activity.commit(activity_partials(facts), f"rebuild {activity.version() + 1}")
-        latest.commit(latest_rows(facts), f"rebuild {latest.version() + 1}")
+        for mart, rows in ((activity, activity_partials(facts)), (latest, latest_rows(facts))):
+            version = mart.applied()[0] + 1
+            mart.commit(rows, [f"rebuild {version}"], version)
     else:
         new = facts.where(F.col("batch_id").isin(batches))
         dates = [r.flight_date for r in new.select("flight_date").distinct().collect()]
         if dates:
             scope = facts.where(F.col("flight_date").isin(dates))
             store.overwrite_partitions(kpis.hourly_kpi(scope).select(*cols), "hourly_kpi")
-        for batch_id in batches:
-            one = facts.where(F.col("batch_id") == batch_id)
-            merge_activity(activity, one, f"fact batch {batch_id}")
-            merge_latest(latest, one, f"fact batch {batch_id}")
+        for mart, merge in ((activity, merge_activity), (latest, merge_latest)):
+            _, todo = mart.pending([f"fact batch {b}" for b in batches])
+            todo_ids = [b for b in batches if f"fact batch {b}" in todo]
+            if todo_ids:
+                merge(mart, facts.where(F.col("batch_id").isin(todo_ids)), [f"fact batch {b}" for b in todo_ids])
     store.replace(activity_view(activity.current()), "aircraft_activity")
     store.replace(latest_view(latest.current()), "latest_position")
 

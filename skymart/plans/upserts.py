@@ -25,38 +25,40 @@ from skymart.sources.tables import new_work_dir, read_table
 
 
 class VersionedMart:
-    """A mart kept as numbered versions plus a record of the batches merged into it."""
+    """A mart kept as numbered versions plus a record of the batches merged into each."""
 
     def __init__(self, spark: SparkSession, root: str, schema: str):
         self.spark = spark
         self.root = root.rstrip("/")
         self.schema = schema
 
-    def _applied(self) -> DataFrame:
+    def applied(self) -> tuple[int, set[str]]:
+        """The current version and the names of every batch merged so far (one small read)."""
         try:
-            return self.spark.read.schema("batch string, version bigint").parquet(f"{self.root}/applied")
+            rows = self.spark.read.schema("batch string, version bigint").parquet(f"{self.root}/applied").collect()
         except AnalysisException:
-            return self.spark.createDataFrame([], "batch string, version bigint")
+            rows = []
+        return max((int(r.version) for r in rows), default=0), {r.batch for r in rows}
 
-    def version(self) -> int:
-        top = self._applied().agg(F.max("version")).first()[0]
-        return 0 if top is None else int(top)
-
-    def has_batch(self, batch: str) -> bool:
-        return not self._applied().where(F.col("batch") == batch).isEmpty()
+    def read(self, version: int) -> DataFrame:
+        if version == 0:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(f"{self.root}/v={version}")
 
     def current(self) -> DataFrame:
-        v = self.version()
-        if v == 0:
-            return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(f"{self.root}/v={v}")
+        return self.read(self.applied()[0])
 
-    def commit(self, rows: DataFrame, batch: str) -> None:
-        v = self.version() + 1
-        rows.write.mode("overwrite").parquet(f"{self.root}/v={v}")
-        self.spark.createDataFrame([(batch, v)], "batch string, version bigint").write.mode("append").parquet(
-            f"{self.root}/applied"
-        )
+    def commit(self, rows: DataFrame, batches: list[str], version: int) -> None:
+        """Write ``rows`` as ``version``, then record the batches it contains."""
+        rows.write.mode("overwrite").parquet(f"{self.root}/v={version}")
+        record = self.spark.createDataFrame([(b, version) for b in batches], "batch string, version bigint")
+        record.coalesce(1).write.mode("append").parquet(f"{self.root}/applied")
+
+    def pending(self, batches: str | list[str]) -> tuple[int, list[str]]:
+        """The current version and the given batch names not merged yet."""
+        names = [batches] if isinstance(batches, str) else list(batches)
+        version, done = self.applied()
+        return version, [n for n in names if n not in done]
 
 
 ACTIVITY_STATE = "icao24 string, snapshot_count bigint, velocity_sum double, velocity_count bigint, max_altitude double"
@@ -76,17 +78,21 @@ def activity_partials(facts: DataFrame) -> DataFrame:
     )
 
 
-def merge_activity(mart: VersionedMart, batch_facts: DataFrame, batch: str) -> bool:
-    """Merge a batch into the activity mart; False when the batch was merged before."""
-    if mart.has_batch(batch):
+def merge_activity(mart: VersionedMart, batch_facts: DataFrame, batch: str | list[str]) -> bool:
+    """Merge a batch (or several, named together) into the activity mart.
+
+    Returns False, writing nothing, when the batch was merged before.
+    """
+    version, todo = mart.pending(batch)
+    if not todo:
         return False
-    merged = mart.current().unionByName(activity_partials(batch_facts)).groupBy("icao24").agg(
+    merged = mart.read(version).unionByName(activity_partials(batch_facts)).groupBy("icao24").agg(
         F.sum("snapshot_count").alias("snapshot_count"),
         F.sum("velocity_sum").alias("velocity_sum"),
         F.sum("velocity_count").alias("velocity_count"),
         F.max("max_altitude").alias("max_altitude"),
     )
-    mart.commit(merged, batch)
+    mart.commit(merged, todo, version + 1)
     return True
 
 
@@ -105,12 +111,13 @@ def latest_rows(facts: DataFrame) -> DataFrame:
     return best.select("icao24", *[F.col("b." + c).alias(c) for c in LATEST_BY_INGESTION])
 
 
-def merge_latest(mart: VersionedMart, batch_facts: DataFrame, batch: str) -> bool:
+def merge_latest(mart: VersionedMart, batch_facts: DataFrame, batch: str | list[str]) -> bool:
     """Merge a batch into the latest-position mart; the stored row wins unless the new one is later."""
-    if mart.has_batch(batch):
+    version, todo = mart.pending(batch)
+    if not todo:
         return False
-    merged = latest_rows(mart.current().unionByName(latest_rows(batch_facts)))
-    mart.commit(merged, batch)
+    merged = latest_rows(mart.read(version).unionByName(latest_rows(batch_facts)))
+    mart.commit(merged, todo, version + 1)
     return True
 
 
