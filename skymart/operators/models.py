@@ -88,20 +88,26 @@ def _model_frame(facts: DataFrame) -> DataFrame:
     return facts.withColumns(cols)
 
 
-def on_ground_imputation(facts: DataFrame, max_depth: int = 8, seed: int = 7) -> DataFrame:
-    """Predict the surface flag for every fact and fill it in where it is missing.
-
-    Trained on facts whose flag is known; features are the four numeric
-    fields and their missing indicators.
-    """
-    from pyspark.ml.classification import DecisionTreeClassifier
+def _features(facts: DataFrame) -> DataFrame:
     from pyspark.ml.feature import VectorAssembler
 
     inputs = [f"{c}_{s}" for c in MODEL_FEATURES for s in ("value", "missing")]
-    framed = VectorAssembler(inputCols=inputs, outputCol="features").transform(_model_frame(facts))
-    train = framed.where(F.col("on_ground").isNotNull()).withColumn("label", F.col("on_ground").cast("double"))
-    model = DecisionTreeClassifier(maxDepth=max_depth, seed=seed).fit(train)
-    scored = model.transform(framed)
+    return VectorAssembler(inputCols=inputs, outputCol="features").transform(_model_frame(facts))
+
+
+def train_surface_model(facts: DataFrame, max_depth: int = 8, seed: int = 7):
+    """A decision tree predicting the surface flag, fitted on facts whose flag is known."""
+    from pyspark.ml.classification import DecisionTreeClassifier
+
+    train = _features(facts.where(F.col("on_ground").isNotNull())).withColumn(
+        "label", F.col("on_ground").cast("double")
+    )
+    return DecisionTreeClassifier(maxDepth=max_depth, seed=seed).fit(train)
+
+
+def impute_on_ground(facts: DataFrame, model) -> DataFrame:
+    """Every fact with the model's ``predicted`` flag and ``filled`` (the known flag, else predicted)."""
+    scored = model.transform(_features(facts))
     predicted = F.col("prediction") > F.lit(0.5)
     return scored.select(
         "icao24", "last_contact", "source_file", "on_ground",
@@ -110,6 +116,14 @@ def on_ground_imputation(facts: DataFrame, max_depth: int = 8, seed: int = 7) ->
     )
 
 
+def on_ground_imputation(facts: DataFrame, max_depth: int = 8, seed: int = 7) -> DataFrame:
+    """Learn the surface flag from the facts that carry it and fill it in where it is missing.
+
+    Features are the four numeric fields and their missing indicators.
+    """
+    return impute_on_ground(facts, train_surface_model(facts, max_depth, seed))
+
+
 def hourly_traffic_forecast(facts: DataFrame, window_days: int = 7) -> DataFrame:
     """Forecast facts per UTC hour for the day after the last event date.
 

@@ -39,11 +39,33 @@ def test_imputation_agrees_on_known_flags(spark, tables_dir):
     assert rows.count() == facts(read_table(spark, tables_dir, "observations")).count()
 
 
-def test_forecast_covers_next_day(spark, tables_dir):
-    rows = jobs.hourly_traffic_forecast(spark, tables_dir).collect()
-    assert sorted(r.hour for r in rows) == list(range(24))
-    assert len({r.forecast_date for r in rows}) == 1
-    assert all(r.low <= r.forecast_observations <= r.high for r in rows)
+def test_imputation_holds_up_on_later_loads(spark, tables_dir):
+    from skymart.operators import models
+
+    f = facts(read_table(spark, tables_dir, "observations"))
+    model = models.train_surface_model(f.where("ingestion_time < TIMESTAMP_NTZ'2024-03-15 00:00:00'"))
+    later = models.impute_on_ground(f.where("ingestion_time >= TIMESTAMP_NTZ'2024-03-15 00:00:00'"), model)
+    known = later.where("on_ground IS NOT NULL")
+    assert known.count() > 0
+    assert known.where("predicted = on_ground").count() / known.count() >= 0.97
+
+
+def test_forecast_equals_brute_force(spark, tables_dir):
+    import collections
+    import datetime as dt
+
+    counts = collections.Counter(
+        (r.flight_date, r.hour) for r in facts(read_table(spark, tables_dir, "observations")).select(
+            "flight_date", "hour").collect()
+    )
+    last = max(d for d, _ in counts)
+    days = [last - dt.timedelta(days=i) for i in range(7)]
+    rows = {r.hour: r for r in jobs.hourly_traffic_forecast(spark, tables_dir).collect()}
+    assert sorted(rows) == list(range(24))
+    for h, r in rows.items():
+        series = [counts.get((d, h), 0) for d in days]
+        assert r.forecast_date == last + dt.timedelta(days=1)
+        assert math.isclose(r.forecast_observations, sum(series) / 7) and (r.low, r.high) == (min(series), max(series))
 
 
 def test_upserts_equal_full_recompute_and_ignore_repeats(spark, tables_dir):
