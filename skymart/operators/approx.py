@@ -48,7 +48,7 @@ def approx_top_aircraft(facts: DataFrame, k: int = 10, max_items_tracked: int =
     )
 
 
-# Exact values the estimates are judged against.
+# Exact values the estimates are checked against.
 DISTINCT_AIRCRAFT_PER_HOUR_EXACT_SQL = f"""WITH {FACTS_CTE}
 SELECT flight_date, hour, count(DISTINCT icao24) AS aircraft FROM facts GROUP BY flight_date, hour"""
 

@@ -1,4 +1,4 @@
-"""Hotspots, imputation and forecast judged by their own criteria; upserts against full recomputation."""
+"""Hotspots, imputation and forecast checked by their own criteria; upserts against full recomputation."""
 
 from __future__ import annotations
 
