@@ -86,11 +86,17 @@ PARTITIONS: dict[str, list[str]] = {
 }
 
 class Store:
-    """Reads and writes the tables of one store folder."""
+    """Reads and writes the tables of one store folder.
+
+    Tables left by earlier runs can be adopted (:meth:`adopt`): they are read
+    in place as load batch 0 beneath the store's own files, never copied, so
+    starting a store over years of history costs nothing.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.base: dict[str, DataFrame] = {}
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
@@ -103,11 +109,16 @@ class Store:
             return False
 
     def read(self, name: str) -> DataFrame:
-        """The table's rows, or an empty frame of its schema when it was never written.
+        """The table's rows (adopted rows first), or an empty frame of its schema when it has none.
 
         With a declared schema no file footer is read to plan the scan; a
         missing folder is detected when the relation is resolved.
         """
+        own = self._read_own(name)
+        base = self.base.get(name)
+        return own if base is None else base.unionByName(own)
+
+    def _read_own(self, name: str) -> DataFrame:
         schema = SCHEMAS.get(name)
         if schema is None:
             if not self.exists(name):
@@ -148,17 +159,12 @@ class Store:
 
     def adopt(self, observations: DataFrame | None = None, file_ledger: DataFrame | None = None,
               aircraft_dim: DataFrame | None = None) -> "Store":
-        """Start this store from tables left by earlier runs, registered as batch 0."""
+        """Read tables left by earlier runs in place, as load batch 0 (nothing is copied)."""
+        zero = F.lit(0).cast("bigint").alias("batch_id")
         if observations is not None:
-            self.overwrite_partitions(
-                observations.select(*OBSERVATION_SCHEMA.fieldNames()).withColumn("batch_id", F.lit(0).cast("bigint")),
-                "observations",
-            )
+            self.base["observations"] = observations.select(*OBSERVATION_SCHEMA.fieldNames(), zero)
         if file_ledger is not None:
-            self.overwrite_partitions(
-                file_ledger.select(*LEDGER_SCHEMA.fieldNames()).withColumn("batch_id", F.lit(0).cast("bigint")),
-                "file_ledger",
-            )
+            self.base["file_ledger"] = file_ledger.select(*LEDGER_SCHEMA.fieldNames(), zero)
         if aircraft_dim is not None:
-            self.replace(aircraft_dim.select(*AIRCRAFT_DIM_SCHEMA.fieldNames()), "aircraft_dim")
+            self.base["aircraft_dim"] = aircraft_dim.select(*AIRCRAFT_DIM_SCHEMA.fieldNames())
         return self
