@@ -20,7 +20,7 @@ from skymart.functions.time import utc_date, utc_hour
 from skymart.operators import kpis, star
 from skymart.operators.facts import facts as to_facts
 from skymart.plans.ingest import DEFAULT_AS_OF, _adopted_store, _landed, ingest_new_files
-from skymart.plans.store import Store
+from skymart.plans.store import SCHEMAS, Store
 from skymart.plans.upserts import (
     ACTIVITY_STATE,
     LATEST_STATE,
@@ -32,7 +32,7 @@ from skymart.plans.upserts import (
     merge_activity,
     merge_latest,
 )
-from skymart.schema import FACT_COLUMNS, HOURLY_KPI_COLUMNS
+from skymart.schema import FACT_COLUMNS, HOURLY_KPI_COLUMNS, TIME_DIM_SCHEMA
 from skymart.sources.landing import land_snapshots, read_landed_batches
 from skymart.sources.tables import new_work_dir, read_table, shared_dir
 
@@ -60,7 +60,13 @@ def build_star(store: Store) -> list[int]:
         return batches
     obs = store.read("observations").where(F.col("batch_id").isin(batches))
     store.append(star.new_aircraft(store.read("aircraft_dim"), obs), "aircraft_dim")
-    store.append(star.new_times(store.read("time_dim"), obs), "time_dim")
+    # Only time-dimension partitions within the batches' event dates can hold their seconds.
+    first, last = obs.agg(F.min("last_contact"), F.max("last_contact")).first()
+    if first is not None:
+        times = store.read("time_dim").where(
+            F.col("flight_date").between(utc_date(F.lit(first)), utc_date(F.lit(last)))
+        )
+        store.append(star.new_times(times, obs).select(*SCHEMAS["time_dim"].fieldNames()), "time_dim")
     fact = star.load_facts(obs, store.read("aircraft_dim"), with_icao24=True, keep=["batch_id"])
     store.overwrite_partitions(fact.withColumn("flight_date", utc_date("time_key")), "fact_observation")
     store.append(spark.createDataFrame([(b,) for b in batches], "batch_id bigint"), "star_batches")
@@ -185,8 +191,8 @@ def merge_times_job(spark: SparkSession, tables: str, split: str = "2024-03-12")
     obs = read_table(spark, tables, "observations")
     cut = F.lit(split).cast("timestamp_ntz")
     for batch in (obs.where(F.col("ingestion_time") < cut), obs.where(F.col("ingestion_time") >= cut)):
-        store.append(star.new_times(store.read("time_dim"), batch).checkpoint(eager=True), "time_dim")
-    return store.read("time_dim")
+        store.append(star.new_times(store.read("time_dim"), batch), "time_dim")
+    return store.read("time_dim").select(*TIME_DIM_SCHEMA.fieldNames())
 
 
 def land_raw_snapshots(spark: SparkSession, tables: str) -> DataFrame:

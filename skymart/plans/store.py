@@ -5,7 +5,8 @@ Layout under the store root::
     observations/batch_id=N/          clean rows of load N
     quarantine/batch_id=N/            what load N set aside, with a reason
     file_ledger/batch_id=N/           files registered by load N (written last)
-    aircraft_dim/  time_dim/          insert-only dimensions
+    aircraft_dim/                     insert-only aircraft dimension
+    time_dim/flight_date=D/           insert-only time dimension
     fact_observation/batch_id=N/flight_date=D/
     star_batches/                     load batches already in the fact table
     hourly_kpi/flight_date=D/         hourly mart, refreshed per date
@@ -46,7 +47,10 @@ SCHEMAS: dict[str, T.StructType] = {
     ),
     "file_ledger": T.StructType(LEDGER_SCHEMA.fields + [_BATCH]),
     "aircraft_dim": AIRCRAFT_DIM_SCHEMA,
-    "time_dim": TIME_DIM_SCHEMA,
+    "time_dim": T.StructType(
+        [f for f in TIME_DIM_SCHEMA.fields if f.name != "flight_date"]
+        + [T.StructField("flight_date", T.DateType())]
+    ),
     "fact_observation": T.StructType(
         [
             T.StructField("icao24", T.StringType()),
@@ -82,6 +86,7 @@ PARTITIONS: dict[str, list[str]] = {
     "quarantine": ["batch_id"],
     "file_ledger": ["batch_id"],
     "fact_observation": ["batch_id", "flight_date"],
+    "time_dim": ["flight_date"],
     "hourly_kpi": ["flight_date"],
 }
 
