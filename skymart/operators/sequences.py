@@ -6,8 +6,8 @@ hold a third of all rows) into one task. Instead the window is partitioned
 by aircraft *and* a time bucket of ``last_contact``, which spreads any
 address over as many tasks as it has busy buckets. The first fact of a
 bucket takes its predecessor from the last fact of the aircraft's previous
-non-empty bucket, found through a per-bucket aggregate (one row per
-aircraft and bucket) and a small window over those rows.
+non-empty bucket, found from the same window (one row per aircraft and
+bucket) and a small window over those rows.
 """
 
 from __future__ import annotations
@@ -22,28 +22,29 @@ from skymart.operators.facts import FACTS_CTE
 DEFAULT_BUCKET_SECONDS = 3600
 
 
-def with_previous(df: DataFrame, key: str, order: list[Column], order_names: list[str],
-                  carry: list[str], bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+def with_previous(df: DataFrame, key: str, order: list[Column], carry: list[str],
+                  bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
     """Add ``_prev``, a struct of the ``carry`` columns of each row's predecessor.
 
-    Rows are ordered within ``key`` by ``order`` (ascending expressions over
-    the columns ``order_names``, ``last_contact`` first); the first row of a
-    key has a null ``_prev``.
+    Rows are ordered within ``key`` by ``order`` (ascending, ``last_contact``
+    first); rows tied on every order key must agree on ``carry``. The first row of a
+    key has a null ``_prev``. One shuffle, by (key, bucket), serves both the
+    in-bucket ``lag`` and the bucket's last row (where ``lead`` is null); only
+    the one-row-per-bucket tails are shuffled again, by key.
     """
     bucketed = df.withColumn("_bucket", bucket_floor("last_contact", bucket_seconds))
     inside = Window.partitionBy(key, "_bucket").orderBy(*order)
     carried = F.struct(*[F.col(c) for c in carry])
-    with_lag = bucketed.withColumn("_prev", F.lag(carried).over(inside))
-    # The struct's order equals the window's ascending order, so max() is the bucket's last row.
-    tails = bucketed.groupBy(key, "_bucket").agg(
-        F.max(F.struct(*[F.col(c) for c in order_names], carried.alias("_carry"))).alias("_tail")
+    with_lag = bucketed.withColumns(
+        {"_prev": F.lag(carried).over(inside), "_last": F.lead(F.lit(1)).over(inside).isNull()}
     )
+    tails = with_lag.where("_last").select(key, "_bucket", carried.alias("_carry"))
     prev_tails = tails.select(
         key, "_bucket",
-        F.lag(F.col("_tail._carry")).over(Window.partitionBy(key).orderBy("_bucket")).alias("_prev_tail"),
+        F.lag("_carry").over(Window.partitionBy(key).orderBy("_bucket")).alias("_prev_tail"),
     )
     joined = with_lag.join(prev_tails, [key, "_bucket"], "left")
-    return joined.withColumn("_prev", F.coalesce("_prev", "_prev_tail")).drop("_prev_tail")
+    return joined.withColumn("_prev", F.coalesce("_prev", "_prev_tail")).drop("_prev_tail", "_last")
 
 
 def flight_legs(facts: DataFrame, gap: int = 1800, bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
@@ -55,7 +56,7 @@ def flight_legs(facts: DataFrame, gap: int = 1800, bucket_seconds: int = DEFAULT
     plain (partial) aggregation.
     """
     base = facts.select("icao24", "last_contact", "geo_altitude")
-    prev = with_previous(base, "icao24", [F.col("last_contact")], ["last_contact"], ["last_contact"], bucket_seconds)
+    prev = with_previous(base, "icao24", [F.col("last_contact")], ["last_contact"], bucket_seconds)
     starts = prev.withColumn(
         "_start",
         F.when(
@@ -92,7 +93,7 @@ def takeoff_landing_events(facts: DataFrame, bucket_seconds: int = DEFAULT_BUCKE
     """
     names = ["last_contact", "ingestion_time", "on_ground", "longitude", "latitude"]
     known = facts.where(F.col("on_ground").isNotNull()).select("icao24", *names)
-    prev = with_previous(known, "icao24", [F.col(c).asc() for c in names], names, ["on_ground"], bucket_seconds)
+    prev = with_previous(known, "icao24", [F.col(c).asc() for c in names], ["on_ground"], bucket_seconds)
     changed = prev.where(F.col("_prev").isNotNull() & (F.col("_prev.on_ground") != F.col("on_ground")))
     return changed.select(
         "icao24",
@@ -107,7 +108,7 @@ def implausible_jumps(facts: DataFrame, max_speed: float = 350.0,
     """Adjacent positions of one address implying a ground speed above ``max_speed`` m/s."""
     names = ["last_contact", "ingestion_time", "longitude", "latitude"]
     base = facts.select("icao24", *names)
-    prev = with_previous(base, "icao24", [F.col(c).asc() for c in names], names,
+    prev = with_previous(base, "icao24", [F.col(c).asc() for c in names],
                          ["last_contact", "longitude", "latitude"], bucket_seconds)
     pairs = prev.where(F.col("_prev").isNotNull() & (F.col("_prev.last_contact") != F.col("last_contact")))
     measured = pairs.select(
@@ -129,7 +130,7 @@ def callsign_changes(facts: DataFrame, gap: int = 1800, bucket_seconds: int = DE
     """
     names = ["last_contact", "ingestion_time", "callsign"]
     signed = facts.where(F.col("callsign").isNotNull() & (F.col("callsign") != "")).select("icao24", *names)
-    prev = with_previous(signed, "icao24", [F.col(c).asc() for c in names], names,
+    prev = with_previous(signed, "icao24", [F.col(c).asc() for c in names],
                          ["last_contact", "callsign"], bucket_seconds)
     changed = prev.where(
         F.col("_prev").isNotNull()
