@@ -26,9 +26,7 @@ from skymart.plans.upserts import (
     LATEST_STATE,
     VersionedMart,
     activity_partials,
-    activity_view,
     latest_rows,
-    latest_view,
     merge_activity,
     merge_latest,
 )
@@ -39,9 +37,8 @@ from skymart.sources.tables import new_work_dir, read_table, shared_dir
 
 def pending_batches(store: Store) -> list[int]:
     """Load batches present in the observations but not yet in the fact table (a short list)."""
-    done = store.read("star_batches")
-    rows = store.read("observations").select("batch_id").distinct().join(done, "batch_id", "left_anti").collect()
-    return sorted(int(r.batch_id) for r in rows)
+    done = {int(r.batch_id) for r in store.read("star_batches").collect()}
+    return [b for b in store.batch_ids("observations") if b not in done]
 
 
 def build_star(store: Store) -> list[int]:
@@ -87,8 +84,8 @@ def refresh_marts(store: Store, batches: list[int] | None = None) -> None:
     * Activity and latest position: each new batch's per-aircraft partial
       aggregates (or best rows) are merged into versioned state, once per
       batch, so a daily run reads the new facts and one row per aircraft,
-      never the whole history. The served tables are then rewritten from that
-      state (one row per aircraft).
+      never the whole history. The store serves both marts as views over
+      that state (one row per aircraft).
     """
     facts = store_facts(store)
     cols = [c for c in HOURLY_KPI_COLUMNS if c != "flight_date"] + ["flight_date"]
@@ -110,8 +107,6 @@ def refresh_marts(store: Store, batches: list[int] | None = None) -> None:
             todo_ids = [b for b in batches if f"fact batch {b}" in todo]
             if todo_ids:
                 merge(mart, facts.where(F.col("batch_id").isin(todo_ids)), [f"fact batch {b}" for b in todo_ids])
-    store.replace(activity_view(activity.current()), "aircraft_activity")
-    store.replace(latest_view(latest.current()), "latest_position")
 
 
 def hourly_table(store: Store) -> DataFrame:

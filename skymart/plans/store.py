@@ -90,6 +90,22 @@ PARTITIONS: dict[str, list[str]] = {
     "hourly_kpi": ["flight_date"],
 }
 
+def _activity_view(store: "Store") -> DataFrame:
+    from skymart.plans.upserts import ACTIVITY_STATE, VersionedMart, activity_view
+
+    return activity_view(VersionedMart(store.spark, store.path("activity_state"), ACTIVITY_STATE).current())
+
+
+def _latest_view(store: "Store") -> DataFrame:
+    from skymart.plans.upserts import LATEST_STATE, VersionedMart, latest_view
+
+    return latest_view(VersionedMart(store.spark, store.path("latest_state"), LATEST_STATE).current())
+
+
+# Marts read as views over their incrementally merged state.
+MART_VIEWS = {"aircraft_activity": _activity_view, "latest_position": _latest_view}
+
+
 class Store:
     """Reads and writes the tables of one store folder.
 
@@ -117,8 +133,12 @@ class Store:
         """The table's rows (adopted rows first), or an empty frame of its schema when it has none.
 
         With a declared schema no file footer is read to plan the scan; a
-        missing folder is detected when the relation is resolved.
+        missing folder is detected when the relation is resolved. The
+        activity and latest-position marts are served from their versioned
+        state (see :mod:`skymart.plans.upserts`).
         """
+        if name in MART_VIEWS:
+            return MART_VIEWS[name](self)
         own = self._read_own(name)
         base = self.base.get(name)
         return own if base is None else base.unionByName(own)
@@ -157,6 +177,13 @@ class Store:
             writer = writer.partitionBy(*PARTITIONS[name])
         writer.parquet(self.path(name))
 
+    def batch_ids(self, name: str) -> list[int]:
+        """Load batches present in a batch-partitioned table, from partition values only."""
+        ids = {int(r.batch_id) for r in self._read_own(name).select("batch_id").distinct().collect()}
+        if name in self.base:
+            ids.add(0)
+        return sorted(ids)
+
     def next_batch_id(self) -> int:
         """One more than the highest batch registered in the ledger (1 for a new store)."""
         top = self.read("file_ledger").agg(F.max("batch_id")).first()[0]
