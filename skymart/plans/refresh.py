@@ -19,7 +19,13 @@ from pyspark.sql import functions as F
 from skymart.functions.time import utc_date, utc_hour
 from skymart.operators import kpis, star
 from skymart.operators.facts import facts as to_facts
-from skymart.plans.ingest import DEFAULT_AS_OF, _adopted_store, _landed, ingest_new_files
+from skymart.plans.ingest import (
+    DEFAULT_AS_OF,
+    INGEST_NEW_FILES_SQL,
+    _adopted_store,
+    _landed,
+    ingest_new_files,
+)
 from skymart.plans.store import SCHEMAS, Store
 from skymart.plans.upserts import (
     ACTIVITY_STATE,
@@ -198,14 +204,8 @@ def land_raw_snapshots(spark: SparkSession, tables: str) -> DataFrame:
 
 
 
-def _ingest_sql():
-    from skymart.plans.ingest import INGEST_NEW_FILES_SQL
-
-    return INGEST_NEW_FILES_SQL
-
-
 # Hourly table after loading the unseen landed files on top of the existing observations.
-REFRESH_ALL_SQL = f"""WITH new_rows AS ({_ingest_sql()}),
+REFRESH_ALL_SQL = f"""WITH new_rows AS ({INGEST_NEW_FILES_SQL}),
 all_rows AS (
   SELECT last_contact, velocity, geo_altitude, on_ground FROM observations
   UNION ALL

@@ -122,7 +122,11 @@ def read_landed_batches(spark: SparkSession, root: str) -> DataFrame:
 
 
 def landing_inventory(spark: SparkSession, root: str) -> DataFrame:
-    """Every file under ``root`` with its size, without reading file contents."""
+    """Every non-empty file under ``root`` with its size, without reading file contents.
+
+    Spark's file scans skip zero-byte files, so they are absent here; use
+    :func:`check_landing_day` to inspect one day folder including them.
+    """
     files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root)
     return with_folder_parts(files.select(F.col("path").alias("source_file"), F.col("length")))
 
