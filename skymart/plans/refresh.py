@@ -7,7 +7,8 @@
 * :func:`refresh_marts` recomputes the hourly mart for the event dates the
   new facts touch, from all facts of those dates (partition pruning on
   ``flight_date``), overwriting just those date partitions; the activity and
-  latest-position marts are replaced from all facts.
+  latest-position marts merge each new batch's per-aircraft partial results
+  into versioned state instead of rescanning the fact history.
 * :func:`refresh_all` is ingest, star schema and marts in one run.
 """
 
