@@ -37,20 +37,22 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster-visible working folder: the session's checkpoint directory.
 
     Jobs that must write intermediate tables or stream checkpoints put them
-    here. When the session names none (as in a local test session), the SQL
-    warehouse folder is used and registered as the checkpoint directory.
+    here. When the session names none (as in a local test session), a folder
+    under the SQL warehouse is used and registered as the checkpoint directory.
     """
-    sc = spark.sparkContext
-    current = sc.getCheckpointDir()
+    try:
+        sc = spark.sparkContext
+    except Exception:
+        sc = None  # a Spark Connect session has no context; its conf still names the folders
+    current = sc.getCheckpointDir() if sc is not None else None
     if current:
         return current.rstrip("/")
     configured = spark.conf.get("spark.checkpoint.dir", None)
-    if configured:
-        sc.setCheckpointDir(configured)
-        return configured.rstrip("/")
-    fallback = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_skymart_checkpoints"
-    sc.setCheckpointDir(fallback)
-    return (sc.getCheckpointDir() or fallback).rstrip("/")
+    target = configured or spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_skymart_checkpoints"
+    if sc is not None:
+        sc.setCheckpointDir(target)
+        return (sc.getCheckpointDir() or target).rstrip("/")
+    return target.rstrip("/")
 
 
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
