@@ -9,12 +9,14 @@ cells), not by the number of rows.
 The sink is a change log: the changed rows of epoch E are written to
 ``<table>/epoch=E`` by overwrite, so a replayed epoch replaces its own
 output, and the current table is the latest epoch's row per key
-(:func:`current_rows`). After a restart the state store resumes from the
-checkpoint, so nothing is lost or counted twice.
+(:func:`current_rows`), read from the newest compacted snapshot
+(:func:`compact_changes`) plus the epochs after it. After a restart the state
+store resumes from the checkpoint, so nothing is lost or counted twice.
 """
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -88,13 +90,51 @@ def run_update_stream(updates: DataFrame, table: str, checkpoint: str, available
     return writer.start()
 
 
+def _latest_snapshot(spark: SparkSession, table: str) -> tuple[int | None, DataFrame | None]:
+    """The newest compacted snapshot of a change log: (last epoch it covers, its rows)."""
+    try:
+        snaps = spark.read.parquet(f"{table}_snapshots")
+    except AnalysisException:
+        return None, None
+    upto = snaps.agg(F.max("upto")).first()[0]
+    if upto is None:
+        return None, None
+    return int(upto), snaps.where(F.col("upto") == upto).drop("upto")
+
+
 def current_rows(spark: SparkSession, table: str, keys: list[str]) -> DataFrame:
-    """The table's current rows: for each key, the values written by its latest epoch."""
+    """The table's current rows: for each key, the values written by its latest epoch.
+
+    Reads the newest snapshot written by :func:`compact_changes` (if any) and
+    only the epochs after it; older epoch partitions are pruned.
+    """
     log = spark.read.parquet(table)
+    upto, snapshot = _latest_snapshot(spark, table)
+    if snapshot is not None:
+        log = log.where(F.col("epoch") > upto).unionByName(
+            snapshot.withColumn("epoch", F.lit(upto).cast("bigint")), allowMissingColumns=True
+        )
     values = [c for c in log.columns if c not in keys and c != "epoch"]
     latest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), "epoch").alias("_v"))
     return latest.select(*keys, *[F.col("_v." + c).alias(c) for c in values])
 
 
+def compact_changes(spark: SparkSession, table: str, keys: list[str]) -> int | None:
+    """Write the current rows as a snapshot covering every epoch so far; returns that epoch.
+
+    Later reads start from the snapshot, so the cost of :func:`current_rows`
+    stays proportional to the number of keys plus recent changes. Epoch
+    folders are left in place; retiring them is a storage-retention decision.
+    """
+    upto = spark.read.parquet(table).agg(F.max("epoch")).first()[0]
+    if upto is None:
+        return None
+    rows = current_rows(spark, table, keys).withColumn("upto", F.lit(int(upto)).cast("bigint"))
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("upto").parquet(
+        f"{table}_snapshots"
+    )
+    return int(upto)
+
+
 def current_hourly_kpi(spark: SparkSession, table: str) -> DataFrame:
     return current_rows(spark, table, HOURLY_KEYS).select(*HOURLY_KPI_COLUMNS)

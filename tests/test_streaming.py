@@ -31,6 +31,9 @@ def test_mart_streams_survive_restart(spark, small_tables_dir):
         for name, (build, _, _) in builds.items():
             updates = build(marts.observation_stream(spark, arrivals, max_files_per_trigger=1))
             marts.run_update_stream(updates, f"{work}/{name}", f"{work}/{name}-cp").awaitTermination()
+        if w == 0:
+            for name, (_, keys, _) in builds.items():
+                assert marts.compact_changes(spark, f"{work}/{name}", keys) is not None
     for name, (_, keys, batch) in builds.items():
         got = marts.current_rows(spark, f"{work}/{name}", keys).select(*batch.columns)
         assert same_rows(rows_of_spark(got), rows_of_spark(batch)), name
