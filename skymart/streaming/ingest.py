@@ -2,11 +2,11 @@
 
 Spark's file source records every file it has handed to a micro-batch in
 the query checkpoint, so a restarted stream reads only files it has not
-seen. Each micro-batch runs the same steps as the batch load into the store
-(see :mod:`skymart.plans.ingest`), as load batch ``epoch + 1``: its rows,
-quarantine and ledger rows are written by partition overwrite, so if Spark
-replays an epoch after a failure, the replay replaces what the failed attempt
-wrote instead of adding to it. Files the ledger already lists are skipped.
+seen. Each micro-batch runs the batch load itself (see
+:mod:`skymart.plans.ingest`): files the ledger already lists are skipped, the
+rest become the next load batch, written by partition overwrite with the
+ledger last, so a replayed epoch cannot add rows twice and batch and stream
+loads can share one store.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skymart.plans.ingest import register_batch_files, write_batch_rows
+from skymart.plans.ingest import ingest_new_files
 from skymart.plans.store import Store
 from skymart.sources.landing import SNAPSHOT_GLOB
 
@@ -45,15 +45,17 @@ def landing_stream(spark: SparkSession, root: str, max_files_per_trigger: int |
 
 
 def load_micro_batch(store: Store, files: DataFrame, epoch_id: int) -> None:
-    """Load one micro-batch of landed files into the store as batch ``epoch_id + 1``."""
-    batch_id = int(epoch_id) + 1
+    """Load one micro-batch of landed files exactly as a batch load would.
+
+    The load takes batch number N = highest registered + 1. If Spark replays
+    the epoch after a failure, its files are either still unregistered (the
+    failure came before the ledger step), so the replay rewrites batch N, or
+    already registered, so the replay finds nothing new and writes nothing.
+    """
     files = files.persist()
     try:
-        known = store.read("file_ledger").where(F.col("batch_id") != batch_id).select("source_file")
-        new = files.join(known, "source_file", "left_anti")
         as_of = dt.datetime.now(dt.timezone.utc).strftime("%Y-%m-%d %H:%M:%S")
-        write_batch_rows(store, new, batch_id, as_of)
-        register_batch_files(store, new.select("source_file").distinct(), batch_id, as_of)
+        ingest_new_files(files.sparkSession, store, files, as_of)
     finally:
         files.unpersist()
 

@@ -59,3 +59,25 @@ def test_file_stream_loads_each_file_once(spark):
     assert sorted((r.icao24, r.last_contact) for r in rows) == [("aa0001", 100), ("aa0002", 200)]
     ledger = sorted(r.source_file.rsplit("/", 1)[1] for r in store.read("file_ledger").collect())
     assert ledger == ["a.json", "b.json"]
+
+
+def test_stream_and_batch_loads_share_a_store(spark):
+    from skymart.plans.ingest import ingest_landing
+
+    work = tempfile.mkdtemp(prefix="mixed-")
+    day = work + "/landing/year=2024/month=01/day=02"
+    os.makedirs(day)
+    store = Store(spark, work + "/store")
+    # Made-up responses for the test.
+    state = '["bb{0:04d}","Y{0}","India",1,{1},70.0,20.0,null,false,50,0,0,null,100,"0001",false,0]'
+    for i, runner in enumerate(["stream", "batch", "stream", "batch"]):
+        with open(os.path.join(day, f"f{i}.json"), "w") as fh:
+            fh.write('{"time": %d, "states": [%s]}' % (i, state.format(i, 1000 + i)))
+        if runner == "stream":
+            ingest_stream(spark, work + "/landing", store, work + "/cp", max_files_per_trigger=1)
+        else:
+            ingest_landing(spark, store, work + "/landing")
+    rows = sorted(r.icao24 for r in store.read("observations").collect())
+    assert rows == ["bb0000", "bb0001", "bb0002", "bb0003"]
+    ledger = store.read("file_ledger").collect()
+    assert sorted(r.batch_id for r in ledger) == [1, 2, 3, 4]
