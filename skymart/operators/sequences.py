@@ -55,7 +55,11 @@ def flight_legs(facts: DataFrame, gap: int = 1800, bucket_seconds: int = DEFAULT
     first start inherit the latest start of earlier buckets. Legs are then a
     plain (partial) aggregation.
     """
-    base = facts.select("icao24", "last_contact", "geo_altitude")
+    # Leg boundaries depend only on distinct seconds: collapse each (address, second) first,
+    # keeping its fact count and top altitude, so repeats never reach the window shuffle.
+    base = facts.groupBy("icao24", "last_contact").agg(
+        F.count(F.lit(1)).alias("_n"), F.max("geo_altitude").alias("geo_altitude")
+    )
     prev = with_previous(base, "icao24", [F.col("last_contact")], ["last_contact"], bucket_seconds)
     starts = prev.withColumn(
         "_start",
@@ -80,7 +84,7 @@ def flight_legs(facts: DataFrame, gap: int = 1800, bucket_seconds: int = DEFAULT
     )
     return legs.groupBy("icao24", "leg_start").agg(
         F.max("last_contact").alias("leg_end"),
-        F.count(F.lit(1)).alias("observations"),
+        F.sum("_n").alias("observations"),
         F.max("geo_altitude").alias("max_altitude"),
     ).select("icao24", "leg_start", "leg_end", "observations", "max_altitude")
 
@@ -92,7 +96,9 @@ def takeoff_landing_events(facts: DataFrame, bucket_seconds: int = DEFAULT_BUCKE
     flag (false first), longitude and latitude.
     """
     names = ["last_contact", "ingestion_time", "on_ground", "longitude", "latitude"]
-    known = facts.where(F.col("on_ground").isNotNull()).select("icao24", *names)
+    # Rows equal on every ordering field are adjacent and agree on the flag, so only one can
+    # start a change: dropping the repeats first (a partial aggregate) changes no result.
+    known = facts.where(F.col("on_ground").isNotNull()).select("icao24", *names).distinct()
     prev = with_previous(known, "icao24", [F.col(c).asc() for c in names], ["on_ground"], bucket_seconds)
     changed = prev.where(F.col("_prev").isNotNull() & (F.col("_prev.on_ground") != F.col("on_ground")))
     return changed.select(
@@ -107,7 +113,8 @@ def implausible_jumps(facts: DataFrame, max_speed: float = 350.0,
                       bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
     """Adjacent positions of one address implying a ground speed above ``max_speed`` m/s."""
     names = ["last_contact", "ingestion_time", "longitude", "latitude"]
-    base = facts.select("icao24", *names)
+    # Repeats on every ordering field form pairs with equal times, which are skipped.
+    base = facts.select("icao24", *names).distinct()
     prev = with_previous(base, "icao24", [F.col(c).asc() for c in names],
                          ["last_contact", "longitude", "latitude"], bucket_seconds)
     pairs = prev.where(F.col("_prev").isNotNull() & (F.col("_prev.last_contact") != F.col("last_contact")))
@@ -129,7 +136,9 @@ def callsign_changes(facts: DataFrame, gap: int = 1800, bucket_seconds: int = DE
     changes reveal shared or mis-configured transponder addresses.
     """
     names = ["last_contact", "ingestion_time", "callsign"]
-    signed = facts.where(F.col("callsign").isNotNull() & (F.col("callsign") != "")).select("icao24", *names)
+    signed = (
+        facts.where(F.col("callsign").isNotNull() & (F.col("callsign") != "")).select("icao24", *names).distinct()
+    )
     prev = with_previous(signed, "icao24", [F.col(c).asc() for c in names],
                          ["last_contact", "callsign"], bucket_seconds)
     changed = prev.where(
