@@ -37,7 +37,11 @@ def recommended_conf(shuffle_partitions: int = 4000, advisory_partition_bytes: i
 
 
 def build_session(app: str = "skymart", **conf_args) -> SparkSession:
-    """A session with :func:`recommended_conf` applied on top of whatever the launcher set."""
+    """A new session with :func:`recommended_conf` applied on top of whatever the launcher set.
+
+    Settings given here also apply to an already running session, so call it
+    before any other session is created.
+    """
     builder = SparkSession.builder.appName(app)
     for key, value in recommended_conf(**conf_args).items():
         builder = builder.config(key, value)

@@ -111,3 +111,17 @@ def test_check_landing_day_on_files(spark):
         check_landing_day(root, "2024-03-06")
     with pytest.raises(FileNotFoundError):
         check_landing_day(root + "/nowhere", "2024-03-01")
+
+
+def test_command_line_refresh_and_rerun(spark):
+    from skymart.__main__ import main
+
+    root = _landing()
+    store = tempfile.mkdtemp(prefix="cli-store-")
+    first = main(["refresh", "--landing", root, "--store", store, "--as-of", "2024-03-03 00:10:00"])
+    assert first["new_files"] == 4 and first["modelled_batches"] == [1]
+    again = main(["refresh", "--landing", root, "--store", store])
+    assert again["new_files"] == 0 and again["modelled_batches"] == []
+    assert main(["check-day", "--landing", root, "--day", "2024-03-02"])["json_files"] == 2
+    hourly = Store(spark, store).read("hourly_kpi").collect()
+    assert sum(r.total_flights for r in hourly) == 3
