@@ -1,4 +1,4 @@
-"""Command line for scheduled runs, e.g. ``spark-submit --py-files skymart.zip -m skymart refresh ...``.
+"""Command line for scheduled runs: ``python -m skymart ...`` or ``spark-submit --py-files skymart.zip skymart/__main__.py ...``.
 
 Subcommands:
 
