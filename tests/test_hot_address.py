@@ -59,6 +59,24 @@ def _events(rows):
     return sorted(out)
 
 
+def _jumps(rows, max_speed=350.0):
+    import math
+
+    out = []
+    for a in sorted({r[0] for r in rows}):
+        ts = sorted((r[1], r[5], r[3], r[4]) for r in rows if r[0] == a)
+        for (t0, _, lon0, lat0), (t1, _, lon1, lat1) in zip(ts, ts[1:]):
+            if t0 == t1:
+                continue
+            p0, p1 = math.radians(lat0), math.radians(lat1)
+            h = math.sin((p1 - p0) / 2) ** 2 + math.cos(p0) * math.cos(p1) * math.sin(
+                (math.radians(lon1) - math.radians(lon0)) / 2) ** 2
+            d = 2 * 6371000.0 * math.asin(min(1.0, math.sqrt(h)))
+            if d / (t1 - t0) > max_speed:
+                out.append((a, t0, t1, d))
+    return sorted(out)
+
+
 def test_hot_address_legs_and_events_match_brute_force(spark):
     f = _frame(spark)
     rows = _rows()
@@ -67,3 +85,8 @@ def test_hot_address_legs_and_events_match_brute_force(spark):
         assert legs == _legs(rows)
         events = sorted(tuple(r) for r in sequences.takeoff_landing_events(f, bucket_seconds=width).collect())
         assert events == _events(rows)
+        jumps = sorted((r.icao24, r.from_time, r.to_time, r.distance_m)
+                       for r in sequences.implausible_jumps(f, bucket_seconds=width).collect())
+        want = _jumps(rows)
+        assert [j[:3] for j in jumps] == [w[:3] for w in want]
+        assert all(abs(j[3] - w[3]) <= 1e-6 * max(1.0, w[3]) for j, w in zip(jumps, want))
