@@ -120,7 +120,7 @@ def hourly_table(store: Store) -> DataFrame:
     return store.read("hourly_kpi").select(*HOURLY_KPI_COLUMNS)
 
 
-def refresh_all(spark: SparkSession, store: Store, landed: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
+def refresh_all(spark: SparkSession, store: Store, landed: DataFrame, as_of=None) -> DataFrame:
     """New landed files through cleaning, the star schema and every mart; safe to rerun."""
     ingest_new_files(spark, store, landed, as_of)
     batches = build_star(store)

@@ -75,19 +75,19 @@ def test_rerun_and_interrupted_load_match_one_clean_run(spark, tables_dir):
     ledger = read_table(spark, tables_dir, "file_ledger")
 
     clean = Store(spark, tempfile.mkdtemp(prefix="store-clean-")).adopt(file_ledger=ledger)
-    refresh.refresh_all(spark, clean, landed)
+    refresh.refresh_all(spark, clean, landed, ingest.DEFAULT_AS_OF)
     first = rows_of_spark(refresh.hourly_table(clean))
     all_facts = facts(clean.read("observations"))
     assert same_rows(rows_of_spark(clean.read("aircraft_activity")), rows_of_spark(kpis.aircraft_activity(all_facts)))
     assert same_rows(rows_of_spark(clean.read("latest_position")), rows_of_spark(kpis.latest_position(all_facts)))
     assert ingest.ingest_new_files(spark, clean, landed).new_files == 0
-    assert rows_of_spark(refresh.refresh_all(spark, clean, landed)) == first
+    assert rows_of_spark(refresh.refresh_all(spark, clean, landed, ingest.DEFAULT_AS_OF)) == first
 
     # A load that stopped after writing rows but before registering its files.
     broken = Store(spark, tempfile.mkdtemp(prefix="store-broken-")).adopt(file_ledger=ledger)
     new_paths = landed.select("source_file").join(ledger, "source_file", "left_anti")
     ingest.write_batch_rows(broken, landed.join(new_paths, "source_file", "left_semi"), 1, ingest.DEFAULT_AS_OF)
-    refresh.refresh_all(spark, broken, landed)
+    refresh.refresh_all(spark, broken, landed, ingest.DEFAULT_AS_OF)
     assert rows_of_spark(refresh.hourly_table(broken)) == first
     for name in ("observations", "file_ledger", "fact_observation", "aircraft_activity", "latest_position"):
         assert same_rows(rows_of_spark(broken.read(name)), rows_of_spark(clean.read(name))), name
