@@ -96,3 +96,21 @@ def test_rerun_and_interrupted_load_match_one_clean_run(spark, tables_dir):
 def test_refresh_of_one_day_keeps_other_partitions(spark, tables_dir):
     day_rows = refresh.hourly_kpi_for_day(spark, tables_dir, day="2024-03-16").collect()
     assert day_rows and all(str(r.flight_date) == "2024-03-16" for r in day_rows)
+
+
+def test_adopted_tables_are_read_in_place(spark, small_tables_dir):
+    import os
+
+    root = tempfile.mkdtemp(prefix="store-adopt-")
+    obs = read_table(spark, small_tables_dir, "observations")
+    ledger = read_table(spark, small_tables_dir, "file_ledger")
+    store = Store(spark, root).adopt(observations=obs, file_ledger=ledger)
+    assert os.listdir(root) == []
+    assert store.read("observations").count() == obs.count()
+    assert store.batch_ids("observations") == [0]
+    assert store.next_batch_id() == 1
+    landed = landed_json_files(read_table(spark, small_tables_dir, "raw_snapshots"))
+    result = ingest.ingest_new_files(spark, store, landed, ingest.DEFAULT_AS_OF)
+    assert result.batch_id == 1 and store.batch_ids("observations") in ([0], [0, 1])
+    assert store.next_batch_id() == 2
+    assert sorted(os.listdir(root)) == ["file_ledger", "observations", "quarantine"]
