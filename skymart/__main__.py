@@ -21,8 +21,13 @@ def _parser() -> argparse.ArgumentParser:
     day = sub.add_parser("check-day", help="validate one landed day folder")
     day.add_argument("--landing", required=True)
     day.add_argument("--day", required=True)
-    for name in ("ingest", "refresh", "replay"):
-        cmd = sub.add_parser(name)
+    helps = {
+        "ingest": "load the landed files the store's ledger lacks",
+        "refresh": "load new files, model them and refresh every mart",
+        "replay": "rebuild a new store from the landed files of a date range",
+    }
+    for name, text in helps.items():
+        cmd = sub.add_parser(name, help=text)
         cmd.add_argument("--landing", required=True, help="root of the year=/month=/day= folders")
         cmd.add_argument("--store", required=True, help="store folder (a new one for replay)")
         cmd.add_argument("--as-of", help="load time, UTC (default: now)")
