@@ -10,7 +10,8 @@ Layout under the store root::
     fact_observation/batch_id=N/flight_date=D/
     star_batches/                     load batches already in the fact table
     hourly_kpi/flight_date=D/         hourly mart, refreshed per date
-    aircraft_activity/  latest_position/
+    activity_state/  latest_state/    versioned per-aircraft state behind the
+                                      aircraft_activity and latest_position views
 
 Parquet has no transactions, so retries are made safe by construction: a
 load's rows and facts go to their own ``batch_id`` partition and are written
