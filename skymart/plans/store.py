@@ -16,7 +16,7 @@ Layout under the store root::
 Parquet has no transactions, so retries are made safe by construction: a
 load's rows and facts go to their own ``batch_id`` partition and are written
 with dynamic partition overwrite, so a retry of batch N replaces what a
-failed attempt left; the ledger row that makes a batch final is appended
+failed attempt left; the ledger rows that make a batch final are written
 last. One writer per store is assumed.
 """
 
