@@ -3,8 +3,10 @@
 * Hotspots are k-means clusters of airborne positions. Spark ML's k-means
   (k-means|| seeding, run to convergence) gives the centres; exact Lloyd steps
   then run as DataFrame passes until the centres are the means of their own
-  points under a fixed tie rule, i.e. a fixed point. Each pass assigns points with one expression over the k
-  centres (a literal array, so no join) and aggregates k rows.
+  points under a fixed tie rule, i.e. a fixed point. Repeated positions are
+  first collapsed into weighted points. Each pass assigns points with one
+  expression over the k centres (a literal array, so no join) and aggregates
+  k rows.
 * The surface flag is learned by a Spark ML decision tree from speed,
   altitudes and vertical rate, each with a "missing" indicator, because a
   missing altitude or climb rate is itself a strong sign of a surface report.
@@ -44,21 +46,27 @@ def hotspot_clusters(facts: DataFrame, k: int = 8, seed: int = 7, tolerance: flo
     from pyspark.ml.feature import VectorAssembler
 
     spark = facts.sparkSession
-    points = facts.where(F.col("on_ground") == F.lit(False)).select(
-        F.col("longitude").alias("x"), F.col("latitude").alias("y")
-    ).persist()
+    # Repeated positions (an unchanged state in several snapshots) become one weighted point.
+    points = (
+        facts.where(F.col("on_ground") == F.lit(False))
+        .groupBy(F.col("longitude").alias("x"), F.col("latitude").alias("y"))
+        .agg(F.count(F.lit(1)).cast("double").alias("w"))
+        .persist()
+    )
     try:
         vectors = VectorAssembler(inputCols=["x", "y"], outputCol="features").transform(points)
         # Spark ML iterates cheaply to its own convergence; the exact passes below then
         # only confirm (or finish) the fixed point under this module's tie rule.
-        model = KMeans(k=k, seed=seed, maxIter=max_passes, tol=0.0).fit(vectors)
+        model = KMeans(k=k, seed=seed, maxIter=max_passes, tol=0.0, weightCol="w").fit(vectors)
         centres = [(float(c[0]), float(c[1])) for c in model.clusterCenters()]
         for _ in range(max_passes):
             assigned = points.withColumn("cid", nearest_centre(F.col("x"), F.col("y"), centres))
             stats = {
                 r.cid: r
                 for r in assigned.groupBy("cid").agg(
-                    F.avg("x").alias("mx"), F.avg("y").alias("my"), F.count(F.lit(1)).alias("n")
+                    (F.sum(F.col("x") * F.col("w")) / F.sum("w")).alias("mx"),
+                    (F.sum(F.col("y") * F.col("w")) / F.sum("w")).alias("my"),
+                    F.sum("w").cast("bigint").alias("n"),
                 ).collect()
             }
             empty = [i for i in range(len(centres)) if i not in stats]
