@@ -15,6 +15,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skymart.llm.selection import selection
 from skymart.llm.words import MIX
 
 HIT_SCHEMA = "doc_id long, item_id long, item_start int, start int, end int, edits int"
@@ -169,4 +170,5 @@ def scan(docs: DataFrame, items: list[tuple[int, str]], passages: Passages) -> D
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, passages: Passages = Passages()) -> DataFrame:
     """``docs`` without the documents that hold a benchmark passage; all columns are kept."""
     hits = benchmark_passages(docs, benchmark, passages).select(F.col("doc_id").alias("__hit")).distinct()
+    hits = selection(hits)
     return docs.join(hits, docs.doc_id.cast("long").eqNullSafe(hits["__hit"]), "left_anti")

@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skymart.llm.components import connected_components
+from skymart.llm.selection import selection
 from skymart.llm.words import mixed, shingles
 from skymart.sources.tables import new_work_dir
 
@@ -238,7 +239,8 @@ def link_blocks(members: DataFrame, texts: DataFrame, folder: str, similarity: S
 
     def joined(sets: DataFrame, name: str) -> DataFrame:
         """Join the rows of each (block, part); columns id, known, side, doc_id, text_key."""
-        full = sets.join(text, sets.doc_id.eqNullSafe(text.doc_id) & (sets.text_key == text.text_key)).select("block", "part", "id", "known", "side", "text")
+        held = selection(sets.select("block", "part", "id", "known", "side", "doc_id", "text_key"))
+        full = text.join(held, held.doc_id.eqNullSafe(text.doc_id) & (held.text_key == text.text_key)).select("block", "part", "id", "known", "side", "text")
         full.groupBy("block", "part").applyInPandas(lambda frame: join_block(frame, similarity), "a long, b long").write.parquet(f"{folder}/{name}")
         return spark.read.schema("a long, b long").parquet(f"{folder}/{name}")
 
@@ -303,4 +305,5 @@ def keep_first(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFr
     """
     groups = shingle_groups(docs, similarity).select(F.col("doc_id").alias("group_doc"), "component_id")
     gone = groups.where(~F.col("group_doc").eqNullSafe(F.col("component_id"))).select("group_doc").distinct()
+    gone = selection(gone)
     return docs.join(gone, docs.doc_id.cast("long").eqNullSafe(gone.group_doc), "left_anti")
