@@ -19,7 +19,8 @@ from skymart.llm.selection import selection
 from skymart.llm.words import MIX, lower_ascii, mixed, word_hashes, words
 from skymart.sources.tables import new_work_dir
 
-LINE_SCHEMA = "line long, doc_id long, text_key long, line_no int, n_words int, halves array<long>"
+HALVES = ("half_0", "half_1", "half_2", "half_3")
+LINE_SCHEMA = "doc_id long, text_key long, line_no long, n_words long, line long, " + ", ".join(f"{h} long" for h in HALVES)
 
 
 @dataclass(frozen=True)
@@ -36,27 +37,42 @@ def prefix_hashes(hashes: np.ndarray) -> np.ndarray:
     return np.append(np.uint64(0), np.add.accumulate(hashes * powers))
 
 
-def line_id(hashes: np.ndarray) -> int:
-    return int(mixed(prefix_hashes(hashes)[-1:]).view(np.int64)[0])
+def line_table(texts: list[str], rules: LineRules) -> pd.DataFrame:
+    """Every line long enough, with the position of its text: ``line`` identifies its words.
 
-
-def half_keys(hashes: np.ndarray) -> list[int]:
-    """Keys of which lines one edit apart share at least one.
-
-    The edit leaves either the first half or the rest unchanged, where halves are those of
-    the shorter line: this line itself, or one with a word less.
+    ``half_0`` to ``half_3`` are keys of which lines one edit apart share at least one: the
+    edit leaves either the first half or the rest unchanged, where halves are those of the
+    shorter line, which is this line itself or one with a word less.
     """
-    n, sums, salts = len(hashes), [], []
-    for size in (n - 1, n):
-        half = size // 2
-        for side, part in enumerate((hashes[:half], hashes[n - (size - half) :])):
-            sums.append(prefix_hashes(part)[-1])
-            salts.append(2 * size + side)
-    return mixed(np.array(sums) + mixed(np.array(salts, np.uint64))).view(np.int64).tolist()
+    found, ends, owner, numbers = [], [0], [], []
+    for i, text in enumerate(texts):
+        for number, line in enumerate(lower_ascii(text).split("\n")):
+            own = words(line)
+            if len(own) >= rules.min_words:
+                found += own
+                ends.append(len(found))
+                owner.append(i)
+                numbers.append(number)
+    # Prefix sums over all words give the hash of any run of them at once.
+    sums = prefix_hashes(word_hashes().of(found))
+    back = np.append(np.uint64(1), np.multiply.accumulate(np.full(len(found), pow(int(MIX), -1, 1 << 64), np.uint64)))
+    start, end = np.array(ends[:-1], np.int64), np.array(ends[1:], np.int64)
+    size = end - start
+    table = {"text": np.array(owner, np.int64), "line_no": np.array(numbers, np.int64), "n_words": size, "line": run_ids(sums, back, start, end)}
+    for i, (shorter, side) in enumerate(((1, 0), (1, 1), (0, 0), (0, 1))):
+        whole = size - shorter
+        first, last = (end - (whole - whole // 2), end) if side else (start, start + whole // 2)
+        salt = mixed((2 * whole + side).astype(np.uint64))
+        table[f"half_{i}"] = mixed(run_ids(sums, back, first, last).view(np.uint64) + salt).view(np.int64)
+    return pd.DataFrame(table)
+
+
+def run_ids(sums: np.ndarray, back: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    return mixed((sums[end] - sums[start]) * back[start]).view(np.int64)
 
 
 def deletion_variants(hashes: np.ndarray) -> np.ndarray:
-    """Identity of the line without its first, second... word, as :func:`line_id` gives it."""
+    """Identity of the line without its first, second... word, as :func:`line_table` gives it."""
     powers = np.multiply.accumulate(np.full(len(hashes), MIX))
     before = prefix_hashes(hashes)
     moved = np.append(np.uint64(0), np.add.accumulate(hashes[1:] * powers[:-1]))
@@ -88,21 +104,20 @@ def repeated_lines(docs: DataFrame, rules: LineRules = LineRules()) -> DataFrame
 
     def split(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            rows = []
-            for doc, key, text in batch[["doc_id", "text_key", "text"]].itertuples(index=False):
-                for number, line in enumerate((text or "").split("\n")):
-                    if len(found := line_words(line)) >= rules.min_words:
-                        hashes = word_hashes().of(found)
-                        rows.append((line_id(hashes), doc, key, number, len(found), half_keys(hashes) if len(found) >= rules.min_edit_words else None))
-            yield pd.DataFrame(rows, columns=["line", "doc_id", "text_key", "line_no", "n_words", "halves"]).astype({"doc_id": "Int64"})
+            for at in range(0, len(batch), 1000):
+                part = batch.iloc[at : at + 1000]
+                table = line_table([t or "" for t in part["text"]], rules)
+                own = part[["doc_id", "text_key"]].iloc[table.pop("text")].reset_index(drop=True)
+                yield pd.concat([own.astype({"doc_id": "Int64"}), table], axis=1)
 
     texts.mapInPandas(split, LINE_SCHEMA).write.parquet(f"{folder}/lines")
     lines = spark.read.schema(LINE_SCHEMA).parquet(f"{folder}/lines")
     place = F.struct("doc_id", "text_key", "line_no")
-    first = lines.groupBy("line").agg(F.min(place).alias("first"), F.min_by("halves", place).alias("halves"))
+    keys = F.when(F.col("n_words") >= rules.min_edit_words, F.struct(*HALVES))
+    first = lines.groupBy("line").agg(F.min(F.struct(place.alias("first"), keys.alias("halves"))).alias("held")).select("line", "held.*")
 
     # Lines that share half their words with another line; only these can have a near one.
-    halves = first.where("halves is not null").select("line", F.explode("halves").alias("half"))
+    halves = first.where("halves is not null").select("line", F.explode(F.array(*[f"halves.{h}" for h in HALVES])).alias("half"))
     shared = halves.groupBy("half").agg(F.min("line").alias("a"), F.max("line").alias("b")).where("a <> b").select("half")
     likely = first.join(halves.join(shared, "half").select("line").distinct(), "line").select("line", "first")
     near = near_lines(likely, texts, folder)
@@ -134,14 +149,20 @@ def near_lines(likely: DataFrame, texts: DataFrame, folder: str) -> DataFrame:
     def vary(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         """The line itself, and each variant both by the place of its missing word and without."""
         for batch in batches:
-            for line, text in batch.itertuples(index=False):
-                variants = deletion_variants(word_hashes().of(line_words(text)))
-                n = len(variants)
-                yield pd.DataFrame({
-                    "variant": np.concatenate([[line], variants, variants]), "missing": np.concatenate([[-1], np.full(n, -1), np.arange(n)]),
-                    "whole": np.arange(2 * n + 1) == 0, "line": np.full(2 * n + 1, line)})
-
-    varied = content.select("line", "content").mapInPandas(vary, "variant long, missing int, whole boolean, line long").join(content.select("line", "first"), "line")
+            for at in range(0, len(batch), 2000):
+                part = batch.iloc[at : at + 2000]
+                variants = [deletion_variants(word_hashes().of(line_words(t))) for t in part["content"]]
+                counts = np.array([len(v) for v in variants])
+                places = np.concatenate([np.arange(n) for n in counts])
+                row = np.concatenate([np.arange(len(part)), *[np.repeat(np.arange(len(part)), counts)] * 2])
+                keys = np.concatenate([part["line"].to_numpy(), *variants, *variants])
+                missing = np.concatenate([np.full(len(part) + len(places), -1), places])
+                found = pd.DataFrame({"variant": keys, "missing": missing, "whole": np.arange(len(keys)) < len(part)})
+                yield pd.concat([found, part[["line", "doc_id", "text_key", "line_no"]].astype({"doc_id": "Int64"}).iloc[row].reset_index(drop=True)], axis=1)
+
+    varied = content.select("line", "first.*", "content").mapInPandas(
+        vary, "variant long, missing int, whole boolean, line long, doc_id long, text_key long, line_no long")
+    varied = varied.select("variant", "missing", "whole", "line", F.struct("doc_id", "text_key", "line_no").alias("first"))
     entry = F.struct("first", "line")
     groups = varied.groupBy("variant", "missing").agg(
         F.min(entry).alias("any"), F.min(F.when(F.col("whole"), entry)).alias("longer"),
