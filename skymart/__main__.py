@@ -60,8 +60,7 @@ def main(argv: list[str] | None = None) -> dict:
     result = {"command": args.command, "batch_id": load.batch_id, "new_files": load.new_files}
     if args.command in ("refresh", "replay"):
         batches = build_star(store)
-        if batches:
-            refresh_marts(store, batches)
+        refresh_marts(store)
         result["modelled_batches"] = batches
     print(json.dumps(result))
     return result

@@ -35,15 +35,16 @@ def approx_velocity_quantiles(facts: DataFrame, accuracy: int = 10000) -> DataFr
 
 
 def approx_top_aircraft(facts: DataFrame, k: int = 10, max_items_tracked: int = 10000) -> DataFrame:
-    """The k most frequently heard addresses with estimated fact counts.
+    """The k most frequently heard addresses with estimated fact counts, if at least 1 % of all facts.
 
     The sketch's count error is bounded by a small fraction of all facts
     (about 3.5 / ``max_items_tracked``), whatever the number of addresses.
     """
     top = facts.agg(
-        F.expr(f"approx_top_k(icao24, {int(k)}, {int(max_items_tracked)})").alias("_top")
+        F.expr(f"approx_top_k(icao24, {int(k)}, {int(max_items_tracked)})").alias("_top"),
+        F.count(F.lit(1)).alias("_facts"),
     )
-    return top.select(F.explode("_top").alias("_t")).select(
+    return top.select(F.explode("_top").alias("_t"), "_facts").where("100 * _t.count >= _facts").select(
         F.col("_t.item").alias("icao24"), F.col("_t.count").cast("bigint").alias("approx_count")
     )
 

@@ -44,7 +44,9 @@ def hourly_kpi(facts: DataFrame, day: dt.date | str | None = None) -> DataFrame:
     ``day`` restricts to one event date (the daily refresh of one partition).
     """
     if day is not None:
-        facts = facts.where(F.col("flight_date") == F.lit(day).cast("date"))
+        # The day's seconds, unlike its computed date, are compared inside the scan.
+        first = (dt.date.fromisoformat(str(day)) - dt.date(1970, 1, 1)).days * 86400
+        facts = facts.where(F.col("last_contact").between(first, first + 86399))
     return facts.groupBy("flight_date", "hour").agg(*traffic_aggregates()).select(*HOURLY_KPI_COLUMNS)
 
 

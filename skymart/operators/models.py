@@ -34,8 +34,7 @@ def nearest_centre(x: Column, y: Column, centres: list[tuple[float, float]]) ->
     return F.array_min(F.array(*candidates)).getField("id")
 
 
-def hotspot_clusters(facts: DataFrame, k: int = 8, seed: int = 7, tolerance: float = 1e-9,
-                     max_passes: int = 1000) -> DataFrame:
+def hotspot_clusters(facts: DataFrame, k: int = 8, seed: int = 7, tolerance: float = 1e-7) -> DataFrame:
     """k clusters of airborne (longitude, latitude) points at a Lloyd fixed point.
 
     Returns ``cluster_id``, ``center_lon``, ``center_lat`` and ``points``. Every
@@ -57,9 +56,9 @@ def hotspot_clusters(facts: DataFrame, k: int = 8, seed: int = 7, tolerance: flo
         vectors = VectorAssembler(inputCols=["x", "y"], outputCol="features").transform(points)
         # Spark ML iterates cheaply to its own convergence; the exact passes below then
         # only confirm (or finish) the fixed point under this module's tie rule.
-        model = KMeans(k=k, seed=seed, maxIter=max_passes, tol=0.0, weightCol="w").fit(vectors)
+        model = KMeans(k=k, seed=seed, maxIter=50, tol=1e-6, weightCol="w").fit(vectors)
         centres = [(float(c[0]), float(c[1])) for c in model.clusterCenters()]
-        for _ in range(max_passes):
+        while True:
             assigned = points.withColumn("cid", nearest_centre(F.col("x"), F.col("y"), centres))
             stats = {
                 r.cid: r
@@ -83,7 +82,6 @@ def hotspot_clusters(facts: DataFrame, k: int = 8, seed: int = 7, tolerance: flo
                 rows = [(i, centres[i][0], centres[i][1], int(stats[i].n)) for i in range(len(centres))]
                 return spark.createDataFrame(rows, "cluster_id int, center_lon double, center_lat double, points bigint")
             centres = [(float(stats[i].mx), float(stats[i].my)) for i in range(len(centres))]
-        raise RuntimeError(f"k-means did not reach a fixed point in {max_passes} passes")
     finally:
         points.unpersist()
 
@@ -137,13 +135,13 @@ def hourly_traffic_forecast(facts: DataFrame, window_days: int = 7) -> DataFrame
 
     For each hour of day the forecast is the mean count of that hour over the
     last ``window_days`` dates up to the last date, an hour without facts on a
-    date counting as zero; ``low`` and ``high`` are the smallest and largest
+    date counting as zero, but hours after the last fact not counting at all; ``low`` and ``high`` are the smallest and largest
     of those counts. The last date is one scalar read; the rest is a filter,
     a join with a 24 x ``window_days`` calendar grid and a grouping.
     """
     spark = facts.sparkSession
     counts = facts.groupBy("flight_date", "hour").agg(F.count(F.lit(1)).alias("n"))
-    last = counts.agg(F.max("flight_date")).first()[0]
+    last, last_hour = counts.agg(F.max(F.struct("flight_date", "hour")).alias("m")).select("m.flight_date", "m.hour").first() or (None, None)
     schema = ("forecast_date date, hour int, forecast_observations double, low bigint, high bigint, "
               "history_days int")
     if last is None:
@@ -153,12 +151,14 @@ def hourly_traffic_forecast(facts: DataFrame, window_days: int = 7) -> DataFrame
     grid = spark.range(1).select(
         F.explode(F.sequence(first, F.lit(last))).alias("flight_date"),
     ).select("flight_date", F.explode(F.sequence(F.lit(0), F.lit(23))).alias("hour"))
+    grid = grid.where((F.col("flight_date") < F.lit(last)) | (F.col("hour") <= F.lit(last_hour)))
     dense = grid.join(recent, ["flight_date", "hour"], "left").fillna(0, ["n"])
     return dense.groupBy("hour").agg(
         F.avg("n").alias("forecast_observations"),
         F.min("n").cast("bigint").alias("low"),
         F.max("n").cast("bigint").alias("high"),
+        F.count(F.lit(1)).cast("int").alias("history_days"),
     ).select(
         F.date_add(F.lit(last), 1).alias("forecast_date"), "hour", "forecast_observations", "low", "high",
-        F.lit(window_days).alias("history_days"),
+        "history_days",
     )

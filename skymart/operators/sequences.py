@@ -32,7 +32,8 @@ def with_previous(df: DataFrame, key: str, order: list[Column], carry: list[str]
     in-bucket ``lag`` and the bucket's last row (where ``lead`` is null); only
     the one-row-per-bucket tails are shuffled again, by key.
     """
-    bucketed = df.withColumn("_bucket", bucket_floor("last_contact", bucket_seconds))
+    # Without this filter the join below adds it to one side only, and the input is read twice.
+    bucketed = df.where(F.col(key).isNotNull()).withColumn("_bucket", bucket_floor("last_contact", bucket_seconds))
     inside = Window.partitionBy(key, "_bucket").orderBy(*order)
     carried = F.struct(*[F.col(c) for c in carry])
     with_lag = bucketed.withColumns(

@@ -32,13 +32,17 @@ def parse_payloads(raw: DataFrame) -> DataFrame:
     ``states`` is null when absent, JSON null or the payload is invalid; an
     empty array stays empty.
     """
-    env = raw.select("source_file", parsed_envelope().alias("_env"))
-    valid = F.col("_env").isNotNull() & F.col("_env." + CORRUPT).isNull()
-    return env.select(
+    env = raw.select("source_file", "payload", parsed_envelope().alias("_env"))
+    typed = F.col("_env").isNotNull() & F.col("_env." + CORRUPT).isNull()
+    # An object whose fields have unexpected types is still well-formed: take what can be read.
+    loose = F.when(~F.coalesce(typed, F.lit(False)), F.expr("try_parse_json(payload)"))
+    read = env.select("source_file", "_env", F.coalesce(typed, F.lit(False)).alias("_typed"), loose.alias("_loose"))
+    valid = F.col("_typed") | F.coalesce(F.expr("schema_of_variant(_loose) LIKE 'OBJECT%'"), F.lit(False))
+    return read.select(
         "source_file",
-        F.coalesce(valid, F.lit(False)).alias("valid"),
-        F.when(valid, F.col("_env.time")).alias("time"),
-        F.when(valid, F.col("_env.states")).alias("states"),
+        valid.alias("valid"),
+        F.when(F.col("_typed"), F.col("_env.time")).otherwise(F.expr("try_variant_get(_loose, '$.time', 'bigint')")).alias("time"),
+        F.when(F.col("_typed"), F.col("_env.states")).otherwise(F.expr("try_variant_get(_loose, '$.states', 'array<array<string>>')")).alias("states"),
     )
 
 

@@ -43,9 +43,17 @@ from skymart.sources.tables import new_work_dir, read_table, shared_dir
 
 
 def pending_batches(store: Store) -> list[int]:
-    """Load batches present in the observations but not yet in the fact table (a short list)."""
-    done = {int(r.batch_id) for r in store.read("star_batches").collect()}
-    return [b for b in store.batch_ids("observations") if b not in done]
+    """Finished load batches not yet in the fact table (a short list).
+
+    A load is finished once its files are in the ledger; rows of an unfinished
+    one may still be replaced. Adopted rows are batch 0.
+    """
+    finished = {0, *store.batch_ids("file_ledger")} - set(modelled_batches(store))
+    return [b for b in store.batch_ids("observations") if b in finished]
+
+
+def modelled_batches(store: Store, table: str = "star_batches") -> list[int]:
+    return sorted({int(r.batch_id) for r in store.read(table).collect()})
 
 
 def build_star(store: Store) -> list[int]:
@@ -83,8 +91,11 @@ def store_facts(store: Store) -> DataFrame:
     return f.withColumnRenamed("time_key", "last_contact").withColumn("hour", utc_hour("last_contact"))
 
 
-def refresh_marts(store: Store, batches: list[int] | None = None) -> None:
-    """Refresh the marts for the given fact batches (``None``: rebuild from all facts).
+def refresh_marts(store: Store, rebuild: bool = False) -> None:
+    """Bring each mart up to date with the fact table, or ``rebuild`` all from all facts.
+
+    Every mart records the fact batches it holds and takes those it lacks, so a
+    run that stopped anywhere is completed by the next one, and no batch counts twice.
 
     * Hourly: the event dates the batches touch are recomputed from all facts
       of those dates (partition pruning on ``flight_date``) and overwritten.
@@ -98,22 +109,31 @@ def refresh_marts(store: Store, batches: list[int] | None = None) -> None:
     cols = [c for c in HOURLY_KPI_COLUMNS if c != "flight_date"] + ["flight_date"]
     activity = VersionedMart(store.spark, store.path("activity_state"), ACTIVITY_STATE)
     latest = VersionedMart(store.spark, store.path("latest_state"), LATEST_STATE)
-    if batches is None:
+    batches = modelled_batches(store)
+    names = [f"fact batch {b}" for b in batches]
+    if rebuild:
         store.replace(kpis.hourly_kpi(facts).select(*cols), "hourly_kpi")
         for mart, rows in ((activity, activity_partials(facts)), (latest, latest_rows(facts))):
             version = mart.applied()[0] + 1
-            mart.commit(rows, [f"rebuild {version}"], version)
-    else:
-        new = facts.where(F.col("batch_id").isin(batches))
+            mart.commit(rows, names or [f"rebuild {version}"], version)
+        _record_hourly(store, batches)
+        return
+    done = modelled_batches(store, "hourly_batches")
+    if fresh := [b for b in batches if b not in done]:
+        new = facts.where(F.col("batch_id").isin(fresh))
         dates = [r.flight_date for r in new.select("flight_date").distinct().collect()]
         if dates:
             scope = facts.where(F.col("flight_date").isin(dates))
             store.overwrite_partitions(kpis.hourly_kpi(scope).select(*cols), "hourly_kpi")
-        for mart, merge in ((activity, merge_activity), (latest, merge_latest)):
-            _, todo = mart.pending([f"fact batch {b}" for b in batches])
-            todo_ids = [b for b in batches if f"fact batch {b}" in todo]
-            if todo_ids:
-                merge(mart, facts.where(F.col("batch_id").isin(todo_ids)), [f"fact batch {b}" for b in todo_ids])
+        _record_hourly(store, fresh)
+    for mart, merge in ((activity, merge_activity), (latest, merge_latest)):
+        _, todo = mart.pending(names)
+        if todo:
+            merge(mart, facts.where(F.col("batch_id").isin([int(n.rsplit(" ", 1)[1]) for n in todo])), todo)
+
+
+def _record_hourly(store: Store, batches: list[int]) -> None:
+    store.append(store.spark.createDataFrame([(b,) for b in batches], "batch_id bigint").coalesce(1), "hourly_batches")
 
 
 def hourly_table(store: Store) -> DataFrame:
@@ -123,9 +143,8 @@ def hourly_table(store: Store) -> DataFrame:
 def refresh_all(spark: SparkSession, store: Store, landed: DataFrame, as_of=None) -> DataFrame:
     """New landed files through cleaning, the star schema and every mart; safe to rerun."""
     ingest_new_files(spark, store, landed, as_of)
-    batches = build_star(store)
-    if batches:
-        refresh_marts(store, batches)
+    build_star(store)
+    refresh_marts(store)
     return hourly_table(store)
 
 
@@ -142,7 +161,8 @@ def build_star_schema(spark: SparkSession, tables: str) -> DataFrame:
 def refresh_marts_job(spark: SparkSession, tables: str) -> DataFrame:
     """Model the observations and rebuild all three marts; return the hourly table."""
     store = _adopted_store(spark, tables, "marts", observations=True, ledger=False, aircraft=True)
-    refresh_marts(store, build_star(store))
+    build_star(store)
+    refresh_marts(store)
     return hourly_table(store)
 
 

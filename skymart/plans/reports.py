@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from skymart.operators import approx, kpis, models, quality, reports, sequences, star
 from skymart.operators import facts as fx
 from skymart.sources.landing import landed_json_files
-from skymart.sources.tables import read_table
+from skymart.sources.tables import new_work_dir, read_table
 
 
 def _facts(spark: SparkSession, tables: str) -> DataFrame:
@@ -32,12 +32,19 @@ def hourly_kpi_in_box(spark: SparkSession, tables: str) -> DataFrame:
 
 def aircraft_activity(spark: SparkSession, tables: str) -> DataFrame:
     """Snapshot count, mean speed and top altitude per aircraft over all history."""
-    return kpis.aircraft_activity(_facts(spark, tables))
+    return _written(kpis.aircraft_activity(_facts(spark, tables)), "aircraft_activity")
 
 
 def latest_position(spark: SparkSession, tables: str) -> DataFrame:
     """Each aircraft's position from its most recently loaded fact."""
-    return kpis.latest_position(_facts(spark, tables), by="ingestion")
+    return _written(kpis.latest_position(_facts(spark, tables), by="ingestion"), "latest_position")
+
+
+def _written(mart: DataFrame, name: str) -> DataFrame:
+    """Write a mart as a table of its own and read it back."""
+    path = f"{new_work_dir(mart.sparkSession, 'mart')}/{name}"
+    mart.write.parquet(path)
+    return mart.sparkSession.read.schema(mart.schema).parquet(path)
 
 
 def latest_position_by_event(spark: SparkSession, tables: str) -> DataFrame:

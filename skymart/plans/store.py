@@ -9,14 +9,15 @@ Layout under the store root::
     time_dim/flight_date=D/           insert-only time dimension
     fact_observation/batch_id=N/flight_date=D/
     star_batches/                     load batches already in the fact table
+    hourly_batches/                   load batches already in the hourly mart
     hourly_kpi/flight_date=D/         hourly mart, refreshed per date
     activity_state/  latest_state/    versioned per-aircraft state behind the
                                       aircraft_activity and latest_position views
 
 Parquet has no transactions, so retries are made safe by construction: a
-load's rows and facts go to their own ``batch_id`` partition and are written
-with dynamic partition overwrite, so a retry of batch N replaces what a
-failed attempt left; the ledger rows that make a batch final are written
+load's rows and facts go to their own ``batch_id`` partition, which is
+overwritten as a whole, so a retry of batch N replaces what a failed attempt
+left, even by nothing; the ledger rows that make a batch final are written
 last. One writer per store is assumed.
 """
 
@@ -69,6 +70,7 @@ SCHEMAS: dict[str, T.StructType] = {
         ]
     ),
     "star_batches": T.StructType([_BATCH]),
+    "hourly_batches": T.StructType([_BATCH]),
     "hourly_kpi": T.StructType(
         [
             T.StructField("hour", T.IntegerType()),
@@ -171,6 +173,10 @@ class Store:
             .parquet(self.path(name))
         )
 
+    def write_batch(self, df: DataFrame, name: str, batch_id: int) -> None:
+        """Replace everything a batch has in a table by ``df``, which may be empty."""
+        df.drop("batch_id").write.mode("overwrite").parquet(f"{self.path(name)}/batch_id={batch_id}")
+
     def replace(self, df: DataFrame, name: str) -> None:
         """Replace the whole table with ``df`` (which must not read this table)."""
         writer = df.write.mode("overwrite")

@@ -48,6 +48,8 @@ def shared_dir(spark: SparkSession) -> str:
     if current:
         return current.rstrip("/")
     configured = spark.conf.get("spark.checkpoint.dir", None)
+    if not configured and not spark.conf.get("spark.master", "local").startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     target = configured or spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_skymart_checkpoints"
     if sc is not None:
         sc.setCheckpointDir(target)

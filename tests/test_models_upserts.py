@@ -63,9 +63,9 @@ def test_forecast_equals_brute_force(spark, tables_dir):
     rows = {r.hour: r for r in jobs.hourly_traffic_forecast(spark, tables_dir).collect()}
     assert sorted(rows) == list(range(24))
     for h, r in rows.items():
-        series = [counts.get((d, h), 0) for d in days]
+        series = [counts.get((d, h), 0) for d in days if (d, h) <= max(counts)]
         assert r.forecast_date == last + dt.timedelta(days=1)
-        assert math.isclose(r.forecast_observations, sum(series) / 7) and (r.low, r.high) == (min(series), max(series))
+        assert math.isclose(r.forecast_observations, sum(series) / len(series)) and (r.low, r.high) == (min(series), max(series))
 
 
 def test_upserts_equal_full_recompute_and_ignore_repeats(spark, tables_dir):

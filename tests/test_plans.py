@@ -7,6 +7,9 @@ import io
 
 import pytest
 
+from skymart.sources.tables import read_table
+from skymart.operators.facts import facts
+from skymart.operators import kpis
 from skymart.plans import reports as jobs
 from skymart.plans import snapshots as snapshot_jobs
 
@@ -28,7 +31,15 @@ def test_fact_filter_and_columns_reach_the_scan(spark, tables_dir):
         assert unused not in schema
 
 
-@pytest.mark.parametrize("job", [jobs.latest_position, jobs.aircraft_activity, jobs.distinct_aircraft,
+def latest_mart(spark, tables):
+    return kpis.latest_position(facts(read_table(spark, tables, "observations")), by="ingestion")
+
+
+def activity_mart(spark, tables):
+    return kpis.aircraft_activity(facts(read_table(spark, tables, "observations")))
+
+
+@pytest.mark.parametrize("job", [latest_mart, activity_mart, jobs.distinct_aircraft,
                                  jobs.altitude_bands, jobs.live_map])
 def test_per_aircraft_results_aggregate_before_the_shuffle(spark, tables_dir, job):
     plan = plan_text(job(spark, tables_dir))
