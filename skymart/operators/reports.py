@@ -22,8 +22,9 @@ from skymart.operators.kpis import (
     LATEST_BY_INGESTION,
     POSITION_COLUMNS,
     latest_per_aircraft,
+    latest_struct,
 )
-from skymart.operators.star import dimension_countries, distinct_aircraft
+from skymart.operators.star import dimension_countries, first_country
 from skymart.schema import FETCH_AREA
 
 
@@ -123,18 +124,19 @@ def live_map(facts: DataFrame, as_of: dt.datetime | str = "2024-03-16 00:15:00",
     return latest.select("icao24", "event_time", *POSITION_COLUMNS)
 
 
-def latest_positions_by_country(facts: DataFrame, observations: DataFrame, dim: DataFrame) -> DataFrame:
+def latest_positions_by_country(observations: DataFrame, dim: DataFrame) -> DataFrame:
     """Latest position of each aircraft with its country from the merged aircraft dimension.
 
     An address in ``dim`` takes its smallest-key row's country; an address the
-    dimension lacks takes the country a merge would give it.
+    dimension lacks takes the country a merge would give it. One aggregation finds
+    both: observations without an event time count for the country only.
     """
-    latest = latest_per_aircraft(facts, LATEST_BY_INGESTION, POSITION_COLUMNS)
+    fact = F.when(F.col("last_contact").isNotNull(), latest_struct(LATEST_BY_INGESTION, POSITION_COLUMNS))
+    latest = observations.groupBy("icao24").agg(F.max(fact).alias("best"), first_country().alias("_new_country"))
     known = dimension_countries(dim).withColumn("_known", F.lit(True))
-    fallback = distinct_aircraft(observations).withColumnRenamed("origin_country", "_new_country")
-    joined = latest.join(known, "icao24", "left").join(fallback, "icao24", "left")
+    joined = latest.where(F.col("best").isNotNull()).join(known, "icao24", "left")
     country = F.when(F.col("_known"), F.col("origin_country")).otherwise(F.col("_new_country"))
-    return joined.select("icao24", country.alias("origin_country"), *POSITION_COLUMNS)
+    return joined.select("icao24", country.alias("origin_country"), *[F.col("best." + c).alias(c) for c in POSITION_COLUMNS])
 
 
 def altitude_bands(facts: DataFrame, width: int = 1000) -> DataFrame:

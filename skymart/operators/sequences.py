@@ -51,43 +51,30 @@ def with_previous(df: DataFrame, key: str, order: list[Column], carry: list[str]
 def flight_legs(facts: DataFrame, gap: int = 1800, bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
     """Split each address's facts into legs wherever contact pauses for more than ``gap`` seconds.
 
-    A leg is named by its first ``last_contact``. Within a bucket a fact's leg
-    start is the running maximum of start times; facts before the bucket's
-    first start inherit the latest start of earlier buckets. Legs are then a
-    plain (partial) aggregation.
+    A leg is named by its first ``last_contact``. Legs are first cut inside each
+    bucket. That leaves a few pieces per address and bucket, and pieces on
+    either side of a bucket's edge are then joined where no pause lies between.
     """
     # Leg boundaries depend only on distinct seconds: collapse each (address, second) first,
     # keeping its fact count and top altitude, so repeats never reach the window shuffle.
-    base = facts.groupBy("icao24", "last_contact").agg(
-        F.count(F.lit(1)).alias("_n"), F.max("geo_altitude").alias("geo_altitude")
+    seconds = facts.groupBy("icao24", F.col("last_contact").alias("start")).agg(
+        F.max("last_contact").alias("end"), F.count(F.lit(1)).alias("n"), F.max("geo_altitude").alias("altitude")
     )
-    prev = with_previous(base, "icao24", [F.col("last_contact")], ["last_contact"], bucket_seconds)
-    starts = prev.withColumn(
-        "_start",
-        F.when(
-            F.col("_prev").isNull() | (F.col("last_contact") - F.col("_prev.last_contact") > gap),
-            F.col("last_contact"),
-        ),
-    )
-    running = Window.partitionBy("icao24", "_bucket").orderBy("last_contact").rangeBetween(
-        Window.unboundedPreceding, Window.currentRow
-    )
-    starts = starts.withColumn("_leg", F.max("_start").over(running))
-    bucket_starts = starts.groupBy("icao24", "_bucket").agg(F.max("_start").alias("_bucket_start"))
-    inherited = bucket_starts.select(
-        "icao24", "_bucket",
-        F.max("_bucket_start").over(
-            Window.partitionBy("icao24").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-        ).alias("_inherited"),
-    )
-    legs = starts.join(inherited, ["icao24", "_bucket"], "left").withColumn(
-        "leg_start", F.coalesce("_leg", "_inherited")
+
+    def joined(pieces: DataFrame, *within: str) -> DataFrame:
+        """Join pieces that follow each other within ``gap`` seconds."""
+        ordered = Window.partitionBy(*within).orderBy("start")
+        before = F.lag("end").over(ordered)
+        first = pieces.withColumn("_first", F.when(before.isNull() | (F.col("start") - before > gap), F.col("start")))
+        return first.withColumn("leg", F.max("_first").over(ordered)).groupBy(*within, F.col("leg").alias("start")).agg(
+            F.max("end").alias("end"), F.sum("n").alias("n"), F.max("altitude").alias("altitude")
+        )
+
+    pieces = joined(seconds.withColumn("_bucket", bucket_floor("start", bucket_seconds)), "icao24", "_bucket")
+    return joined(pieces, "icao24").select(
+        "icao24", F.col("start").alias("leg_start"), F.col("end").alias("leg_end"),
+        F.col("n").alias("observations"), F.col("altitude").alias("max_altitude"),
     )
-    return legs.groupBy("icao24", "leg_start").agg(
-        F.max("last_contact").alias("leg_end"),
-        F.sum("_n").alias("observations"),
-        F.max("geo_altitude").alias("max_altitude"),
-    ).select("icao24", "leg_start", "leg_end", "observations", "max_altitude")
 
 
 def takeoff_landing_events(facts: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:

@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 from skymart.functions.paths import folder_date
 from skymart.functions.states import decoded_columns, has_position
 from skymart.schema import SNAPSHOT_SCHEMA, STATE_COLUMNS
+from skymart.sources.tables import shared_dir
 
 CORRUPT = "_corrupt_record"
 _ENVELOPE = T.StructType(SNAPSHOT_SCHEMA.fields + [T.StructField(CORRUPT, T.StringType())])
@@ -32,11 +33,14 @@ def parse_payloads(raw: DataFrame) -> DataFrame:
     ``states`` is null when absent, JSON null or the payload is invalid; an
     empty array stays empty.
     """
-    env = raw.select("source_file", "payload", parsed_envelope().alias("_env"))
-    typed = F.col("_env").isNotNull() & F.col("_env." + CORRUPT).isNull()
+    # JSON parsers stop after the first value. As the first of two elements of a list, a payload
+    # with text or another object behind its end is found out.
+    alone = F.coalesce(F.expr("json_array_length(concat('[', payload, ',0]')) = 2"), F.lit(False))
+    env = raw.select("source_file", "payload", parsed_envelope().alias("_env"), alone.alias("_alone"))
+    typed = F.col("_alone") & F.col("_env").isNotNull() & F.col("_env." + CORRUPT).isNull()
     # An object whose fields have unexpected types is still well-formed: take what can be read.
-    loose = F.when(~F.coalesce(typed, F.lit(False)), F.expr("try_parse_json(payload)"))
-    read = env.select("source_file", "_env", F.coalesce(typed, F.lit(False)).alias("_typed"), loose.alias("_loose"))
+    loose = F.when(F.col("_alone") & ~typed, F.expr("try_parse_json(payload)"))
+    read = env.select("source_file", "_env", typed.alias("_typed"), loose.alias("_loose"))
     valid = F.col("_typed") | F.coalesce(F.expr("schema_of_variant(_loose) LIKE 'OBJECT%'"), F.lit(False))
     return read.select(
         "source_file",
@@ -134,9 +138,11 @@ def duplicate_payload_files(files: DataFrame) -> DataFrame:
 
     Groups are aggregated first (count and smallest path per content), then
     joined back to the files; a group holding many copies is a skewed key in
-    that join, which adaptive execution splits.
+    that join, which adaptive execution splits. The paths and digests are kept
+    in the shared working folder, so every payload is read and hashed once.
     """
-    keyed = files.select("source_file", content_key().alias("_content"))
+    shared_dir(files.sparkSession)
+    keyed = files.select("source_file", content_key().alias("_content")).checkpoint()
     groups = keyed.groupBy("_content").agg(
         F.count(F.lit(1)).alias("copies"), F.min("source_file").alias("first_file")
     ).where(F.col("copies") >= 2)

@@ -9,7 +9,7 @@ prefix, so no single task has to sort every new address.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skymart.functions.joins import broadcast_if_small
@@ -17,12 +17,12 @@ from skymart.functions.time import date_parts, utc_date, utc_time
 from skymart.schema import AIRCRAFT_DIM_SCHEMA, FACT_COLUMNS, TIME_DIM_SCHEMA
 
 
-def distinct_aircraft(observations: DataFrame) -> DataFrame:
-    """One row per address with one country: that of its earliest-contact row.
+def first_country() -> Column:
+    """An aggregate: the country of a group's earliest-contact observation.
 
     Among rows with a non-null country, the earliest ``last_contact`` wins
     (null times last), then the alphabetically first country. Null when the
-    address never reports a country. A ``min`` over a struct keeps it a
+    group never reports a country. A ``min`` over a struct keeps it a
     partial aggregate.
     """
     candidate = F.when(
@@ -33,9 +33,12 @@ def distinct_aircraft(observations: DataFrame) -> DataFrame:
             F.col("origin_country").alias("origin_country"),
         ),
     )
-    return observations.groupBy("icao24").agg(F.min(candidate).alias("pick")).select(
-        "icao24", F.col("pick.origin_country").alias("origin_country")
-    )
+    return F.min(candidate).getField("origin_country")
+
+
+def distinct_aircraft(observations: DataFrame) -> DataFrame:
+    """One row per address with one country, its :func:`first_country`."""
+    return observations.groupBy("icao24").agg(first_country().alias("origin_country"))
 
 
 def time_rows(seconds: DataFrame) -> DataFrame:

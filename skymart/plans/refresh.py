@@ -221,7 +221,7 @@ def land_raw_snapshots(spark: SparkSession, tables: str) -> DataFrame:
     """Land every fetched response under its UTC fetch-date folders; return what was landed."""
     root = new_work_dir(spark, "landing")
     land_snapshots(read_table(spark, tables, "raw_snapshots"), root)
-    return read_landed_batches(spark, root)
+    return read_landed_batches(spark, root).drop("source_file")
 
 
 

@@ -114,8 +114,7 @@ def live_map(spark: SparkSession, tables: str) -> DataFrame:
 
 def latest_positions_by_country(spark: SparkSession, tables: str) -> DataFrame:
     """Latest positions with the country from the merged aircraft dimension."""
-    obs = read_table(spark, tables, "observations")
-    return reports.latest_positions_by_country(fx.facts(obs), obs, read_table(spark, tables, "aircraft_dim"))
+    return reports.latest_positions_by_country(read_table(spark, tables, "observations"), read_table(spark, tables, "aircraft_dim"))
 
 
 def altitude_bands(spark: SparkSession, tables: str) -> DataFrame:

@@ -25,6 +25,7 @@ from pyspark.sql import types as T
 from skymart.functions.paths import folder_date, folder_part
 
 SNAPSHOT_GLOB = "*.json"
+BATCH_GLOB = "part-*.txt"
 
 LANDED_RECORD_SCHEMA = T.StructType(
     [T.StructField("fetched_at", T.StringType()), T.StructField("payload", T.StringType())]
@@ -109,10 +110,15 @@ def land_snapshots(responses: DataFrame, root: str) -> None:
 
 
 def read_landed_batches(spark: SparkSession, root: str) -> DataFrame:
-    """Read back what :func:`land_snapshots` wrote: one row per response."""
-    text = spark.read.format("text").option("pathGlobFilter", "*.txt").load(root)
+    """Read back what :func:`land_snapshots` wrote: one row per response.
+
+    ``source_file`` is the text part that holds the response, so a load
+    registers whole parts.
+    """
+    text = spark.read.format("text").option("pathGlobFilter", BATCH_GLOB).load(root)
     rec = F.from_json("value", LANDED_RECORD_SCHEMA)
     return text.select(
+        F.regexp_replace("_metadata.file_path", "^file:/+", "file:/").alias("source_file"),
         F.col("year").cast("int").alias("year"),
         F.col("month").cast("int").alias("month"),
         F.col("day").cast("int").alias("day"),

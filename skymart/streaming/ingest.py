@@ -34,6 +34,7 @@ def landing_stream(spark: SparkSession, root: str, max_files_per_trigger: int |
     Zero-byte files give no row, as in a batch read.
     """
     reader = spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA).option("pathGlobFilter", SNAPSHOT_GLOB)
+    reader = reader.option("recursiveFileLookup", "true")  # files outside date folders, too
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
     files = reader.load(root)

@@ -93,6 +93,22 @@ def test_landed_batches_round_trip(spark):
     ]
 
 
+def test_landed_batches_are_loaded_once_beside_poller_files(spark):
+    root, store = tempfile.mkdtemp(prefix="landed-"), Store(spark, tempfile.mkdtemp(prefix="store-"))
+
+    def land(*numbers: int) -> None:
+        rows = [(dt.datetime(2024, 3, 1 + n % 2), _doc(1709251200 + n, n, pretty=True)) for n in numbers]
+        land_snapshots(spark.createDataFrame(rows, "fetched_at timestamp_ntz, payload string"), root)
+
+    land(1, 2, 3)
+    assert ingest_landing(spark, store, root).new_files > 0
+    assert ingest_landing(spark, store, root).new_files == 0
+    land(4)
+    _write(root, "year=2024/month=03/day=02/s_000005.json", _doc(1709337605, 5))
+    assert ingest_landing(spark, store, root).new_files == 2
+    assert sorted(r.icao24 for r in store.read("observations").collect()) == [f"ab000{n}" for n in range(1, 6)]
+
+
 def test_check_landing_day_on_files(spark):
     import pytest
 

@@ -72,3 +72,13 @@ def test_no_python_evaluation_in_report_plans(spark, tables_dir):
         if fn is not None:
             assert "EvalPython" not in plan_text(fn(spark, tables_dir), "simple")
     assert checked >= 30
+
+
+@pytest.mark.parametrize("job", [jobs.flight_legs, jobs.takeoff_landing_events, jobs.implausible_jumps,
+                                 jobs.callsign_changes, jobs.latest_positions_by_country])
+def test_observations_are_read_once(spark, tables_dir, job):
+    df = job(spark, tables_dir)
+    df.collect()
+    final = plan_text(df, "simple").split("Initial Plan")[0]
+    scans = [line for line in final.splitlines() if "FileScan" in line and "observations.parquet" in line]
+    assert len(scans) == 1

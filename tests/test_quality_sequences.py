@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 import pytest
 from compare import assert_same_rows, rows_of_sql
 
@@ -73,7 +75,9 @@ def test_approx_quantiles_within_bound(spark, tables_dir):
             assert ranks and min(abs(r - q * n) for r in ranks) <= max(1, 0.01 * n) + 1, (k, q, v)
 
 
-def test_approx_top_aircraft_within_bound(spark, tables_dir):
+@pytest.mark.parametrize("size", ["sf0.01", "sf0.1"])
+def test_approx_top_aircraft_within_bound(spark, tables_dir, size):
+    tables_dir = str(Path(tables_dir).parent / size)
     exact = dict(rows_of_sql(tables_dir, approx.AIRCRAFT_FACT_COUNTS_SQL))
     total = sum(exact.values())
     got = {r.icao24: r.approx_count for r in jobs.approx_top_aircraft(spark, tables_dir).collect()}

@@ -89,3 +89,11 @@ def test_check_day_fails_missing_and_empty_days(spark):
         snap.check_day(report, "2024-01-02")
     with pytest.raises(ValueError):
         snap.check_day(report, "2024-01-03")
+
+
+def test_text_behind_the_object_makes_a_response_invalid(spark):
+    # Made-up responses: only the first and the last are one object each.
+    payloads = ['{"time":1,"states":[]}', '{"time":1} more', '{"time":1}{"time":2}', '{"time":1},{"time":2}', '{"time":1}]', '[1]', ' {"time":"5"}\n']
+    raw = spark.createDataFrame([(str(i), p) for i, p in enumerate(payloads)], "source_file string, payload string")
+    rows = sorted((int(r.source_file), r.valid, r.time) for r in snap.parse_payloads(raw).collect())
+    assert rows == [(0, True, 1)] + [(i, False, None) for i in range(1, 6)] + [(6, True, 5)]
