@@ -10,7 +10,6 @@ import numpy as np
 # White space is the space and the control characters from tab to carriage return.
 WHITE_SPACE = " \t\n\x0b\x0c\r"
 _TO_SPACE = str.maketrans(dict.fromkeys(WHITE_SPACE, " "))
-_TO_LOWER = str.maketrans({chr(c): chr(c + 32) for c in range(65, 91)})
 _CONTROLS = WHITE_SPACE[3:] + "\t"
 
 # Odd 64-bit factors that mix hashes and make their order in a run count.
@@ -28,7 +27,8 @@ def words(text: str) -> list[str]:
 
 def lower_ascii(text: str) -> str:
     """Lower-cases A to Z only."""
-    return text.lower() if text.isascii() else text.translate(_TO_LOWER)
+    # Bytes know no other letters, and UTF-8 uses those of A to Z for nothing else.
+    return text.lower() if text.isascii() else text.encode("utf-8", "surrogatepass").lower().decode("utf-8", "surrogatepass")
 
 
 class WordHashes(dict):
