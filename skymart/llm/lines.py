@@ -147,22 +147,26 @@ def near_lines(likely: DataFrame, texts: DataFrame, folder: str) -> DataFrame:
     content = spark.read.schema(content.schema).parquet(f"{folder}/content")
 
     def vary(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        """The line itself, and each variant both by the place of its missing word and without."""
+        """The line itself, and each variant with the place of its missing word."""
         for batch in batches:
             for at in range(0, len(batch), 2000):
                 part = batch.iloc[at : at + 2000]
                 variants = [deletion_variants(word_hashes().of(line_words(t))) for t in part["content"]]
                 counts = np.array([len(v) for v in variants])
                 places = np.concatenate([np.arange(n) for n in counts])
-                row = np.concatenate([np.arange(len(part)), *[np.repeat(np.arange(len(part)), counts)] * 2])
-                keys = np.concatenate([part["line"].to_numpy(), *variants, *variants])
-                missing = np.concatenate([np.full(len(part) + len(places), -1), places])
-                found = pd.DataFrame({"variant": keys, "missing": missing, "whole": np.arange(len(keys)) < len(part)})
+                row = np.concatenate([np.arange(len(part)), np.repeat(np.arange(len(part)), counts)])
+                found = pd.DataFrame({"variant": np.concatenate([part["line"].to_numpy(), *variants]), "place": np.append(np.full(len(part), -1), places)})
                 yield pd.concat([found, part[["line", "doc_id", "text_key", "line_no"]].astype({"doc_id": "Int64"}).iloc[row].reset_index(drop=True)], axis=1)
 
-    varied = content.select("line", "first.*", "content").mapInPandas(
-        vary, "variant long, missing int, whole boolean, line long, doc_id long, text_key long, line_no long")
-    varied = varied.select("variant", "missing", "whole", "line", F.struct("doc_id", "text_key", "line_no").alias("first"))
+    schema = "variant long, place int, line long, doc_id long, text_key long, line_no long"
+    content.select("line", "first.*", "content").mapInPandas(vary, schema).write.parquet(f"{folder}/variants")
+    varied = spark.read.schema(schema).parquet(f"{folder}/variants")
+    # Most variants belong to one line only and meet nothing.
+    met = varied.groupBy("variant").agg(F.min("line").alias("a"), F.max("line").alias("b")).where("a <> b").select("variant")
+    # The others count both by the place of the missing word and without it.
+    places = F.when(F.col("place") < 0, F.array("place")).otherwise(F.array("place", F.lit(-1)))
+    varied = varied.join(selection(met), "variant").select(
+        "variant", F.explode(places).alias("missing"), (F.col("place") < 0).alias("whole"), "line", F.struct("doc_id", "text_key", "line_no").alias("first"))
     entry = F.struct("first", "line")
     groups = varied.groupBy("variant", "missing").agg(
         F.min(entry).alias("any"), F.min(F.when(F.col("whole"), entry)).alias("longer"),
