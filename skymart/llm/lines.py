@@ -140,7 +140,7 @@ def near_lines(likely: DataFrame, texts: DataFrame, folder: str) -> DataFrame:
     """
     spark = likely.sparkSession
     wanted = likely.groupBy("first.doc_id", "first.text_key").agg(F.collect_list(F.struct("line", "first")).alias("wanted"))
-    wanted = selection(wanted.withColumnsRenamed({"doc_id": "d", "text_key": "k"}))
+    wanted = selection(wanted.withColumnsRenamed({"doc_id": "d", "text_key": "k"}), "wanted")
     content = texts.join(wanted, texts.doc_id.eqNullSafe(F.col("d")) & (texts.text_key == F.col("k"))).select(F.split("text", "\n").alias("lines"), F.explode("wanted").alias("w"))
     content = content.select("w.line", "w.first", F.expr("lines[w.first.line_no]").alias("content")).dropDuplicates(["line"])
     content.write.parquet(f"{folder}/content")
@@ -192,7 +192,7 @@ def drop_repeated_lines(docs: DataFrame, rules: LineRules = LineRules()) -> Data
     are kept; columns named ``n_lines`` or ``n_dropped`` are replaced.
     """
     gone = repeated_lines(docs, rules).groupBy("doc_id", "text_key").agg(F.collect_set("line_no").alias("__gone")).withColumnsRenamed({"doc_id": "__doc", "text_key": "__key"})
-    gone = selection(gone)
+    gone = selection(gone, "__gone")
     joined = docs.drop("n_lines", "n_dropped").join(gone, docs.doc_id.cast("long").eqNullSafe(gone["__doc"]) & (F.xxhash64(docs.text) == gone["__key"]), "left")
     lines = F.split("text", "\n")
     kept = F.when(F.col("__gone").isNull(), F.col("text")).otherwise(F.array_join(F.filter(lines, lambda _, i: ~F.array_contains("__gone", i)), "\n"))

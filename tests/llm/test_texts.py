@@ -123,6 +123,16 @@ def test_repeated_lines_go_and_the_first_stays(spark):
     assert lines.drop_repeated_lines(table(spark, rows).limit(0)).count() == 0
 
 
+def test_repeated_lines_go_alike_when_nothing_is_sent_along(spark, monkeypatch):
+    line = "one two three four five six seven eight nine ten"
+    rows = table(spark, [(i, "\n".join([f"{line} {i} {j}" for j in range(4)] + [line])) for i in range(20)] + ODD)
+    sent = lines.drop_repeated_lines(rows)
+    monkeypatch.setattr("skymart.llm.selection.SENT_ROWS", 10)
+    shuffled = lines.drop_repeated_lines(rows)
+    assert sum(r.n_dropped for r in sent.collect()) > 10
+    assert sorted(map(str, sent.collect())) == sorted(map(str, shuffled.collect()))
+
+
 def test_benchmark_passages_are_found_with_few_edits(spark):
     rng = random.Random(2)
     items = [(i, sentence(rng, 25)) for i in range(6)]
