@@ -19,7 +19,7 @@ import numpy as np
 END_ID = 1
 
 # Chunks remembered per Python worker, and the longest one worth remembering.
-REMEMBERED = 1_000_000
+REMEMBERED = 200_000
 REMEMBERED_LENGTH = 48
 
 # Composed Latin letters with an optional run of punctuation: the tokenizer lower-cases

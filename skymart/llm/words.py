@@ -34,7 +34,7 @@ def lower_ascii(text: str) -> str:
 class WordHashes(dict):
     """Stable 64-bit hashes of words, remembered up to a number of them."""
 
-    LIMIT = 1_000_000
+    LIMIT = 200_000
 
     def __missing__(self, word: str) -> int:
         if len(self) >= self.LIMIT:
