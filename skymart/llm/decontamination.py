@@ -168,7 +168,10 @@ def scan(docs: DataFrame, items: list[tuple[int, str]], passages: Passages) -> D
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, passages: Passages = Passages()) -> DataFrame:
-    """``docs`` without the documents that hold a benchmark passage; all columns are kept."""
-    hits = benchmark_passages(docs, benchmark, passages).select(F.col("doc_id").alias("__hit")).distinct()
-    hits = selection(hits)
-    return docs.join(hits, docs.doc_id.cast("long").eqNullSafe(hits["__hit"]), "left_anti")
+    """``docs`` without the documents that hold a benchmark passage; all columns are kept.
+
+    The text alone decides, so its hash names the hits: ids may be null or repeated.
+    """
+    texts = docs.select(F.xxhash64("text").alias("doc_id"), "text")
+    hits = selection(benchmark_passages(texts, benchmark, passages).select(F.col("doc_id").alias("__hit")).distinct())
+    return docs.join(hits, F.xxhash64(docs.text) == hits["__hit"], "left_anti")

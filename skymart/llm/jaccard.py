@@ -274,6 +274,11 @@ def shingle_groups(docs: DataFrame, similarity: Similarity = Similarity()) -> Da
     but name a group only if it has no other id. An empty table gives no rows; other
     columns are ignored.
     """
+    return grouped_texts(docs, similarity).drop("text_key")
+
+
+def grouped_texts(docs: DataFrame, similarity: Similarity) -> DataFrame:
+    """:func:`shingle_groups` with ``text_key``, the ``xxhash64(text)`` of each row."""
     spark, folder = docs.sparkSession, new_work_dir(docs.sparkSession, "jaccard")
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
 
@@ -294,16 +299,16 @@ def shingle_groups(docs: DataFrame, similarity: Similarity = Similarity()) -> Da
     groups = sets.join(connected_components(links), "id", "left").select("id", "doc_id", F.coalesce("component", "id").alias("component"))
     least = groups.groupBy("component").agg(F.min("doc_id").alias("component_id"))
     named = groups.join(least, "component").select("id", "component_id")
-    return described.join(named, "id", "left").select("doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"))
+    return described.join(named, "id", "left").select("doc_id", "text_key", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"))
 
 
 def keep_first(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """One document of each group stays: the one with the smallest id. Columns are those of ``docs``.
 
-    Documents without words stay. Of repeated rows under one id, those of the group's
-    smallest id stay together; rows with a null id stay unless their group has another id.
+    Documents without words stay. Rows are judged one by one, also where they share an id:
+    of repeated rows under one id, those of the group's smallest id stay together; rows with
+    a null id stay unless their group has another id.
     """
-    groups = shingle_groups(docs, similarity).select(F.col("doc_id").alias("group_doc"), "component_id")
-    gone = groups.where(~F.col("group_doc").eqNullSafe(F.col("component_id"))).select("group_doc").distinct()
-    gone = selection(gone)
-    return docs.join(gone, docs.doc_id.cast("long").eqNullSafe(gone.group_doc), "left_anti")
+    groups = grouped_texts(docs, similarity).withColumnsRenamed({"doc_id": "group_doc", "text_key": "group_text"})
+    gone = selection(groups.where(~F.col("group_doc").eqNullSafe(F.col("component_id"))).select("group_doc", "group_text").distinct())
+    return docs.join(gone, docs.doc_id.cast("long").eqNullSafe(gone.group_doc) & (F.xxhash64(docs.text) == gone.group_text), "left_anti")

@@ -114,6 +114,15 @@ def test_first_of_each_group_stays(spark, docs):
     assert not kept & set(range(200, 205)) and {None, 7, 8, 9, 10, 11, *range(100, 105)} <= kept
 
 
+def test_rows_that_share_an_id_are_dropped_one_by_one(spark):
+    rng = random.Random(6)
+    held, own, other = (sentence(rng, 40) for _ in range(3))
+    rows = [(1, held), (None, held + " more"), (None, own), (5, held + " again"), (5, other)]
+    assert sorted(r.text for r in jaccard.keep_first(table(spark, rows)).collect()) == sorted([held, own, other])
+    benchmark = spark.createDataFrame([(1, held)], "item_id long, text string")
+    assert sorted(r.text for r in decontamination.drop_contaminated(table(spark, [*rows, (6, None)]), benchmark).collect() if r.text) == sorted([own, other])
+
+
 def test_repeated_lines_go_and_the_first_stays(spark):
     first = "one two three four five six seven eight nine ten"
     rows = [(1, f"{first}\nshort line"), (2, f"short line\n{first}\nsomething of its own here"), (3, first.replace("six", "SIX").replace("ten", "zehn")), (4, first + " eleven"), (5, first.replace("one", "x").replace("two", "y")), (6, None), *ODD]
