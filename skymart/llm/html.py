@@ -22,6 +22,8 @@ INLINE = frozenset(
 EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # Elements whose content is never text of the page.
 SILENT = frozenset("head script style noscript template textarea select svg math iframe object title button".split())
+# What can stand in a head; any other element, or text, ends a head that is still open.
+IN_HEAD = frozenset("base basefont bgsound head html link meta noframes noscript script style template title".split())
 # An opening tag of these ends an open element of the same row.
 ENDS = {"p": {"p"}, "li": {"li"}, "td": {"td", "th"}, "th": {"td", "th"}, "tr": {"tr", "td", "th"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "option": {"option"}}
 CLOSES_P = frozenset("address article aside blockquote div dl fieldset figure footer form h1 h2 h3 h4 h5 h6 header hr main nav ol pre section table ul".split())
@@ -83,13 +85,20 @@ def leaf_blocks(html: str) -> list[Block]:
             if stack[i].tag in within:
                 return
 
+    def end_head(foreign: bool) -> None:
+        if foreign and stack and stack[-1].tag == "head":
+            flush()
+            stack.pop()
+
     for m in MARKUP.finditer(html):
         if text := html[at : m.start()]:
+            end_head(not text.isspace())
             pieces.append(text)
             linked += len(text) * any(e.tag == "a" for e in stack)
         at = m.end()
         if not (tag := (m[3] or "").lower()):
             continue
+        end_head(not m[2] and tag not in IN_HEAD)
         if tag in INLINE:
             if tag == "br":
                 pieces.append(" ")
@@ -104,6 +113,8 @@ def leaf_blocks(html: str) -> list[Block]:
             if any(e.tag == tag for e in stack):
                 close({tag})
             continue
+        if tag == "body":
+            close({"head"})
         if tag in CLOSES_P and any(e.tag == "p" for e in stack):
             close({"p"})
         if tag in ENDS:
@@ -111,6 +122,7 @@ def leaf_blocks(html: str) -> list[Block]:
         if tag not in EMPTY:
             stack.append(element(tag, m[4] or ""))
     if text := html[at:]:
+        end_head(not text.isspace())
         pieces.append(text)
     flush()
     return blocks

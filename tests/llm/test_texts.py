@@ -185,6 +185,17 @@ def test_main_text_of_odd_pages(spark):
     assert got.count((1, text)) == 2 and (2, "") in got and (3, "") in got and len(got) == 6
 
 
+@pytest.mark.parametrize("start", ["<body>", "", "<noscript><img src=x></noscript>", "<noscript><link href=x><body>"])
+def test_a_head_left_open_ends_where_the_page_begins(start):
+    def texts(page):
+        return [b.text for b in html.leaf_blocks(page)]
+
+    head = "<html><head><meta charset=utf-8><title>T</title><style>p{}</style><link href=x>\n"
+    assert texts(f"{head}{start}<h1>Heading</h1><p>A paragraph.") == ["Heading", "A paragraph."]
+    assert texts(f"{head}{start}Text <b>first</b>.<p>Then more.") == ["Text first.", "Then more."]
+    assert texts(f"{head}{start}<a href=x>Link</a> first.") == ["Link first."]
+
+
 def test_patterns_equal_their_plain_expressions():
     rng = random.Random(3)
     email, ip = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+"), re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
