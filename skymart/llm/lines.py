@@ -20,12 +20,12 @@ from skymart.llm.words import MIX, lower_ascii, mixed, word_hashes, words
 from skymart.sources.tables import new_work_dir
 
 HALVES = ("half_0", "half_1", "half_2", "half_3")
-LINE_SCHEMA = "doc_id long, text_key long, line_no long, n_words long, line long, " + ", ".join(f"{h} long" for h in HALVES)
+LINE_SCHEMA = "doc_id long, text_key long, line_no long, n_words long, n_long long, line long, " + ", ".join(f"{h} long" for h in HALVES)
 
 
 @dataclass(frozen=True)
 class LineRules:
-    """Shorter lines than ``min_words`` never go; one edit is allowed from ``min_edit_words`` on."""
+    """Lines under ``min_words`` go only with the rest of their document; one edit is allowed from ``min_edit_words`` on."""
 
     min_words: int = 5
     min_edit_words: int = 10
@@ -38,7 +38,8 @@ def prefix_hashes(hashes: np.ndarray) -> np.ndarray:
 
 
 def line_table(texts: list[str], rules: LineRules) -> pd.DataFrame:
-    """Every line long enough, with the position of its text: ``line`` identifies its words.
+    """Every line with words, with the position of its text: ``line`` identifies its words,
+    ``n_long`` counts the lines of its text that have ``min_words`` or more.
 
     ``half_0`` to ``half_3`` are keys of which lines one edit apart share at least one: the
     edit leaves either the first half or the rest unchanged, where halves are those of the
@@ -48,7 +49,7 @@ def line_table(texts: list[str], rules: LineRules) -> pd.DataFrame:
     for i, text in enumerate(texts):
         for number, line in enumerate(lower_ascii(text).split("\n")):
             own = words(line)
-            if len(own) >= rules.min_words:
+            if own:
                 found += own
                 ends.append(len(found))
                 owner.append(i)
@@ -58,7 +59,8 @@ def line_table(texts: list[str], rules: LineRules) -> pd.DataFrame:
     back = np.append(np.uint64(1), np.multiply.accumulate(np.full(len(found), pow(int(MIX), -1, 1 << 64), np.uint64)))
     start, end = np.array(ends[:-1], np.int64), np.array(ends[1:], np.int64)
     size = end - start
-    table = {"text": np.array(owner, np.int64), "line_no": np.array(numbers, np.int64), "n_words": size, "line": run_ids(sums, back, start, end)}
+    owner = np.array(owner, np.int64)
+    table = {"text": owner, "line_no": np.array(numbers, np.int64), "n_words": size, "n_long": np.bincount(owner, size >= rules.min_words, len(texts))[owner].astype(np.int64), "line": run_ids(sums, back, start, end)}
     for i, (shorter, side) in enumerate(((1, 0), (1, 1), (0, 0), (0, 1))):
         whole = size - shorter
         first, last = (end - (whole - whole // 2), end) if side else (start, start + whole // 2)
@@ -92,8 +94,9 @@ def line_words(line: str) -> list[str]:
 
 
 def repeated_lines(docs: DataFrame, rules: LineRules = LineRules()) -> DataFrame:
-    """Every line that an earlier one repeats: ``doc_id``, ``text_key``, ``line_no`` and
-    ``near`` (true: not equal, but one word edit away).
+    """The lines that earlier ones repeat, by document: ``doc_id``, ``text_key`` and ``gone``,
+    their numbers. A short line is among them if an earlier document has the same and no
+    longer line of its own document stays: copies leave no stub, other texts keep their headings.
 
     Lines are compared as words, A-Z lower-cased. Earlier is the smaller (``doc_id``,
     ``text_key``, ``line_no``); a null id comes first. ``text_key`` is ``xxhash64(text)``, so
@@ -123,11 +126,14 @@ def repeated_lines(docs: DataFrame, rules: LineRules = LineRules()) -> DataFrame
     near = near_lines(likely, texts, folder)
 
     verdict = first.select("line", "first").join(near, "line", "left")
-    again = ~F.col("place").eqNullSafe(F.col("first"))
-    return (
-        lines.select("line", place.alias("place")).join(verdict, "line")
-        .where(again | F.col("earlier").isNotNull()).select("place.*", (~again).alias("near"))
-    )
+    again, short = ~F.col("place").eqNullSafe(F.col("first")), F.col("n_words") < rules.min_words
+    elsewhere = ~(F.col("place.doc_id").eqNullSafe(F.col("first.doc_id")) & (F.col("place.text_key") == F.col("first.text_key")))
+    repeated = lines.select("line", place.alias("place"), "n_words", "n_long").join(verdict, "line").where(
+        F.when(short, elsewhere).otherwise(again | F.col("earlier").isNotNull()))
+    by_document = repeated.groupBy("place.doc_id", "place.text_key").agg(
+        F.collect_set(F.when(~short, F.col("place.line_no"))).alias("long"), F.collect_set(F.when(short, F.col("place.line_no"))).alias("short"), F.max("n_long").alias("n_long"))
+    gone = F.when(F.size("long") == F.col("n_long"), F.concat("long", "short")).otherwise(F.col("long"))
+    return by_document.select("doc_id", "text_key", gone.alias("gone")).where(F.size("gone") > 0)
 
 
 def near_lines(likely: DataFrame, texts: DataFrame, folder: str) -> DataFrame:
@@ -191,7 +197,7 @@ def drop_repeated_lines(docs: DataFrame, rules: LineRules = LineRules()) -> Data
     Every row stays, if need be with an empty text; null texts stay null. All other columns
     are kept; columns named ``n_lines`` or ``n_dropped`` are replaced.
     """
-    gone = repeated_lines(docs, rules).groupBy("doc_id", "text_key").agg(F.collect_set("line_no").alias("__gone")).withColumnsRenamed({"doc_id": "__doc", "text_key": "__key"})
+    gone = repeated_lines(docs, rules).withColumnsRenamed({"doc_id": "__doc", "text_key": "__key", "gone": "__gone"})
     gone = selection(gone, "__gone")
     joined = docs.drop("n_lines", "n_dropped").join(gone, docs.doc_id.cast("long").eqNullSafe(gone["__doc"]) & (F.xxhash64(docs.text) == gone["__key"]), "left")
     lines = F.split("text", "\n")

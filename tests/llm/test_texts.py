@@ -132,6 +132,13 @@ def test_repeated_lines_go_and_the_first_stays(spark):
     assert lines.drop_repeated_lines(table(spark, rows).limit(0)).count() == 0
 
 
+def test_copies_leave_no_stub_of_short_lines(spark):
+    long = "a line of more than five words"
+    rows = [(1, f"Title\n{long}\nThe end"), (2, f"Title\n\n{long}\nThe end"), (3, f"Title\n{long}\nMy end"), (4, f"Title\n{long} but another\nThe end"), (5, "Title\nThe end"), (6, "La la\nLa la")]
+    got = {r.doc_id: (r.text.strip(), r.n_dropped) for r in lines.drop_repeated_lines(table(spark, rows)).collect()}
+    assert got == {1: (rows[0][1], 0), 2: ("", 3), 3: ("My end", 2), 4: (rows[3][1], 0), 5: ("", 2), 6: (rows[5][1], 0)}
+
+
 def test_repeated_lines_go_alike_when_nothing_is_sent_along(spark, monkeypatch):
     line = "one two three four five six seven eight nine ten"
     rows = table(spark, [(i, "\n".join([f"{line} {i} {j}" for j in range(4)] + [line])) for i in range(20)] + ODD)
