@@ -1,12 +1,17 @@
-"""Removing repeated lines across a corpus, equal ones and those one word edit apart.
+"""Removing repeated lines across a corpus, equal ones and those few word edits apart.
 
 A line one word edit away from another equals it after deleting at most one word from
 either. Every line emits its deletion variants as hashed keys; lines that share one meet,
 the edit distance of each pair found is checked, and the earliest line stays.
+
+Long lines may differ in more words. Between so few edits some run of ``RUN`` words stays
+whole, and the least hash among the shorter runs within it is the same in both lines. Lines
+that share such a mark meet.
 """
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -20,15 +25,25 @@ from skymart.llm.words import MIX, lower_ascii, mixed, word_hashes, words
 from skymart.sources.tables import new_work_dir
 
 HALVES = ("half_0", "half_1", "half_2", "half_3")
-LINE_SCHEMA = "doc_id long, text_key long, line_no long, n_words long, n_long long, line long, " + ", ".join(f"{h} long" for h in HALVES)
+LINE_SCHEMA = "doc_id long, text_key long, line_no long, n_words long, n_long long, line long, " + ", ".join(f"{h} long" for h in HALVES) + ", marks array<long>"
+
+# Words of a run that two long lines share, and of the runs in it that are hashed.
+RUN, MARK = 13, 7
 
 
 @dataclass(frozen=True)
 class LineRules:
-    """Lines under ``min_words`` go only with the rest of their document; one edit is allowed from ``min_edit_words`` on."""
+    """Lines under ``min_words`` go only with the rest of their document; one edit is allowed from
+    ``min_edit_words`` on, and one for every ``words_per_edit`` words of the shorter line."""
 
     min_words: int = 5
     min_edit_words: int = 10
+    words_per_edit: int = 20
+
+    def __post_init__(self):
+        # With e edits in e * words_per_edit words, the longest run left is shortest for e = 2.
+        if (2 * self.words_per_edit - 2 + 2) // 3 < RUN:
+            raise ValueError(f"words_per_edit is too small for lines to share {RUN} words")
 
 
 def prefix_hashes(hashes: np.ndarray) -> np.ndarray:
@@ -66,9 +81,21 @@ def line_table(texts: list[str], rules: LineRules) -> pd.DataFrame:
         first, last = (end - (whole - whole // 2), end) if side else (start, start + whole // 2)
         salt = mixed((2 * whole + side).astype(np.uint64))
         table[f"half_{i}"] = mixed(run_ids(sums, back, first, last).view(np.uint64) + salt).view(np.int64)
+    table["marks"] = line_marks(sums, back, start, np.where(size >= 2 * rules.words_per_edit, end, start))
     return pd.DataFrame(table)
 
 
+def line_marks(sums: np.ndarray, back: np.ndarray, start: np.ndarray, end: np.ndarray) -> list[np.ndarray]:
+    """For each line the least hash within every run of ``RUN`` words, repetitions left out."""
+    none = np.zeros(0, np.int64)
+    if len(sums) <= RUN:
+        return [none] * len(start)
+    at = np.arange(len(sums) - MARK)
+    hashes = run_ids(sums, back, at, at + MARK)
+    least = np.lib.stride_tricks.sliding_window_view(hashes, RUN - MARK + 1).min(axis=1)
+    return [np.unique(least[a : b - RUN + 1]) if b - a >= RUN else none for a, b in zip(start.tolist(), end.tolist(), strict=True)]
+
+
 def run_ids(sums: np.ndarray, back: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
     return mixed((sums[end] - sums[start]) * back[start]).view(np.int64)
 
@@ -89,6 +116,28 @@ def within_one_edit(a: list[str], b: list[str]) -> bool:
     return len(b) - len(a) <= 1 and (a[at:] == b[at + 1 :] or a[at + 1 :] == b[at + 1 :])
 
 
+def within_edits(a: list[str], b: list[str], most: int) -> bool:
+    """Whether at most ``most`` inserted, deleted or replaced words lead from ``a`` to ``b``."""
+    if abs(len(a) - len(b)) > most or max((Counter(a) - Counter(b)).total(), (Counter(b) - Counter(a)).total()) > most:
+        return False
+    # How far into ``a`` each diagonal gets with so many edits.
+    reach: dict[int, int] = {}
+    for edits in range(most + 1):
+        further = {}
+        for d in range(-edits, edits + 1):
+            i = max(reach.get(d, -2) + 1, reach.get(d - 1, -2), reach.get(d + 1, -2) + 1) if edits else 0
+            i = min(i, len(a), len(b) - d)
+            if i < 0 or i + d < 0:
+                continue
+            while i < len(a) and i + d < len(b) and a[i] == b[i + d]:
+                i += 1
+            further[d] = i
+        reach = further
+        if reach.get(len(b) - len(a), -1) >= len(a):
+            return True
+    return False
+
+
 def line_words(line: str) -> list[str]:
     return words(lower_ascii(line))
 
@@ -122,35 +171,49 @@ def repeated_lines(docs: DataFrame, rules: LineRules = LineRules()) -> DataFrame
     # Lines that share half their words with another line; only these can have a near one.
     halves = first.where("halves is not null").select("line", F.explode(F.array(*[f"halves.{h}" for h in HALVES])).alias("half"))
     shared = halves.groupBy("half").agg(F.min("line").alias("a"), F.max("line").alias("b")).where("a <> b").select("half")
-    likely = first.join(halves.join(shared, "half").select("line").distinct(), "line").select("line", "first")
-    near = near_lines(likely, texts, folder)
+    halved = halves.join(shared, "half").select("line", F.lit(True).alias("halved"))
+
+    # Long lines that share a mark with another line.
+    marks = lines.select("line", F.explode("marks").alias("mark"))
+    common = marks.groupBy("mark").agg(F.min("line").alias("a"), F.max("line").alias("b")).where("a <> b").select("mark")
+    marks.join(selection(common), "mark").distinct().join(first.select("line", "first"), "line").write.parquet(f"{folder}/marks")
+    marked = spark.read.parquet(f"{folder}/marks")
+
+    likely = halved.union(marked.select("line", F.lit(False))).groupBy("line").agg(F.max("halved").alias("halved"))
+    content = line_contents(first.select("line", "first").join(likely, "line"), texts, folder)
+    near = near_lines(content.where("halved").drop("halved"), folder).select("line")
+    near = near.union(near_long_lines(marked, content.select("line", "content"), folder, rules)).distinct().withColumn("near", F.lit(True))
 
     verdict = first.select("line", "first").join(near, "line", "left")
     again, short = ~F.col("place").eqNullSafe(F.col("first")), F.col("n_words") < rules.min_words
     elsewhere = ~(F.col("place.doc_id").eqNullSafe(F.col("first.doc_id")) & (F.col("place.text_key") == F.col("first.text_key")))
     repeated = lines.select("line", place.alias("place"), "n_words", "n_long").join(verdict, "line").where(
-        F.when(short, elsewhere).otherwise(again | F.col("earlier").isNotNull()))
+        F.when(short, elsewhere).otherwise(again | F.col("near").isNotNull()))
     by_document = repeated.groupBy("place.doc_id", "place.text_key").agg(
         F.collect_set(F.when(~short, F.col("place.line_no"))).alias("long"), F.collect_set(F.when(short, F.col("place.line_no"))).alias("short"), F.max("n_long").alias("n_long"))
     gone = F.when(F.size("long") == F.col("n_long"), F.concat("long", "short")).otherwise(F.col("long"))
     return by_document.select("doc_id", "text_key", gone.alias("gone")).where(F.size("gone") > 0)
 
 
-def near_lines(likely: DataFrame, texts: DataFrame, folder: str) -> DataFrame:
-    """``line`` and ``earlier`` for each line (``line``, ``first``) that has a line one word
-    edit away at an earlier place; ``earlier`` is the first such line.
+def line_contents(likely: DataFrame, texts: DataFrame, folder: str) -> DataFrame:
+    """``likely`` (``line``, ``first``, ``halved``) with the ``content`` of each line."""
+    wanted = likely.groupBy("first.doc_id", "first.text_key").agg(F.collect_list(F.struct("line", "first", "halved")).alias("wanted"))
+    wanted = selection(wanted.withColumnsRenamed({"doc_id": "d", "text_key": "k"}), "wanted")
+    content = texts.join(wanted, texts.doc_id.eqNullSafe(F.col("d")) & (texts.text_key == F.col("k"))).select(F.split("text", "\n").alias("lines"), F.explode("wanted").alias("w"))
+    content = content.select("w.line", "w.first", "w.halved", F.expr("lines[w.first.line_no]").alias("content")).dropDuplicates(["line"])
+    content.write.parquet(f"{folder}/content")
+    return likely.sparkSession.read.schema(content.schema).parquet(f"{folder}/content")
+
+
+def near_lines(content: DataFrame, folder: str) -> DataFrame:
+    """``line`` and ``earlier`` for each line (``line``, ``first``, ``content``) that has a line
+    one word edit away at an earlier place; ``earlier`` is the first such line.
 
     Lines that share a variant without the same word place differ in that word only, so the
     first of them serves all. Otherwise one line is the other without a word. Each group of
     variants thus needs its earliest lines, never its pairs.
     """
-    spark = likely.sparkSession
-    wanted = likely.groupBy("first.doc_id", "first.text_key").agg(F.collect_list(F.struct("line", "first")).alias("wanted"))
-    wanted = selection(wanted.withColumnsRenamed({"doc_id": "d", "text_key": "k"}), "wanted")
-    content = texts.join(wanted, texts.doc_id.eqNullSafe(F.col("d")) & (texts.text_key == F.col("k"))).select(F.split("text", "\n").alias("lines"), F.explode("wanted").alias("w"))
-    content = content.select("w.line", "w.first", F.expr("lines[w.first.line_no]").alias("content")).dropDuplicates(["line"])
-    content.write.parquet(f"{folder}/content")
-    content = spark.read.schema(content.schema).parquet(f"{folder}/content")
+    spark = content.sparkSession
 
     def vary(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         """The line itself, and each variant with the place of its missing word."""
@@ -191,6 +254,62 @@ def near_lines(likely: DataFrame, texts: DataFrame, folder: str) -> DataFrame:
     return checked.groupBy("line").agg(F.min_by("earlier", "at").alias("earlier"))
 
 
+def near_long_lines(marked: DataFrame, content: DataFrame, folder: str, rules: LineRules) -> DataFrame:
+    """Each ``line`` of ``marked`` (``line``, ``mark``, ``first``) with an earlier one within its edits.
+
+    Lines are compared with the first line of each of their marks. Only where that settles
+    not all lines of a mark, the rest are compared with all earlier ones.
+    """
+    spark = marked.sparkSession
+
+    def allowed(a, b):
+        return np.maximum(1, np.minimum(a, b) // rules.words_per_edit)
+
+    def check(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            pairs = [(line_words(a), line_words(b)) for a, b in zip(batch["a"], batch["b"], strict=True)]
+            yield batch[["line"]][[within_edits(a, b, int(allowed(len(a), len(b)))) for a, b in pairs]]
+
+    heads = marked.groupBy("mark").agg(F.min(F.struct("first", "line")).alias("head"), F.count(F.lit(1)).alias("n")).select("mark", F.col("head.line").alias("head"), "n")
+    met = marked.join(heads, "mark")
+    pairs = met.where("line <> head").select("line", "head").distinct()
+    pairs = pairs.join(content.withColumnRenamed("content", "a"), "line").join(content.select(F.col("line").alias("head"), F.col("content").alias("b")), "head")
+    pairs.select("line", "a", "b").mapInPandas(check, "line long").distinct().write.parquet(f"{folder}/settled")
+    settled = spark.read.schema("line long").parquet(f"{folder}/settled")
+
+    def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """Rows come by mark and place; a mark's rows may span batches."""
+        held: list[pd.DataFrame] = []
+        for batch in batches:
+            ends = np.flatnonzero(np.diff(batch["mark"].to_numpy())) + 1
+            for at, end in zip([0, *ends], [*ends, len(batch)], strict=True):
+                part = batch.iloc[at:end]
+                if held and held[0]["mark"].iat[0] != part["mark"].iat[0]:
+                    yield later_lines(pd.concat(held))
+                    held = []
+                held.append(part)
+        if held:
+            yield later_lines(pd.concat(held))
+
+    def later_lines(group: pd.DataFrame) -> pd.DataFrame:
+        found = [line_words(t) for t in group["content"]]
+        size = np.array([len(f) for f in found])
+        # Each edit changes at most two of the counts of words by hash, by one.
+        counts = np.stack([np.bincount((word_hashes().of(f) >> np.uint64(58)).astype(np.int64), minlength=64) for f in found]).astype(np.int32)
+        near = np.zeros(len(group), bool)
+        for i in np.flatnonzero(group["open"].to_numpy()):
+            most = allowed(size[:i], size[i])
+            likely = np.flatnonzero(np.abs(counts[:i] - counts[i]).sum(axis=1) <= 2 * most)
+            near[i] = any(within_edits(found[j], found[i], int(most[j])) for j in likely)
+        return group[["line"]][near]
+
+    rest = met.where("n > 2").join(settled.withColumn("done", F.lit(True)), "line", "left").withColumn("open", F.col("done").isNull() & (F.col("line") != F.col("head")))
+    unsettled = selection(rest.where("open").select("mark").distinct())
+    rest = rest.join(unsettled, "mark").join(content, "line").select("mark", "first", "line", "open", "content")
+    rest = rest.repartition("mark").sortWithinPartitions("mark", "first").select("mark", "line", "open", "content")
+    return settled.union(rest.mapInPandas(search, "line long"))
+
+
 def drop_repeated_lines(docs: DataFrame, rules: LineRules = LineRules()) -> DataFrame:
     """``docs`` without repeated lines, with ``n_lines`` and ``n_dropped`` per document.
 

@@ -132,6 +132,37 @@ def test_repeated_lines_go_and_the_first_stays(spark):
     assert lines.drop_repeated_lines(table(spark, rows).limit(0)).count() == 0
 
 
+def test_long_lines_may_differ_in_more_words(spark):
+    rng = random.Random(8)
+
+    def edited(text, n):
+        found = text.split(" ")
+        for i in range(n):  # spread evenly, so that no long run stays
+            at = (2 * i + 1) * len(found) // (2 * n)
+            found[at : at + 1] = [["new"], [], [found[at], "new"]][i % 3]
+        return " ".join(found)
+
+    a, b, c, passage = sentence(rng, 215), sentence(rng, 45), sentence(rng, 120), sentence(rng, 30)
+    rows = [(1, a), (2, edited(a, 9)), (3, edited(a, 30)), (4, b), (5, edited(b, 2)), (6, edited(b, 5))]
+    # Lines that share a passage only, and a near copy of one that is not the first of them.
+    rows += [(10 + i, f"{sentence(rng, 40)} {passage} {sentence(rng, 40)}") for i in range(6)]
+    rows += [(20, edited(rows[-2][1], 5)), (21, c), (22, edited(c, 5))]
+    got = {r.doc_id for r in lines.drop_repeated_lines(table(spark, rows)).collect() if r.n_dropped}
+    assert got == {2, 5, 20, 22}
+
+
+def test_word_edits_equal_the_full_table():
+    rng = random.Random(9)
+    for _ in range(3000):
+        a, b = ([rng.choice("abc") for _ in range(rng.randint(0, 9))] for _ in range(2))
+        cost = list(range(len(b) + 1))
+        for i, x in enumerate(a, 1):
+            last, cost[0] = cost[0], i
+            for j, y in enumerate(b, 1):
+                last, cost[j] = cost[j], min(cost[j] + 1, cost[j - 1] + 1, last + (x != y))
+        assert [lines.within_edits(a, b, most) for most in range(10)] == [cost[-1] <= most for most in range(10)]
+
+
 def test_copies_leave_no_stub_of_short_lines(spark):
     long = "a line of more than five words"
     rows = [(1, f"Title\n{long}\nThe end"), (2, f"Title\n\n{long}\nThe end"), (3, f"Title\n{long}\nMy end"), (4, f"Title\n{long} but another\nThe end"), (5, "Title\nThe end"), (6, "La la\nLa la")]
