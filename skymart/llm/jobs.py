@@ -5,10 +5,10 @@ Each job applies one operator to a whole table and returns its decisions or dige
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skymart.llm import decontamination, html, jaccard, lines, packing, personal, quality, records, toxicity, urls
+from skymart.llm import decontamination, html, infill, jaccard, kernel_quality, lines, packing, personal, quality, records, toxicity, urls
 from skymart.sources.tables import new_work_dir, table_path
 
 
@@ -31,13 +31,14 @@ def packed_sequences(spark: SparkSession, tables: str) -> DataFrame:
         "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
 
 
-def toxicity_scores(spark: SparkSession, tables: str) -> DataFrame:
-    """Score all documents with a model fitted to the labelled ones outside a held-out fifth.
+def held_out_fifth() -> Column:
+    """Whether a document's label is kept for tests: its id, as text, has a CRC-32 divisible by 5."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0, F.lit(False))
 
-    ``held_out`` marks that fifth: documents whose id, as text, has a CRC-32 divisible by 5.
-    """
-    docs = read(spark, tables, "documents")
-    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0, F.lit(False))
+
+def toxicity_scores(spark: SparkSession, tables: str) -> DataFrame:
+    """Score all documents with a model fitted to the labelled ones outside a held-out fifth."""
+    docs, held_out = read(spark, tables, "documents"), held_out_fifth()
     model = toxicity.train(docs, read(spark, tables, "labels").where(~held_out))
     return toxicity.score_documents(docs, model).select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
 
@@ -90,3 +91,17 @@ def personal_data(spark: SparkSession, tables: str) -> DataFrame:
     kinds = F.transform(fixed, lambda s: s["kind"])
     counts = [(F.size(kinds) - F.size(F.array_remove(kinds, kind))).cast("long").alias(f"n_{kind}") for kind in personal.PATTERN_KINDS]
     return personal.personal_spans(read(spark, tables, "documents")).select("doc_id", *counts, F.sha2(listed(fixed), 256).alias("base_sha256"), listed("spans").alias("spans"))
+
+
+def infill_examples(spark: SparkSession, tables: str) -> DataFrame:
+    """Fill-in-the-middle examples of all documents, digested, with the digest of the text restored from each."""
+    return infill.fill_in_middle(read(spark, tables, "documents")).select(
+        "doc_id", "n", "form", F.col("prefix_units").alias("prefix_chars"), F.col("middle_units").alias("middle_chars"),
+        F.sha2("output", 256).alias("output_sha256"), F.sha2(infill.restored(), 256).alias("restored_sha256"))
+
+
+def quality_scores(spark: SparkSession, tables: str) -> DataFrame:
+    """Score all documents with a kernel model fitted to the labelled ones outside a held-out fifth."""
+    stats, held_out = kernel_quality.text_statistics(read(spark, tables, "documents")), held_out_fifth()
+    model = kernel_quality.train(stats, read(spark, tables, "labels").where(~held_out))
+    return kernel_quality.score_documents(stats, model).select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
