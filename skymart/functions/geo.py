@@ -37,3 +37,19 @@ def haversine_m(lat1: Column | str, lon1: Column | str, lat2: Column | str, lon2
     dlmb = F.radians(_col(lon2)) - F.radians(_col(lon1))
     a = F.pow(F.sin(dphi / 2), 2) + F.cos(p1) * F.cos(p2) * F.pow(F.sin(dlmb / 2), 2)
     return F.lit(2 * EARTH_RADIUS_M) * F.asin(F.least(F.lit(1.0), F.sqrt(a)))
+
+
+def place_and_time_key(lon: Column | str, lat: Column | str, seconds: Column | str,
+                       cell_degrees: float = 0.25, cell_seconds: int = 21_600, bits: int = 18) -> Column:
+    """A number that is close for rows close in place and time (a Z-order curve).
+
+    The binary digits of the longitude, latitude and time cells take turns, so that a range of
+    keys is compact in all three. Missing values count as 0.
+    """
+    cells = [F.floor((_col(lon) + 180) / cell_degrees), F.floor((_col(lat) + 90) / cell_degrees), F.floor(_col(seconds) / cell_seconds)]
+    whole = [F.greatest(F.coalesce(c.cast("long"), F.lit(0)), F.lit(0)) for c in cells]
+    key = F.lit(0).cast("long")
+    for bit in range(bits):
+        for place, cell in enumerate(whole):
+            key = key.bitwiseOR(F.shiftleft(F.shiftright(cell, bit).bitwiseAND(F.lit(1).cast("long")), 3 * bit + place))
+    return key

@@ -15,8 +15,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from skymart.functions.geo import haversine_m
-from skymart.functions.time import bucket_floor
+from skymart.functions.geo import cell_floor, haversine_m
+from skymart.functions.time import SECONDS_PER_DAY, bucket_floor
 from skymart.operators.facts import FACTS_CTE
 
 DEFAULT_BUCKET_SECONDS = 3600
@@ -143,6 +143,42 @@ def callsign_changes(facts: DataFrame, gap: int = 1800, bucket_seconds: int = DE
     )
 
 
+def route_matrix(facts: DataFrame, cell_degrees: float = 1.0, bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+    """Trips between the grid cells where aircraft were last and next seen on the ground.
+
+    A trip is an unbroken run of airborne facts with a fact on the ground on either side.
+    Facts are ordered as for takeoffs. The run's length does not matter: only the
+    changes of the flag are looked at, each landing with the takeoff before it.
+    """
+    order = ["last_contact", "ingestion_time", "on_ground", "longitude", "latitude"]
+    known = facts.where(F.col("on_ground").isNotNull()).select("icao24", *order).distinct()
+    before = with_previous(known, "icao24", [F.col(c).asc() for c in order], ["on_ground", "longitude", "latitude"], bucket_seconds)
+    changes = before.where(F.col("_prev.on_ground") != F.col("on_ground")).withColumns(
+        {"from_lon": F.col("_prev.longitude"), "from_lat": F.col("_prev.latitude")}).drop("_prev", "_bucket")
+    # The change before a landing is the takeoff that it ends.
+    paired = with_previous(changes, "icao24", [F.col(c).asc() for c in order], ["from_lon", "from_lat"], bucket_seconds * 24)
+    trips = paired.where(F.col("on_ground") & F.col("_prev").isNotNull()).select(
+        "icao24", cell_floor("_prev.from_lon", cell_degrees).alias("from_lon"), cell_floor("_prev.from_lat", cell_degrees).alias("from_lat"),
+        cell_floor("longitude", cell_degrees).alias("to_lon"), cell_floor("latitude", cell_degrees).alias("to_lat"))
+    route = ["from_lon", "from_lat", "to_lon", "to_lat"]
+    return trips.groupBy(*route, "icao24").agg(F.count(F.lit(1)).alias("n")).groupBy(*route).agg(
+        F.sum("n").alias("trips"), F.count(F.lit(1)).alias("aircraft"))
+
+
+def feed_gaps(facts: DataFrame, gap: int = 900, bucket_seconds: int = 30 * SECONDS_PER_DAY) -> DataFrame:
+    """Periods of more than ``gap`` seconds in which no aircraft at all was heard.
+
+    No gap fits into a slot of ``gap`` seconds, so each task first reduces its facts to the
+    first and last second of every slot. Slots are then compared with the one before them.
+    """
+    slots = facts.groupBy(bucket_floor("last_contact", gap).alias("slot")).agg(
+        F.min("last_contact").alias("first"), F.max("last_contact").alias("last"))
+    timeline = slots.select(F.lit("").alias("feed"), F.col("first").alias("last_contact"), "last")
+    before = with_previous(timeline, "feed", [F.col("last_contact")], ["last"], bucket_seconds)
+    start, end = F.col("_prev.last"), F.col("last_contact")
+    return before.where(end - start > gap).select(start.alias("gap_start"), end.alias("gap_end"), (end - start).alias("seconds"))
+
+
 def aircraft_tracks(facts: DataFrame) -> DataFrame:
     """Each address's time-ordered positions per UTC date, repeats included.
 
@@ -219,3 +255,20 @@ p AS (SELECT icao24, last_contact, callsign,
       WINDOW w AS (PARTITION BY icao24 ORDER BY last_contact, ingestion_time, callsign))
 SELECT icao24, pcs AS from_callsign, callsign AS to_callsign, plc AS from_time, last_contact AS to_time
 FROM p WHERE pcs IS NOT NULL AND pcs <> callsign AND last_contact - plc <= 1800"""
+
+ROUTE_MATRIX_SQL = f"""WITH {FACTS_CTE},
+k AS (SELECT DISTINCT icao24, last_contact, ingestion_time, on_ground, longitude, latitude FROM facts WHERE on_ground IS NOT NULL),
+p AS (SELECT *, row_number() OVER w AS n, lag(on_ground) OVER w AS before, lead(on_ground) OVER w AS after,
+             lag(longitude) OVER w AS x0, lag(latitude) OVER w AS y0, lead(longitude) OVER w AS x1, lead(latitude) OVER w AS y1
+      FROM k WINDOW w AS (PARTITION BY icao24 ORDER BY last_contact, ingestion_time, on_ground, longitude, latitude)),
+a AS (SELECT *, sum(CASE WHEN on_ground THEN 1 ELSE 0 END) OVER (PARTITION BY icao24 ORDER BY n) AS run FROM p),
+t AS (SELECT icao24, max(CASE WHEN before THEN x0 END) AS x0, max(CASE WHEN before THEN y0 END) AS y0,
+             max(CASE WHEN after THEN x1 END) AS x1, max(CASE WHEN after THEN y1 END) AS y1
+      FROM a WHERE NOT on_ground GROUP BY icao24, run)
+SELECT floor(x0) AS from_lon, floor(y0) AS from_lat, floor(x1) AS to_lon, floor(y1) AS to_lat,
+       count(*) AS trips, count(DISTINCT icao24) AS aircraft
+FROM t WHERE x0 IS NOT NULL AND x1 IS NOT NULL GROUP BY ALL"""
+
+FEED_GAPS_SQL = """WITH t AS (SELECT DISTINCT last_contact AS t FROM observations WHERE last_contact IS NOT NULL),
+p AS (SELECT t, lag(t) OVER (ORDER BY t) AS t0 FROM t)
+SELECT t0 AS gap_start, t AS gap_end, t - t0 AS seconds FROM p WHERE t - t0 > 900"""

@@ -17,9 +17,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skymart.functions.joins import broadcast_if_small
 from skymart.functions.time import utc_date, utc_hour
 from skymart.operators import kpis, star
 from skymart.operators.facts import facts as to_facts
+from skymart.plans.history import correct_history
 from skymart.plans.ingest import (
     DEFAULT_AS_OF,
     INGEST_NEW_FILES_SQL,
@@ -104,7 +106,10 @@ def refresh_marts(store: Store, rebuild: bool = False) -> None:
       batch, so a daily run reads the new facts and one row per aircraft,
       never the whole history. The store serves both marts as views over
       that state (one row per aircraft).
+
+    Withdrawals that were recorded but not finished are finished first.
     """
+    finish_withdrawals(store)
     facts = store_facts(store)
     cols = [c for c in HOURLY_KPI_COLUMNS if c != "flight_date"] + ["flight_date"]
     activity = VersionedMart(store.spark, store.path("activity_state"), ACTIVITY_STATE)
@@ -132,6 +137,38 @@ def refresh_marts(store: Store, rebuild: bool = False) -> None:
             merge(mart, facts.where(F.col("batch_id").isin([int(n.rsplit(" ", 1)[1]) for n in todo])), todo)
 
 
+def finish_withdrawals(store: Store) -> None:
+    """Correct the marts for every withdrawn load that they do not know of yet.
+
+    Sums could lose the load's share, but a maximum or a latest row cannot: the touched
+    aircraft are recomputed from the facts that remain, the touched dates as well. All
+    other rows stay. A run that stopped anywhere is completed by the next one.
+    """
+    for w in store.withdrawals():
+        if w.corrected:
+            continue
+        parts = store.read("withdrawn_parts").where(F.col("withdrawal") == w.withdrawal)
+        dates = [r.flight_date for r in parts.where("flight_date is not null").select("flight_date").collect()]
+        facts = store_facts(store)
+        scope = facts.where(F.col("flight_date").isin(dates))
+        left = {r.flight_date for r in scope.select("flight_date").distinct().collect()}
+        store.overwrite_partitions(kpis.hourly_kpi(scope).select(*[f.name for f in SCHEMAS["hourly_kpi"]]), "hourly_kpi")
+        store.clear_dates("hourly_kpi", set(dates) - left)
+
+        touched = broadcast_if_small(parts.where("icao24 is not null").select("icao24"))
+        states = ((ACTIVITY_STATE, "activity_state", activity_partials), (LATEST_STATE, "latest_state", latest_rows))
+        for schema, table, recomputed in states:
+            mart = VersionedMart(store.spark, store.path(table), schema)
+            version, todo = mart.pending(f"withdrawal {w.withdrawal}")
+            if todo:
+                # Fact batches that the mart still lacks are merged later.
+                merged = [b for b in modelled_batches(store) if not mart.pending(f"fact batch {b}")[1]]
+                rest = facts.where(F.col("batch_id").isin(merged)).join(touched, "icao24", "left_semi")
+                mart.commit(mart.read(version).join(touched, "icao24", "left_anti").unionByName(recomputed(rest)), todo, version + 1)
+        correct_history(store, dates, f"withdrawal {w.withdrawal}")
+        store.append(store.spark.createDataFrame([(w.withdrawal, w.run, w.batch_id, True)], SCHEMAS["withdrawals"]), "withdrawals")
+
+
 def _record_hourly(store: Store, batches: list[int]) -> None:
     store.append(store.spark.createDataFrame([(b,) for b in batches], "batch_id bigint").coalesce(1), "hourly_batches")
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skymart.operators import approx, kpis, models, quality, reports, sequences, star
+from skymart.operators import approx, encounters, kpis, models, positions, quality, reports, sequences, star
 from skymart.operators import facts as fx
 from skymart.sources.landing import landed_json_files
 from skymart.sources.tables import new_work_dir, read_table
@@ -250,3 +250,28 @@ def emergency_squawks(spark: SparkSession, tables: str) -> DataFrame:
 def callsign_changes(spark: SparkSession, tables: str) -> DataFrame:
     """Call-sign changes of one address within a leg (under 30 minutes apart)."""
     return sequences.callsign_changes(_facts(spark, tables), gap=1800)
+
+
+def close_encounters(spark: SparkSession, tables: str) -> DataFrame:
+    """Pairs of aircraft closer than the usual separation, per UTC date."""
+    return encounters.close_encounters(read_table(spark, tables, "observations"))
+
+
+def route_matrix(spark: SparkSession, tables: str) -> DataFrame:
+    """Trips between one-degree cells where aircraft were last and next seen on the ground."""
+    return sequences.route_matrix(_facts(spark, tables), cell_degrees=1.0)
+
+
+def feed_gaps(spark: SparkSession, tables: str) -> DataFrame:
+    """Periods of more than 15 minutes without any report."""
+    return sequences.feed_gaps(_facts(spark, tables), gap=900)
+
+
+def minute_positions(spark: SparkSession, tables: str) -> DataFrame:
+    """Every aircraft's position at each full minute."""
+    return positions.minute_positions(read_table(spark, tables, "observations"))
+
+
+def simplified_tracks(spark: SparkSession, tables: str) -> DataFrame:
+    """Tracks thinned out to the points a map needs, exact to a kilometre."""
+    return positions.simplified_tracks(read_table(spark, tables, "observations"), max_error=1000.0)
