@@ -11,7 +11,7 @@ that share such a mark meet.
 
 from __future__ import annotations
 
-from collections import Counter
+import functools
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -21,12 +21,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skymart.llm.selection import selection
-from skymart.llm.words import MIX, lower_ascii, mixed, word_hashes, words
+from skymart.llm.words import MIX, MIX2, WHITE_SPACE, lower_ascii, mixed, words
 from skymart.sources.tables import new_work_dir
 
 HALVES = ("half_0", "half_1", "half_2", "half_3")
 LINE_SCHEMA = "doc_id long, text_key long, line_no long, n_words long, n_long long, line long, " + ", ".join(f"{h} long" for h in HALVES) + ", marks array<long>"
 
+NEW_LINE = ord("\n")
+BLANK = np.isin(np.arange(256), list(WHITE_SPACE.encode()))
+BYTE_HASHES = mixed(np.arange(1, 257, dtype=np.uint64))
+INVERSE, INVERSE2 = (pow(int(m), -1, 1 << 64) for m in (MIX, MIX2))
+
 # Words of a run that two long lines share, and of the runs in it that are hashed.
 RUN, MARK = 13, 7
 
@@ -46,10 +51,31 @@ class LineRules:
             raise ValueError(f"words_per_edit is too small for lines to share {RUN} words")
 
 
+@functools.lru_cache(maxsize=4)
+def _powers(base: int, count: int) -> np.ndarray:
+    return np.multiply.accumulate(np.append(np.uint64(1), np.full(count - 1, base, np.uint64)))
+
+
+def powers(base: int, count: int) -> np.ndarray:
+    """1, ``base``, its square... modulo 2 ** 64; tables of common sizes are kept."""
+    return _powers(base, 1 << max(count - 1, 1).bit_length())[:count]
+
+
+def hashed_words(text: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """A 64-bit hash of every word, A-Z lower-cased, and where it begins.
+
+    A word's hash is a sum over its bytes times powers, so prefix sums give those of all words.
+    """
+    data = np.frombuffer(text.lower(), np.uint8)
+    edges = np.diff(BLANK[data].astype(np.int8), prepend=1, append=1)
+    start, end = np.flatnonzero(edges == -1), np.flatnonzero(edges == 1)
+    sums = np.append(np.uint64(0), np.add.accumulate(BYTE_HASHES[data] * powers(int(MIX2), len(data))))
+    return mixed((sums[end] - sums[start]) * powers(INVERSE2, len(data) + 1)[start]), start
+
+
 def prefix_hashes(hashes: np.ndarray) -> np.ndarray:
     """Order-sensitive hashes of the first 0, 1, 2... words: sums of words times powers."""
-    powers = np.multiply.accumulate(np.full(len(hashes), MIX))
-    return np.append(np.uint64(0), np.add.accumulate(hashes * powers))
+    return np.append(np.uint64(0), np.add.accumulate(hashes * powers(int(MIX), len(hashes))))
 
 
 def line_table(texts: list[str], rules: LineRules) -> pd.DataFrame:
@@ -60,22 +86,18 @@ def line_table(texts: list[str], rules: LineRules) -> pd.DataFrame:
     edit leaves either the first half or the rest unchanged, where halves are those of the
     shorter line, which is this line itself or one with a word less.
     """
-    found, ends, owner, numbers = [], [0], [], []
-    for i, text in enumerate(texts):
-        for number, line in enumerate(lower_ascii(text).split("\n")):
-            own = words(line)
-            if own:
-                found += own
-                ends.append(len(found))
-                owner.append(i)
-                numbers.append(number)
+    data = b"\n".join([text.encode("utf-8", "surrogatepass") for text in texts])
+    hashes, at = hashed_words(data)
+    # Lines of all texts are numbered on; each word knows its own.
+    line = np.searchsorted(np.flatnonzero(np.frombuffer(data, np.uint8) == NEW_LINE), at)
+    start = np.flatnonzero(np.diff(line, prepend=-1))
+    end = np.append(start[1:], len(line))[: len(start)]
+    before = np.cumsum([0, *[text.count("\n") + 1 for text in texts]])
+    owner = np.searchsorted(before, line[start], "right") - 1
+    numbers, size = line[start] - before[owner], end - start
     # Prefix sums over all words give the hash of any run of them at once.
-    sums = prefix_hashes(word_hashes().of(found))
-    back = np.append(np.uint64(1), np.multiply.accumulate(np.full(len(found), pow(int(MIX), -1, 1 << 64), np.uint64)))
-    start, end = np.array(ends[:-1], np.int64), np.array(ends[1:], np.int64)
-    size = end - start
-    owner = np.array(owner, np.int64)
-    table = {"text": owner, "line_no": np.array(numbers, np.int64), "n_words": size, "n_long": np.bincount(owner, size >= rules.min_words, len(texts))[owner].astype(np.int64), "line": run_ids(sums, back, start, end)}
+    sums, back = prefix_hashes(hashes), powers(INVERSE, len(hashes) + 1)
+    table = {"text": owner, "line_no": numbers, "n_words": size, "n_long": np.bincount(owner, size >= rules.min_words, len(texts))[owner].astype(np.int64), "line": run_ids(sums, back, start, end)}
     for i, (shorter, side) in enumerate(((1, 0), (1, 1), (0, 0), (0, 1))):
         whole = size - shorter
         first, last = (end - (whole - whole // 2), end) if side else (start, start + whole // 2)
@@ -86,14 +108,20 @@ def line_table(texts: list[str], rules: LineRules) -> pd.DataFrame:
 
 
 def line_marks(sums: np.ndarray, back: np.ndarray, start: np.ndarray, end: np.ndarray) -> list[np.ndarray]:
-    """For each line the least hash within every run of ``RUN`` words, repetitions left out."""
+    """For each line the least hash within every run of ``RUN`` words."""
     none = np.zeros(0, np.int64)
     if len(sums) <= RUN:
         return [none] * len(start)
     at = np.arange(len(sums) - MARK)
     hashes = run_ids(sums, back, at, at + MARK)
     least = np.lib.stride_tricks.sliding_window_view(hashes, RUN - MARK + 1).min(axis=1)
-    return [np.unique(least[a : b - RUN + 1]) if b - a >= RUN else none for a, b in zip(start.tolist(), end.tolist(), strict=True)]
+    # Neighbouring runs mostly share their least hash, which counts once; every line starts anew.
+    new = np.diff(least, prepend=least[0]) != 0
+    new[start[end - start >= RUN]] = True
+    places = np.flatnonzero(new)
+    first, last = np.searchsorted(places, start), np.searchsorted(places, end - RUN + 1)
+    marks = least[places]
+    return [marks[a:b] if b > a else none for a, b in zip(first.tolist(), last.tolist(), strict=True)]
 
 
 def run_ids(sums: np.ndarray, back: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
@@ -102,9 +130,8 @@ def run_ids(sums: np.ndarray, back: np.ndarray, start: np.ndarray, end: np.ndarr
 
 def deletion_variants(hashes: np.ndarray) -> np.ndarray:
     """Identity of the line without its first, second... word, as :func:`line_table` gives it."""
-    powers = np.multiply.accumulate(np.full(len(hashes), MIX))
     before = prefix_hashes(hashes)
-    moved = np.append(np.uint64(0), np.add.accumulate(hashes[1:] * powers[:-1]))
+    moved = prefix_hashes(hashes[1:])
     return mixed(before[:-1] + moved[-1] - moved).view(np.int64)
 
 
@@ -116,32 +143,52 @@ def within_one_edit(a: list[str], b: list[str]) -> bool:
     return len(b) - len(a) <= 1 and (a[at:] == b[at + 1 :] or a[at + 1 :] == b[at + 1 :])
 
 
-def within_edits(a: list[str], b: list[str], most: int) -> bool:
-    """Whether at most ``most`` inserted, deleted or replaced words lead from ``a`` to ``b``."""
-    if abs(len(a) - len(b)) > most or max((Counter(a) - Counter(b)).total(), (Counter(b) - Counter(a)).total()) > most:
+def within_edits(a: np.ndarray, b: np.ndarray, most: int) -> bool:
+    """Whether at most ``most`` inserted, deleted or replaced words lead from ``a`` to ``b`` (hashes of words)."""
+    if abs(len(a) - len(b)) > most:
         return False
-    # How far into ``a`` each diagonal gets with so many edits.
+    # Each edit changes at most two of the counts of words by hash, by one.
+    if np.abs(word_counts(a, 12) - word_counts(b, 12)).sum() > 2 * most:
+        return False
+    # Where words differ on each diagonal, and how far into ``a`` it gets with so many edits.
+    differ: dict[int, np.ndarray] = {}
     reach: dict[int, int] = {}
     for edits in range(most + 1):
         further = {}
         for d in range(-edits, edits + 1):
             i = max(reach.get(d, -2) + 1, reach.get(d - 1, -2), reach.get(d + 1, -2) + 1) if edits else 0
-            i = min(i, len(a), len(b) - d)
+            end = min(len(a), len(b) - d)
+            i = min(i, end)
             if i < 0 or i + d < 0:
                 continue
-            while i < len(a) and i + d < len(b) and a[i] == b[i + d]:
-                i += 1
-            further[d] = i
+            if d not in differ:
+                start = max(0, -d)
+                differ[d] = np.append(np.flatnonzero(a[start:end] != b[start + d : end + d]) + start, end)
+            further[d] = int(differ[d][np.searchsorted(differ[d], i)])
         reach = further
         if reach.get(len(b) - len(a), -1) >= len(a):
             return True
     return False
 
 
+def word_counts(hashes: np.ndarray, bits: int = 6) -> np.ndarray:
+    """Numbers of words by the first bits of their hash."""
+    return np.bincount((hashes >> (8 * hashes.itemsize - bits)).astype(np.int64), minlength=1 << bits)
+
+
 def line_words(line: str) -> list[str]:
     return words(lower_ascii(line))
 
 
+def line_hashes(line: str) -> np.ndarray:
+    return hashed_words(line.encode("utf-8", "surrogatepass"))[0]
+
+
+def short_hashes(line: str) -> np.ndarray:
+    """32-bit hashes of a line's words, which take less room than the words."""
+    return (line_hashes(line) >> np.uint64(32)).astype(np.uint32)
+
+
 def repeated_lines(docs: DataFrame, rules: LineRules = LineRules()) -> DataFrame:
     """The lines that earlier ones repeat, by document: ``doc_id``, ``text_key`` and ``gone``,
     their numbers. A short line is among them if an earlier document has the same and no
@@ -156,8 +203,8 @@ def repeated_lines(docs: DataFrame, rules: LineRules = LineRules()) -> DataFrame
 
     def split(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for at in range(0, len(batch), 1000):
-                part = batch.iloc[at : at + 1000]
+            for at in range(0, len(batch), 250):
+                part = batch.iloc[at : at + 250]
                 table = line_table([t or "" for t in part["text"]], rules)
                 own = part[["doc_id", "text_key"]].iloc[table.pop("text")].reset_index(drop=True)
                 yield pd.concat([own.astype({"doc_id": "Int64"}), table], axis=1)
@@ -167,6 +214,9 @@ def repeated_lines(docs: DataFrame, rules: LineRules = LineRules()) -> DataFrame
     place = F.struct("doc_id", "text_key", "line_no")
     keys = F.when(F.col("n_words") >= rules.min_edit_words, F.struct(*HALVES))
     first = lines.groupBy("line").agg(F.min(F.struct(place.alias("first"), keys.alias("halves"))).alias("held")).select("line", "held.*")
+    # Every step below needs them.
+    first.write.parquet(f"{folder}/first")
+    first = spark.read.schema(first.schema).parquet(f"{folder}/first")
 
     # Lines that share half their words with another line; only these can have a near one.
     halves = first.where("halves is not null").select("line", F.explode(F.array(*[f"halves.{h}" for h in HALVES])).alias("half"))
@@ -220,7 +270,7 @@ def near_lines(content: DataFrame, folder: str) -> DataFrame:
         for batch in batches:
             for at in range(0, len(batch), 2000):
                 part = batch.iloc[at : at + 2000]
-                variants = [deletion_variants(word_hashes().of(line_words(t))) for t in part["content"]]
+                variants = [deletion_variants(line_hashes(t)) for t in part["content"]]
                 counts = np.array([len(v) for v in variants])
                 places = np.concatenate([np.arange(n) for n in counts])
                 row = np.concatenate([np.arange(len(part)), np.repeat(np.arange(len(part)), counts)])
@@ -258,22 +308,29 @@ def near_long_lines(marked: DataFrame, content: DataFrame, folder: str, rules: L
     """Each ``line`` of ``marked`` (``line``, ``mark``, ``first``) with an earlier one within its edits.
 
     Lines are compared with the first line of each of their marks. Only where that settles
-    not all lines of a mark, the rest are compared with all earlier ones.
+    not all lines of a mark, the rest are compared with all earlier ones. A line has many marks, so
+    its words are hashed once before it is sent to each.
     """
     spark = marked.sparkSession
 
     def allowed(a, b):
         return np.maximum(1, np.minimum(a, b) // rules.words_per_edit)
 
+    def hash_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            yield pd.DataFrame({"line": batch["line"], "hashed": [short_hashes(t).tobytes() for t in batch["content"]]})
+
     def check(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            pairs = [(line_words(a), line_words(b)) for a, b in zip(batch["a"], batch["b"], strict=True)]
+            pairs = ((np.frombuffer(a, np.uint32), np.frombuffer(b, np.uint32)) for a, b in zip(batch["a"], batch["b"], strict=True))
             yield batch[["line"]][[within_edits(a, b, int(allowed(len(a), len(b)))) for a, b in pairs]]
 
+    content.join(marked.select("line").distinct(), "line", "left_semi").mapInPandas(hash_words, "line long, hashed binary").write.parquet(f"{folder}/hashed")
+    hashed = spark.read.schema("line long, hashed binary").parquet(f"{folder}/hashed")
     heads = marked.groupBy("mark").agg(F.min(F.struct("first", "line")).alias("head"), F.count(F.lit(1)).alias("n")).select("mark", F.col("head.line").alias("head"), "n")
     met = marked.join(heads, "mark")
     pairs = met.where("line <> head").select("line", "head").distinct()
-    pairs = pairs.join(content.withColumnRenamed("content", "a"), "line").join(content.select(F.col("line").alias("head"), F.col("content").alias("b")), "head")
+    pairs = pairs.join(hashed.withColumnRenamed("hashed", "a"), "line").join(hashed.select(F.col("line").alias("head"), F.col("hashed").alias("b")), "head")
     pairs.select("line", "a", "b").mapInPandas(check, "line long").distinct().write.parquet(f"{folder}/settled")
     settled = spark.read.schema("line long").parquet(f"{folder}/settled")
 
@@ -281,32 +338,44 @@ def near_long_lines(marked: DataFrame, content: DataFrame, folder: str, rules: L
         """Rows come by mark and place; a mark's rows may span batches."""
         held: list[pd.DataFrame] = []
         for batch in batches:
-            ends = np.flatnonzero(np.diff(batch["mark"].to_numpy())) + 1
-            for at, end in zip([0, *ends], [*ends, len(batch)], strict=True):
-                part = batch.iloc[at:end]
-                if held and held[0]["mark"].iat[0] != part["mark"].iat[0]:
-                    yield later_lines(pd.concat(held))
-                    held = []
-                held.append(part)
+            marks = batch["mark"].to_numpy()
+            if held and held[0]["mark"].iat[0] != marks[0]:
+                yield later_lines(pd.concat(held))
+                held = []
+            last = int(np.flatnonzero(marks != marks[-1])[-1]) + 1 if marks[0] != marks[-1] else 0
+            if last:
+                yield later_lines(pd.concat([*held, batch.iloc[:last]]))
+                held = []
+            held.append(batch.iloc[last:])
         if held:
             yield later_lines(pd.concat(held))
 
-    def later_lines(group: pd.DataFrame) -> pd.DataFrame:
-        found = [line_words(t) for t in group["content"]]
-        size = np.array([len(f) for f in found])
-        # Each edit changes at most two of the counts of words by hash, by one.
-        counts = np.stack([np.bincount((word_hashes().of(f) >> np.uint64(58)).astype(np.int64), minlength=64) for f in found]).astype(np.int32)
-        near = np.zeros(len(group), bool)
-        for i in np.flatnonzero(group["open"].to_numpy()):
-            most = allowed(size[:i], size[i])
-            likely = np.flatnonzero(np.abs(counts[:i] - counts[i]).sum(axis=1) <= 2 * most)
-            near[i] = any(within_edits(found[j], found[i], int(most[j])) for j in likely)
-        return group[["line"]][near]
+    def later_lines(rows: pd.DataFrame) -> pd.DataFrame:
+        """Open lines within the edits of one before them under the same mark."""
+        found = [np.frombuffer(h, np.uint32) for h in rows["hashed"]]
+        size, line, mark = np.array([len(f) for f in found]), rows["line"].to_numpy(), rows["mark"].to_numpy()
+        counts = np.stack([word_counts(f) for f in found]).astype(np.int32)
+        start = np.maximum.accumulate(np.where(np.diff(mark, prepend=mark[0]) != 0, np.arange(len(mark)), 0))
+        near: set[int] = set()
+        failed: set[tuple[int, int]] = set()  # pairs meet under many marks
+        for i in np.flatnonzero(rows["open"].to_numpy()):
+            if line[i] not in near:
+                before = slice(start[i], i)
+                most = allowed(size[before], size[i])
+                likely = np.flatnonzero(np.abs(counts[before] - counts[i]).sum(axis=1) <= 2 * most)
+                for j in likely:
+                    pair = line[start[i] + j], line[i]
+                    if pair not in failed:
+                        if within_edits(found[start[i] + j], found[i], int(most[j])):
+                            near.add(line[i])
+                            break
+                        failed.add(pair)
+        return pd.DataFrame({"line": np.array(sorted(near), np.int64)})
 
     rest = met.where("n > 2").join(settled.withColumn("done", F.lit(True)), "line", "left").withColumn("open", F.col("done").isNull() & (F.col("line") != F.col("head")))
     unsettled = selection(rest.where("open").select("mark").distinct())
-    rest = rest.join(unsettled, "mark").join(content, "line").select("mark", "first", "line", "open", "content")
-    rest = rest.repartition("mark").sortWithinPartitions("mark", "first").select("mark", "line", "open", "content")
+    rest = rest.join(unsettled, "mark").join(hashed, "line").select("mark", "first", "line", "open", "hashed")
+    rest = rest.repartition("mark").sortWithinPartitions("mark", "first").select("mark", "line", "open", "hashed")
     return settled.union(rest.mapInPandas(search, "line long"))
 
 

@@ -160,7 +160,8 @@ def test_word_edits_equal_the_full_table():
             last, cost[0] = cost[0], i
             for j, y in enumerate(b, 1):
                 last, cost[j] = cost[j], min(cost[j] + 1, cost[j - 1] + 1, last + (x != y))
-        assert [lines.within_edits(a, b, most) for most in range(10)] == [cost[-1] <= most for most in range(10)]
+        hashed = [lines.short_hashes(" ".join(x)) for x in (a, b)]
+        assert [lines.within_edits(*hashed, most) for most in range(10)] == [cost[-1] <= most for most in range(10)]
 
 
 def test_copies_leave_no_stub_of_short_lines(spark):
