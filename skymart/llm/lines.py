@@ -12,7 +12,7 @@ that share such a mark meet.
 from __future__ import annotations
 
 import functools
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -307,76 +307,82 @@ def near_lines(content: DataFrame, folder: str) -> DataFrame:
 def near_long_lines(marked: DataFrame, content: DataFrame, folder: str, rules: LineRules) -> DataFrame:
     """Each ``line`` of ``marked`` (``line``, ``mark``, ``first``) with an earlier one within its edits.
 
-    Lines are compared with the first line of each of their marks. Only where that settles
-    not all lines of a mark, the rest are compared with all earlier ones. A line has many marks, so
-    its words are hashed once before it is sent to each.
+    Lines are compared with the first line of each of their marks. Those that this leaves open
+    are compared with the next line of similar word counts, and what is open then with all such
+    lines. Marks only bring line numbers and word counts together; each pair
+    found is compared once, however many marks it shares.
     """
     spark = marked.sparkSession
 
     def allowed(a, b):
         return np.maximum(1, np.minimum(a, b) // rules.words_per_edit)
 
-    def hash_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            yield pd.DataFrame({"line": batch["line"], "hashed": [short_hashes(t).tobytes() for t in batch["content"]]})
+            hashes = [short_hashes(t) for t in batch["content"]]
+            counts = [np.minimum(word_counts(h), 255).astype(np.uint8).tobytes() for h in hashes]
+            yield pd.DataFrame({"line": batch["line"], "size": [len(h) for h in hashes], "counts": counts, "hashed": [h.tobytes() for h in hashes]})
+
+    schema = "line long, size int, counts binary, hashed binary"
+    content.join(marked.select("line").distinct(), "line", "left_semi").mapInPandas(describe, schema).write.parquet(f"{folder}/hashed")
+    known = spark.read.schema(schema).parquet(f"{folder}/hashed")
 
     def check(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             pairs = ((np.frombuffer(a, np.uint32), np.frombuffer(b, np.uint32)) for a, b in zip(batch["a"], batch["b"], strict=True))
             yield batch[["line"]][[within_edits(a, b, int(allowed(len(a), len(b)))) for a, b in pairs]]
 
-    content.join(marked.select("line").distinct(), "line", "left_semi").mapInPandas(hash_words, "line long, hashed binary").write.parquet(f"{folder}/hashed")
-    hashed = spark.read.schema("line long, hashed binary").parquet(f"{folder}/hashed")
+    def settled(pairs: DataFrame, name: str) -> DataFrame:
+        """The lines of those pairs (``line``, ``other``) that are within their edits."""
+        sides = pairs.distinct().join(known.select("line", F.col("hashed").alias("a")), "line").join(known.select(F.col("line").alias("other"), F.col("hashed").alias("b")), "other")
+        sides.select("line", "a", "b").mapInPandas(check, "line long").distinct().write.parquet(f"{folder}/{name}")
+        return spark.read.schema("line long").parquet(f"{folder}/{name}")
+
     heads = marked.groupBy("mark").agg(F.min(F.struct("first", "line")).alias("head"), F.count(F.lit(1)).alias("n")).select("mark", F.col("head.line").alias("head"), "n")
     met = marked.join(heads, "mark")
-    pairs = met.where("line <> head").select("line", "head").distinct()
-    pairs = pairs.join(hashed.withColumnRenamed("hashed", "a"), "line").join(hashed.select(F.col("line").alias("head"), F.col("hashed").alias("b")), "head")
-    pairs.select("line", "a", "b").mapInPandas(check, "line long").distinct().write.parquet(f"{folder}/settled")
-    settled = spark.read.schema("line long").parquet(f"{folder}/settled")
-
-    def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        """Rows come by mark and place; a mark's rows may span batches."""
-        held: list[pd.DataFrame] = []
-        for batch in batches:
-            marks = batch["mark"].to_numpy()
-            if held and held[0]["mark"].iat[0] != marks[0]:
-                yield later_lines(pd.concat(held))
-                held = []
-            last = int(np.flatnonzero(marks != marks[-1])[-1]) + 1 if marks[0] != marks[-1] else 0
-            if last:
-                yield later_lines(pd.concat([*held, batch.iloc[:last]]))
-                held = []
-            held.append(batch.iloc[last:])
-        if held:
-            yield later_lines(pd.concat(held))
-
-    def later_lines(rows: pd.DataFrame) -> pd.DataFrame:
-        """Open lines within the edits of one before them under the same mark."""
-        found = [np.frombuffer(h, np.uint32) for h in rows["hashed"]]
-        size, line, mark = np.array([len(f) for f in found]), rows["line"].to_numpy(), rows["mark"].to_numpy()
-        counts = np.stack([word_counts(f) for f in found]).astype(np.int32)
-        start = np.maximum.accumulate(np.where(np.diff(mark, prepend=mark[0]) != 0, np.arange(len(mark)), 0))
-        near: set[int] = set()
-        failed: set[tuple[int, int]] = set()  # pairs meet under many marks
-        for i in np.flatnonzero(rows["open"].to_numpy()):
-            if line[i] not in near:
-                before = slice(start[i], i)
-                most = allowed(size[before], size[i])
-                likely = np.flatnonzero(np.abs(counts[before] - counts[i]).sum(axis=1) <= 2 * most)
-                for j in likely:
-                    pair = line[start[i] + j], line[i]
-                    if pair not in failed:
-                        if within_edits(found[start[i] + j], found[i], int(most[j])):
-                            near.add(line[i])
-                            break
-                        failed.add(pair)
-        return pd.DataFrame({"line": np.array(sorted(near), np.int64)})
-
-    rest = met.where("n > 2").join(settled.withColumn("done", F.lit(True)), "line", "left").withColumn("open", F.col("done").isNull() & (F.col("line") != F.col("head")))
-    unsettled = selection(rest.where("open").select("mark").distinct())
-    rest = rest.join(unsettled, "mark").join(hashed, "line").select("mark", "first", "line", "open", "hashed")
-    rest = rest.repartition("mark").sortWithinPartitions("mark", "first").select("mark", "line", "open", "hashed")
-    return settled.union(rest.mapInPandas(search, "line long"))
+    near = settled(met.where("line <> head").select("line", F.col("head").alias("other")), "near_first")
+    for name, every in (("near_next", False), ("near_any", True)):
+        rest = met.where("n > 2").join(near.distinct().withColumn("done", F.lit(True)), "line", "left")
+        rest = rest.select("mark", "first", "line", (F.col("line") == F.col("head")).alias("head"), (F.col("done").isNull() & (F.col("line") != F.col("head"))).alias("open"))
+        unsettled = selection(rest.where("open").select("mark").distinct())
+        rest = rest.join(unsettled, "mark").join(known.drop("hashed"), "line").repartition("mark").sortWithinPartitions("mark", "first")
+        alike = functools.partial(similar_lines, allowed=allowed, every=every)
+        near = near.union(settled(rest.drop("first").mapInPandas(alike, "line long, other long"), name))
+    return near
+
+
+def similar_lines(batches: Iterator[pd.DataFrame], allowed: Callable, every: bool) -> Iterator[pd.DataFrame]:
+    """Open lines with those before them whose word counts allow so few edits: the next or ``every`` one.
+
+    Rows come by mark and place; a mark's rows may span batches. Its first line is left out.
+    """
+    held: list[pd.DataFrame] = []
+    for batch in batches:
+        marks = batch["mark"].to_numpy()
+        if held and held[0]["mark"].iat[0] != marks[0]:
+            yield _similar(pd.concat(held), allowed, every)
+            held = []
+        last = int(np.flatnonzero(marks != marks[-1])[-1]) + 1 if marks[0] != marks[-1] else 0
+        if last:
+            yield _similar(pd.concat([*held, batch.iloc[:last]]), allowed, every)
+            held = []
+        held.append(batch.iloc[last:])
+    if held:
+        yield _similar(pd.concat(held), allowed, every)
+
+
+def _similar(rows: pd.DataFrame, allowed: Callable, every: bool) -> pd.DataFrame:
+    size, line, mark, head = (rows[c].to_numpy() for c in ("size", "line", "mark", "head"))
+    counts = np.frombuffer(b"".join(rows["counts"]), np.uint8).reshape(len(rows), -1).astype(np.int16)
+    start = np.maximum.accumulate(np.where(np.diff(mark, prepend=mark[0]) != 0, np.arange(len(mark)), 0))
+    pairs: set[tuple[int, int]] = set()
+    for i in np.flatnonzero(rows["open"].to_numpy()):
+        before = slice(start[i], i)
+        # Each edit changes at most two counts by one.
+        alike = (np.abs(counts[before] - counts[i]).sum(axis=1) <= 2 * allowed(size[before], size[i])) & ~head[before]
+        others = line[before][alike]
+        pairs.update((line[i], other) for other in (others if every else others[:1]))
+    return pd.DataFrame(sorted(pairs), columns=["line", "other"], dtype="int64")
 
 
 def drop_repeated_lines(docs: DataFrame, rules: LineRules = LineRules()) -> DataFrame:
