@@ -340,6 +340,8 @@ def near_long_lines(marked: DataFrame, content: DataFrame, folder: str, rules: L
 
     heads = marked.groupBy("mark").agg(F.min(F.struct("first", "line")).alias("head"), F.count(F.lit(1)).alias("n")).select("mark", F.col("head.line").alias("head"), "n")
     met = marked.join(heads, "mark")
+    met.write.parquet(f"{folder}/met")
+    met = spark.read.schema(met.schema).parquet(f"{folder}/met")
     near = settled(met.where("line <> head").select("line", F.col("head").alias("other")), "near_first")
     for name, every in (("near_next", False), ("near_any", True)):
         rest = met.where("n > 2").join(near.distinct().withColumn("done", F.lit(True)), "line", "left")
