@@ -82,21 +82,17 @@ def late_arrivals(observations: DataFrame) -> DataFrame:
     )
 
 
-def file_ledger_audit(landed_paths: DataFrame, all_json_paths: DataFrame, ledger: DataFrame,
-                      observations: DataFrame) -> DataFrame:
+def file_ledger_audit(json_paths: DataFrame, ledger: DataFrame, observations: DataFrame) -> DataFrame:
     """Reconcile landed files, loaded rows and the ledger, one row per path.
 
-    ``landed_paths``: paths of landed (non-empty) JSON files; ``all_json_paths``:
-    every landing path ending ``.json``. Each input is reduced to one row per
-    path before the outer joins, so the joins see unique keys.
+    ``json_paths``: every landing path ending ``.json``, empty files included. Each input is
+    reduced to one row per path before the outer joins, so the joins see unique keys.
     """
-    landed = landed_paths.select("source_file").distinct().withColumn("landed", F.lit(True))
-    listed = all_json_paths.select("source_file").distinct()
+    landed = json_paths.select("source_file").distinct().withColumn("landed", F.lit(True))
     entries = ledger.groupBy("source_file").agg(F.count(F.lit(1)).alias("ledger_entries"))
     loaded = observations.groupBy("source_file").agg(F.count(F.lit(1)).alias("observation_rows"))
     paths = (
-        listed.join(landed, "source_file", "full")
-        .join(entries, "source_file", "full")
+        landed.join(entries, "source_file", "full")
         .join(loaded, "source_file", "full")
         .where(F.col("source_file").isNotNull())
     )
@@ -149,7 +145,7 @@ FILE_LEDGER_AUDIT_SQL = """WITH paths AS (
   UNION SELECT source_file FROM file_ledger
   UNION SELECT source_file FROM observations
 ),
-landed AS (SELECT DISTINCT source_file FROM raw_snapshots WHERE source_file LIKE '%.json' AND length(payload) >= 1),
+landed AS (SELECT DISTINCT source_file FROM raw_snapshots WHERE source_file LIKE '%.json'),
 le AS (SELECT source_file, count(*) AS n FROM file_ledger GROUP BY source_file),
 ob AS (SELECT source_file, count(*) AS n FROM observations GROUP BY source_file)
 SELECT p.source_file, l.source_file IS NOT NULL AS landed, coalesce(le.n, 0) AS ledger_entries,

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from skymart.operators import approx, encounters, kpis, models, positions, quality, reports, sequences, star
 from skymart.operators import facts as fx
-from skymart.sources.landing import landed_json_files
 from skymart.sources.tables import new_work_dir, read_table
 
 
@@ -187,8 +186,7 @@ def file_ledger_audit(spark: SparkSession, tables: str) -> DataFrame:
     raw = read_table(spark, tables, "raw_snapshots")
     json_paths = raw.where(F.col("source_file").endswith(".json"))
     return quality.file_ledger_audit(
-        landed_json_files(raw), json_paths, read_table(spark, tables, "file_ledger"),
-        read_table(spark, tables, "observations"),
+        json_paths, read_table(spark, tables, "file_ledger"), read_table(spark, tables, "observations"),
     )
 
 

@@ -37,14 +37,16 @@ def with_folder_parts(files: DataFrame, path: str = "source_file") -> DataFrame:
     return files.withColumns({p: folder_part(path, p) for p in ("year", "month", "day")})
 
 
-def landed_json_files(raw: DataFrame) -> DataFrame:
+def landed_json_files(raw: DataFrame, empty: bool = False) -> DataFrame:
     """Landed snapshot files from a table of ``(source_file, payload)`` rows.
 
-    Keeps paths ending ``.json`` (case as written) whose payload has at least
-    one character: a zero-byte file yields nothing when read. Other files,
-    such as notes, are ignored.
+    Keeps paths ending ``.json`` (case as written); other files, such as notes, are
+    ignored. A zero-byte file yields nothing when read, so only loads, which register
+    every file, ask for ``empty`` ones too.
     """
-    kept = raw.where(F.col("source_file").endswith(".json") & (F.length("payload") >= 1))
+    kept = raw.where(F.col("source_file").endswith(".json"))
+    if not empty:
+        kept = kept.where(F.length("payload") >= 1)
     return with_folder_parts(kept.select("source_file", "payload"))
 
 

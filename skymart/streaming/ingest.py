@@ -31,7 +31,7 @@ def landing_stream(spark: SparkSession, root: str, max_files_per_trigger: int |
 
     ``source_path`` maps the reader's file URI to the path recorded in the
     tables (for example when the landing zone is mirrored under another root).
-    Zero-byte files give no row, as in a batch read.
+    Spark does not hand out zero-byte files.
     """
     reader = spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA).option("pathGlobFilter", SNAPSHOT_GLOB)
     reader = reader.option("recursiveFileLookup", "true")  # files outside date folders, too
@@ -42,7 +42,7 @@ def landing_stream(spark: SparkSession, root: str, max_files_per_trigger: int |
     return files.select(
         (source_path(path) if source_path else path).alias("source_file"),
         F.col("content").cast("string").alias("payload"),
-    ).where(F.length("payload") >= 1)
+    )
 
 
 def load_micro_batch(store: Store, files: DataFrame, epoch_id: int) -> None:

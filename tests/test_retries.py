@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import tempfile
+
 import pytest
+from skymart.operators import quality
 from skymart.operators import snapshots as snap
 from skymart.plans import ingest, refresh
 from skymart.plans.store import Store
+from skymart.sources.landing import landed_json_files
 from skymart.sources.tables import new_work_dir
 
 
@@ -87,3 +91,20 @@ def test_batches_in_a_rebuild_are_not_merged_again(spark, clean):
 def test_well_formed_objects_keep_their_states(spark, payload, states):
     row = snap.parse_payloads(landed(spark, ("x.json", payload))).first()
     assert row.valid and row.states == states
+
+
+def test_empty_file_is_registered_once_and_audited(spark):
+    # Made-up landing folder for the test: one file of zero bytes, one without states.
+    raw = spark.createDataFrame([("/l/a.json", ""), ("/l/b.json", '{"time": 1, "states": []}'), ("/l/notes.md", "")], "source_file string, payload string")
+    landed = landed_json_files(raw, empty=True)
+    store = Store(spark, tempfile.mkdtemp(prefix="empty-"))
+
+    def audit():
+        rows = quality.file_ledger_audit(raw.where("source_file like '%.json'"), store.read("file_ledger"), store.read("observations")).collect()
+        return sorted((r.source_file, r.landed, r.ledger_entries, r.status) for r in rows)
+
+    assert audit() == [("/l/a.json", True, 0, "pending"), ("/l/b.json", True, 0, "pending")]
+    assert ingest.ingest_new_files(spark, store, landed, "2024-04-01 00:10:00").new_files == 2
+    assert ingest.ingest_new_files(spark, store, landed, "2024-04-02 00:10:00").new_files == 0
+    assert audit() == [("/l/a.json", True, 1, "ok"), ("/l/b.json", True, 1, "ok")]
+    assert store.read("quarantine").count() == 0
