@@ -39,7 +39,7 @@ def hotspot_clusters(facts: DataFrame, k: int = 8, seed: int = 7, tolerance: flo
 
     Returns ``cluster_id``, ``center_lon``, ``center_lat`` and ``points``. Every
     cluster holds at least one point; an emptied cluster is re-seeded with the
-    point farthest from its centre.
+    point farthest from its centre. Without airborne points there are no clusters.
     """
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.feature import VectorAssembler
@@ -53,10 +53,12 @@ def hotspot_clusters(facts: DataFrame, k: int = 8, seed: int = 7, tolerance: flo
         .persist()
     )
     try:
+        if points.isEmpty():
+            return spark.createDataFrame([], "cluster_id int, center_lon double, center_lat double, points bigint")
         vectors = VectorAssembler(inputCols=["x", "y"], outputCol="features").transform(points)
-        # Spark ML iterates cheaply to its own convergence; the exact passes below then
-        # only confirm (or finish) the fixed point under this module's tie rule.
-        model = KMeans(k=k, seed=seed, maxIter=50, tol=1e-6, weightCol="w").fit(vectors)
+        # Spark ML iterates until no centre moves; the exact passes below then only
+        # confirm (or finish) the fixed point under this module's tie rule.
+        model = KMeans(k=k, seed=seed, maxIter=100_000, tol=0.0, weightCol="w").fit(vectors)
         centres = [(float(c[0]), float(c[1])) for c in model.clusterCenters()]
         while True:
             assigned = points.withColumn("cid", nearest_centre(F.col("x"), F.col("y"), centres))

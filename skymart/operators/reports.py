@@ -343,6 +343,20 @@ WHERE latitude BETWEEN 6 AND 37.5 AND longitude BETWEEN 68 AND 97.5"""
 EMERGENCY_SQUAWKS = {"7500": "unlawful interference", "7600": "radio failure", "7700": "general emergency"}
 
 
+def airline_traffic(facts: DataFrame) -> DataFrame:
+    """Facts, distinct aircraft and mean speed per airline and UTC date.
+
+    The airline is the three-letter code before the number of a call sign, in upper
+    case; call signs of another form, or none, count under an empty code.
+    """
+    code = F.upper(F.regexp_extract(F.coalesce("callsign", F.lit("")), "^ *([A-Za-z]{3})[0-9]", 1))
+    by_aircraft = facts.groupBy(code.alias("airline"), "flight_date", "icao24").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("velocity").alias("speed"), F.count("velocity").alias("speeds"))
+    return by_aircraft.groupBy("airline", "flight_date").agg(
+        F.sum("n").alias("observations"), F.count(F.lit(1)).alias("aircraft"),
+        F.try_divide(F.sum("speed"), F.sum("speeds")).alias("avg_velocity"))
+
+
 def emergency_squawks(facts: DataFrame) -> DataFrame:
     """Per address and emergency code: meaning, first and last contact, facts and last position.
 
@@ -378,3 +392,8 @@ SELECT icao24, squawk,
        max(CASE WHEN rn = 1 THEN longitude END) AS last_longitude,
        max(CASE WHEN rn = 1 THEN latitude END) AS last_latitude
 FROM r GROUP BY icao24, squawk"""
+
+AIRLINE_TRAFFIC_SQL = f"""WITH {FACTS_CTE}
+SELECT upper(regexp_extract(coalesce(callsign, ''), '^ *([A-Za-z]{{3}})[0-9]', 1)) AS airline, flight_date,
+       count(*) AS observations, count(DISTINCT icao24) AS aircraft, avg(velocity) AS avg_velocity
+FROM facts GROUP BY ALL"""

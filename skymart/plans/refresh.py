@@ -27,6 +27,7 @@ from skymart.plans.ingest import (
     INGEST_NEW_FILES_SQL,
     _adopted_store,
     _landed,
+    ingest_landing,
     ingest_new_files,
 )
 from skymart.plans.store import SCHEMAS, Store
@@ -261,6 +262,13 @@ def land_raw_snapshots(spark: SparkSession, tables: str) -> DataFrame:
     return read_landed_batches(spark, root).drop("source_file")
 
 
+def land_and_load(spark: SparkSession, tables: str) -> DataFrame:
+    """Land every fetched response, load exactly what was landed, and return the loaded rows."""
+    root, store = new_work_dir(spark, "landing"), Store(spark, new_work_dir(spark, "landed"))
+    land_snapshots(read_table(spark, tables, "raw_snapshots"), root)
+    ingest_landing(spark, store, root, DEFAULT_AS_OF)
+    return store.read("observations").drop("batch_id")
+
 
 # Hourly table after loading the unseen landed files on top of the existing observations.
 REFRESH_ALL_SQL = f"""WITH new_rows AS ({INGEST_NEW_FILES_SQL}),

@@ -273,3 +273,8 @@ def minute_positions(spark: SparkSession, tables: str) -> DataFrame:
 def simplified_tracks(spark: SparkSession, tables: str) -> DataFrame:
     """Tracks thinned out to the points a map needs, exact to a kilometre."""
     return positions.simplified_tracks(read_table(spark, tables, "observations"), max_error=1000.0)
+
+
+def airline_traffic(spark: SparkSession, tables: str) -> DataFrame:
+    """Observations, aircraft and mean speed per airline and UTC date."""
+    return reports.airline_traffic(_facts(spark, tables))

@@ -141,3 +141,15 @@ def test_command_line_refresh_and_rerun(spark):
     assert main(["check-day", "--landing", root, "--day", "2024-03-02"])["json_files"] == 2
     hourly = Store(spark, store).read("hourly_kpi").collect()
     assert sum(r.total_flights for r in hourly) == 3
+
+
+def test_landing_and_loading_gives_the_states_of_all_responses(spark, small_tables_dir):
+    from compare import rows_of_spark, same_rows
+    from skymart.plans.ingest import replay_raw_range
+    from skymart.plans.refresh import land_and_load
+    from skymart.sources.tables import read_table
+
+    fetched = read_table(spark, small_tables_dir, "raw_snapshots").where("fetched_at is not null and source_file like '%.json'")
+    direct = replay_raw_range(spark, small_tables_dir).join(fetched.select("source_file"), "source_file", "left_semi")
+    loaded = land_and_load(spark, small_tables_dir)
+    assert same_rows(rows_of_spark(loaded.drop("source_file")), rows_of_spark(direct.select(*loaded.drop("source_file").columns)))
