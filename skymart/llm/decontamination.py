@@ -23,6 +23,10 @@ HIT_SCHEMA = "doc_id long, item_id long, item_start int, start int, end int, edi
 # Benchmark characters that are scanned for at once; larger benchmarks take several scans.
 BENCHMARK_CHARACTERS = 8_000_000
 SLOTS = 1 << 22
+# Texts with more hits than this are counted in slices of so many bands; alignments remembered per text.
+SLICE_HITS = 200_000
+SLICE_BANDS = 512
+REMEMBERED = 10_000
 
 
 @dataclass(frozen=True)
@@ -85,35 +89,81 @@ class Probes:
         self.hashes, self.probe, self.at = hashes[order], probe[order], at[order]
         self.slots = np.zeros(SLOTS, bool)
         self.slots[(self.hashes >> np.uint64(42)).astype(np.int64)] = True
-
-    def edits_allowed(self, probe: int) -> int:
-        return self.passages.edits * len(self.texts[probe]) // self.passages.length
-
-    def find(self, text: str) -> Iterator[tuple[int, int, int, int, int]]:
-        """``item_id, item_start, start, end, edits`` of every passage region that holds."""
-        points = characters(text)
-        hashes = grams(points, self.passages.q)
+        lengths = np.array([len(t) for t in self.texts], np.int64)
+        self.edits = passages.edits * lengths // passages.length
+        self.least_shared = np.maximum(1, lengths + 1 - passages.q * (self.edits + 1))
+        self.budget = passages.edits + 1
+
+    def bands(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Probes and diagonal bands that share enough q-grams, ordered by probe, then band.
+
+        Bands are two budgets wide and a budget apart, so the hits of one passage lie together
+        in some band. A text with very many hits repeats itself, or the benchmark does: it is
+        taken in slices, and equal slices are counted once.
+        """
         here = np.flatnonzero(self.slots[(hashes >> np.uint64(42)).astype(np.int64)])
         low = np.searchsorted(self.hashes, hashes[here])
         count = np.searchsorted(self.hashes, hashes[here], side="right") - low
-        if not count.sum():
-            return
-        entry = np.repeat(low, count) + np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
-        probe, diagonal = self.probe[entry], np.repeat(here, count) - self.at[entry]
-        # Bands two budgets wide, a budget apart: hits of one passage lie together in some band.
-        budget = self.passages.edits + 1
-        band = np.concatenate([diagonal // budget, diagonal // budget - 1])
-        pairs, shared = np.unique(np.stack([np.tile(probe, 2), band], axis=1), axis=0, return_counts=True)
-        done: dict[int, int] = {}
-        for (p, b), n in zip(pairs.tolist(), shared.tolist(), strict=True):
-            length, edits = len(self.texts[p]), self.edits_allowed(p)
-            if n < max(1, length + 1 - self.passages.q * (edits + 1)) or b * budget < done.get(p, -1 << 60):
+        here, low, count = here[count > 0], low[count > 0], count[count > 0]
+        if count.sum() <= SLICE_HITS or len(hashes) <= 2 * SLICE_BANDS * self.budget:
+            return self._count(here, low, count)
+        step, reach = SLICE_BANDS * self.budget, self.passages.length + 2 * self.budget
+        seen: dict[bytes, tuple[np.ndarray, np.ndarray]] = {}
+        out = []
+        for start in range(0, len(hashes), step):
+            # Bands that begin before the text belong to the first slice.
+            key = hashes[start : start + step + reach].tobytes() + bytes(start == 0)
+            if key not in seen:
+                a, b = np.searchsorted(here, [start, start + step + reach])
+                probe, band = self._count(here[a:b] - start, low[a:b], count[a:b])
+                own = (band < SLICE_BANDS) & ((band >= 0) | (start == 0))
+                seen[key] = probe[own], band[own]
+            probe, band = seen[key]
+            out.append((probe, band + start // self.budget))
+        probe, band = (np.concatenate(part) for part in zip(*out, strict=True))
+        order = np.lexsort((band, probe))
+        return probe[order], band[order]
+
+    def _count(self, here: np.ndarray, low: np.ndarray, count: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        if not len(here):
+            return np.zeros(0, np.int64), np.zeros(0, np.int64)
+        entry = np.repeat(low - np.cumsum(count) + count, count) + np.arange(count.sum())
+        band = (np.repeat(here, count) - self.at[entry]) // self.budget
+        first, width = int(band.min()) - 1, int(band.max() - band.min()) + 2
+        place = self.probe[entry] * width + band - first
+        places, shared = np.unique(np.concatenate([place, place - 1]), return_counts=True)
+        probe = places // width
+        enough = shared >= self.least_shared[probe]
+        return probe[enough], places[enough] % width + first
+
+    def find(self, text: str) -> Iterator[tuple[int, int, int, int, int]]:
+        """``item_id, item_start, start, end, edits`` of every passage region that holds.
+
+        Regions of one probe that overlap, as in a ruled line, are one region with the fewest edits.
+        """
+        points = characters(text)
+        aligned: dict[tuple[int, bytes], tuple[int, int, int] | None] = {}
+        last = None
+        for p, b in zip(*(part.tolist() for part in self.bands(grams(points, self.passages.q))), strict=True):
+            length, edits = len(self.texts[p]), int(self.edits[p])
+            if last and last[0] == p and b * self.budget < last[2] - length // 2:
                 continue
-            region = max(0, b * budget - edits)
-            found = align(self.texts[p], points[region : region + length + 2 * budget + 2 * edits], edits)
-            if found:
-                done[p] = region + found[1] - length // 2
-                yield *self.items[p], region + found[0], region + found[1], found[2]
+            start = max(0, b * self.budget - edits)
+            region = points[start : start + length + 2 * self.budget + 2 * edits]
+            key = p, region.tobytes()
+            if key not in aligned:
+                if len(aligned) >= REMEMBERED:
+                    aligned.clear()
+                aligned[key] = align(self.texts[p], region, edits)
+            if found := aligned[key]:
+                if last and last[0] == p and start + found[0] < last[2]:
+                    last = p, last[1], max(last[2], start + found[1]), min(last[3], found[2])
+                    continue
+                if last:
+                    yield *self.items[last[0]], *last[1:]
+                last = p, start + found[0], start + found[1], found[2]
+        if last:
+            yield *self.items[last[0]], *last[1:]
 
 
 def align(probe: np.ndarray, region: np.ndarray, edits: int) -> tuple[int, int, int] | None:

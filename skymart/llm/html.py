@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import functools
 import re
-from collections.abc import Iterator
+from collections import defaultdict
+from collections.abc import Container, Iterable, Iterator
 from dataclasses import dataclass
 from html import unescape
 
@@ -32,69 +33,122 @@ HOLDS = {"li": {"ul", "ol"}, "td": {"table"}, "th": {"table"}, "tr": {"table"}}
 MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|textarea|title)\b[^>]*>.*?(?:</\1\s*>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>|<[!?/][^>]*>|<[a-zA-Z/!?][^<>]*\Z",
     re.DOTALL | re.IGNORECASE)
+CUT_OFF = re.compile(r"<[a-zA-Z/!?][^<]*\Z")
 ATTRIBUTE = re.compile(r"""([\w:-]+)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+))?""")
 NAME_WORD = re.compile(r"[a-z]+")
 
 
-@dataclass
+@dataclass(frozen=True)
 class Element:
+    """An open element; ``signs`` are the features of it and of all elements around it."""
+
     tag: str
-    names: tuple[str, ...] = ()
+    signs: frozenset[str] = frozenset()
     label: str | None = None
 
 
-@dataclass
+@dataclass(frozen=True)
 class Block:
-    """A run of text that no block element interrupts, with the elements around it."""
+    """A run of text that no block element interrupts, with the element that holds it."""
 
     text: str
     linked: int
-    around: tuple[Element, ...]
+    inside: Element
+
 
+PAGE = Element("none")
 
-def element(tag: str, attributes: str) -> Element:
+
+@functools.lru_cache(maxsize=50_000)
+def attributes(text: str) -> tuple[tuple[str, ...], str | None]:
+    """The words of an element's names and, on labelled pages, its label."""
     names, label = [], None
-    for name, value in ATTRIBUTE.findall(attributes):
+    for name, value in ATTRIBUTE.findall(text):
         if name.lower() in ("class", "id", "role"):
             names += NAME_WORD.findall(value.lower())
         elif name in ("keep", "drop"):
             label = LABELS[name == "keep"]
-    return Element(tag, tuple(names), label)
+    return tuple(names), label
+
+
+def element(tag: str, text: str, parent: Element, known: Container[str] | None) -> Element:
+    names, label = attributes(text)
+    own = () if tag in ("html", "body") else (f"in {tag}", *(f"named {n}" for n in names))
+    new = [sign for sign in own if sign not in parent.signs and (known is None or sign in known)]
+    return Element(tag, parent.signs.union(new) if new else parent.signs, label or parent.label)
+
 
+class OpenElements:
+    """The block elements that are open at one place of a page, and the link, if any.
 
-def leaf_blocks(html: str) -> list[Block]:
-    """The page's text by blocks, in page order. Unclosed, crossed and cut-off tags are borne."""
+    Elements are found by tag, so the depth of a page does not slow it down.
+    """
+
+    def __init__(self) -> None:
+        self.stack: list[Element] = []
+        self.places: defaultdict[str, list[int]] = defaultdict(list)
+        self.silent = 0
+        self.link: int | None = None
+
+    @property
+    def last(self) -> Element:
+        return self.stack[-1] if self.stack else PAGE
+
+    def open(self, new: Element) -> None:
+        self.places[new.tag].append(len(self.stack))
+        self.stack.append(new)
+        self.silent += new.tag in SILENT
+
+    def close(self, tags: Iterable[str], within: Iterable[str] = ()) -> None:
+        """End the innermost element of ``tags`` and all inside it, unless one of ``within`` lies between."""
+        at = max((self.places[t][-1] for t in tags if self.places[t]), default=-1)
+        if at < 0 or any(self.places[t] and self.places[t][-1] > at for t in within):
+            return
+        while len(self.stack) > at:
+            tag = self.stack.pop().tag
+            self.places[tag].pop()
+            self.silent -= tag in SILENT
+        if self.link is not None and self.link > at:
+            self.link = None
+
+
+def without_open_end(html: str) -> str:
+    """``html`` without a comment or tag that its end cuts off; other ``<`` after the last tag are text."""
+    last = html.rfind(">") + 1
+    end = html[last:]
+    return html[:last] + CUT_OFF.sub("", end.partition("<!--")[0]).replace("<", "&lt;") if "<" in end else html
+
+
+def leaf_blocks(html: str, known: Container[str] | None = None) -> list[Block]:
+    """The page's text by blocks, in page order. Unclosed, crossed and cut-off tags are borne.
+
+    ``known`` names the features of elements to keep (default: all), which bounds what a
+    deeply nested page holds in memory.
+    """
     blocks: list[Block] = []
-    stack: list[Element] = []
+    around = OpenElements()
     pieces: list[str] = []
     linked = at = 0
 
     def flush() -> None:
         nonlocal linked
         if pieces:
-            if (text := " ".join(unescape("".join(pieces)).split())) and not any(e.tag in SILENT for e in stack):
-                blocks.append(Block(text, linked, tuple(e for e in stack if e.tag not in INLINE)))
+            if not around.silent and (text := " ".join(unescape("".join(pieces)).split())):
+                blocks.append(Block(text, linked, around.last))
             pieces.clear()
             linked = 0
 
-    def close(tags: set[str] | frozenset[str], within: set[str] = frozenset()) -> None:
-        for i in range(len(stack) - 1, -1, -1):
-            if stack[i].tag in tags:
-                del stack[i:]
-                return
-            if stack[i].tag in within:
-                return
-
     def end_head(foreign: bool) -> None:
-        if foreign and stack and stack[-1].tag == "head":
+        if foreign and around.last.tag == "head":
             flush()
-            stack.pop()
+            around.close(("head",))
 
+    html = without_open_end(html)
     for m in MARKUP.finditer(html):
         if text := html[at : m.start()]:
             end_head(not text.isspace())
             pieces.append(text)
-            linked += len(text) * any(e.tag == "a" for e in stack)
+            linked += len(text) * (around.link is not None)
         at = m.end()
         if not (tag := (m[3] or "").lower()):
             continue
@@ -102,25 +156,21 @@ def leaf_blocks(html: str) -> list[Block]:
         if tag in INLINE:
             if tag == "br":
                 pieces.append(" ")
-            elif m[2]:
-                if tag in {e.tag for e in stack[-8:]}:
-                    close({tag})
-            elif tag not in EMPTY:
-                stack.append(Element(tag))
+            elif tag == "a":  # links do not nest
+                around.link = None if m[2] else len(around.stack)
             continue
         flush()
         if m[2]:
-            if any(e.tag == tag for e in stack):
-                close({tag})
+            around.close((tag,))
             continue
         if tag == "body":
-            close({"head"})
-        if tag in CLOSES_P and any(e.tag == "p" for e in stack):
-            close({"p"})
+            around.close(("head",))
+        if tag in CLOSES_P:
+            around.close(("p",))
         if tag in ENDS:
-            close(ENDS[tag], HOLDS.get(tag, {"div", "article", "section", "td"}))
+            around.close(ENDS[tag], HOLDS.get(tag, ("div", "article", "section", "td")))
         if tag not in EMPTY:
-            stack.append(element(tag, m[4] or ""))
+            around.open(element(tag, m[4] or "", around.last, known))
     if text := html[at:]:
         end_head(not text.isspace())
         pieces.append(text)
@@ -128,21 +178,13 @@ def leaf_blocks(html: str) -> list[Block]:
     return blocks
 
 
-@functools.lru_cache(maxsize=50_000)
-def name_features(tag: str, names: tuple[str, ...]) -> tuple[str, ...]:
-    return (f"in {tag}", *(f"named {n}" for n in names))
-
-
 def features(block: Block) -> list[str]:
     """Ancestor tags and names, the own tag, and length, ending and links of the text."""
-    own = block.around[-1].tag if block.around else "none"
     count = block.text.count(" ") + 1
-    found = {"any", f"own {own}", f"words {'1-4' if count < 5 else '5-14' if count < 15 else '15-'}", f"stop {block.text[-1] in '.!?…:;'}"}
+    size = "1-4" if count < 5 else "5-14" if count < 15 else "15-"
+    found = ["any", f"own {block.inside.tag}", f"words {size}", f"stop {block.text[-1] in '.!?…:;'}", *block.inside.signs]
     if 2 * block.linked > len(block.text):
-        found.add("links")
-    for e in block.around:
-        if e.tag not in ("html", "body"):
-            found.update(name_features(e.tag, e.names))
+        found.append("links")
     return sorted(found)
 
 
@@ -155,13 +197,13 @@ def page_model() -> crf.LinearChain:
             count = iter(range(filling, 10_000))
             blocks = leaf_blocks(re.sub(r"\b([SML])\b", lambda m: html_pages.TEXTS[m[1]][next(count) % len(html_pages.TEXTS[m[1]])], page))
             sequences.append([features(b) for b in blocks])
-            labels.append([next((e.label for e in reversed(b.around) if e.label), "other") for b in blocks])
+            labels.append([b.inside.label or "other" for b in blocks])
     return crf.train(sequences, labels, LABELS)
 
 
 def main_texts(pages: list[str | None], model: crf.LinearChain) -> list[str]:
     """The main text of each page: its main blocks, joined by line ends."""
-    blocks = [leaf_blocks(html or "") for html in pages]
+    blocks = [leaf_blocks(html or "", model.weights) for html in pages]
     scores = [[model.scores(features(b)) for b in page] for page in blocks]
     found = model.decode([np.array(s).reshape(-1, len(LABELS)) for s in scores])
     return ["\n".join(b.text for b, label in zip(page, labels, strict=True) if label) for page, labels in zip(blocks, found, strict=True)]

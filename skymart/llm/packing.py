@@ -64,6 +64,7 @@ class Packer:
         self.free: list[int] = []
 
     def _wait(self, segment: Segment) -> None:
+        segment.ids = segment.ids.copy()  # a view would keep its whole document in memory
         at = self.free.pop() if self.free else len(self.waiting)
         if at == len(self.waiting):
             self.waiting.append(None)
@@ -112,26 +113,29 @@ class Packer:
         if len(segment.ids):
             self._wait(segment)
         while len(self.waiting) - len(self.free) > self.limits.waiting:
-            yield self._fill()
+            yield from self._close(self._fill())
 
     def finish(self) -> Iterator[list[Segment]]:
-        """What is still waiting. The last, partly filled sequence is cut into lengths that are
-        powers of two, which need no padding."""
+        """What is still waiting."""
         while len(self.waiting) > len(self.free):
-            placed = self._fill()
-            if len(self.waiting) > len(self.free):
-                yield placed
-                continue
-            left = sum(len(s.ids) for s in placed)
-            while left:
-                size, taken = 1 << (left.bit_length() - 1), []
-                left -= size
-                while size:
-                    head, tail = placed[0].cut(min(size, len(placed[0].ids)))
-                    taken.append(head)
-                    size -= len(head.ids)
-                    placed = [tail, *placed[1:]] if len(tail.ids) else placed[1:]
-                yield taken
+            yield from self._close(self._fill())
+
+    def _close(self, placed: list[Segment]) -> Iterator[list[Segment]]:
+        """A sequence that another limit than that on tokens has ended, or the lack of segments,
+        is cut into lengths that are powers of two, which need no padding."""
+        left = sum(len(s.ids) for s in placed)
+        if self.limits.tokens - left < self.limits.smallest_cut:
+            yield placed
+            return
+        while left:
+            size, taken = 1 << (left.bit_length() - 1), []
+            left -= size
+            while size:
+                head, tail = placed[0].cut(min(size, len(placed[0].ids)))
+                taken.append(head)
+                size -= len(head.ids)
+                placed = [tail, *placed[1:]] if len(tail.ids) else placed[1:]
+            yield taken
 
 
 def pack_documents(docs: DataFrame, limits: Limits = Limits(), prompt: str | None = None, definition: str | None = None) -> DataFrame:
