@@ -24,6 +24,10 @@ IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 DIGIT = re.compile("[0-9]")
+# Lines that can hold a value: all values have digits, but for secrets set with one of these words.
+SECRET_WORDS = ("passw", "passphrase", "secret", "token", "credential", "api_key", "api key", "apikey")
+HOLDS_VALUE = re.compile("|".join(("[0-9]", *SECRET_WORDS)), re.IGNORECASE)
+SET = re.compile(r"\w=\W*\w")
 WORD = re.compile(r"\S+")
 RUNS = (re.compile("[A-Z]+"), re.compile("[^\\W\\dA-Z_]+"), re.compile("[0-9]"))
 
@@ -85,7 +89,7 @@ def features(words: list[str]) -> list[list[str]]:
     names = ["", "", *map(name, words), ""]
     shapes = [(), *map(shape, words), ()]
     return [
-        ["any", *shapes[i + 1], f"after {names[i + 1]}", f"two after {names[i]}", *(f"left {s}" for s in shapes[i][:2]), *(f"right {s}" for s in shapes[i + 2][:2])]
+        ["any", *shapes[i + 1], f"after {names[i + 1]}", f"two after {names[i]}", *(f"left {s}" for s in shapes[i][:2]), *(("set",) if i and words[i - 1][-1] in ":=" else ()), *(f"right {s}" for s in shapes[i + 2][:2])]
         for i in range(len(words))]
 
 
@@ -105,23 +109,32 @@ def value_model() -> crf.LinearChain:
     return crf.train(sequences, labels, LABELS)
 
 
-def field_spans(texts: list[str], model: crf.LinearChain) -> list[list[tuple[str, int, int]]]:
+def field_spans(texts: list[str], model: crf.LinearChain, taken: list[list[tuple[str, int, int]]] | None = None) -> list[list[tuple[str, int, int]]]:
     """Phone numbers in national formats, identity numbers and secrets, for each text.
 
-    All these are written with digits, so the sequences are the lines that have one; the
-    words of a line are labelled together. Neighbours with one label form a span, without
-    the punctuation around it; spans without a digit are none.
+    The sequences are the lines with a digit or a word for secrets; the words of a line are
+    labelled together. Neighbours with one label form a span, without the punctuation around
+    it. Only a secret may lack digits, as one word that is set by ``:`` or ``=``. Words that touch a span of ``taken`` are left out of
+    secrets and identity numbers; a phone number that touches one is left out whole.
     """
+    taken = taken or [[] for _ in texts]
     lines = []
     for i, text in enumerate(texts):
-        start = 0
-        while digit := DIGIT.search(text, start):
-            begin = text.rfind("\n", start, digit.start()) + 1 or start
-            start = text.find("\n", digit.start()) + 1 or len(text) + 1
+        start, lower = 0, text.lower()
+        holds_value = HOLDS_VALUE if any(word in lower for word in SECRET_WORDS) else DIGIT
+        while sign := holds_value.search(text, start):
+            begin = text.rfind("\n", start, sign.start()) + 1 or start
+            start = text.find("\n", sign.start()) + 1 or len(text) + 1
             lines.append((i, list(WORD.finditer(text, begin, start - 1))))
     scores = [np.array([model.scores(f) for f in features([m[0] for m in words])]).reshape(-1, len(LABELS)) for _, words in lines]
     out: list[list[tuple[str, int, int]]] = [[] for _ in texts]
     for (i, words), labels in zip(lines, model.decode(scores), strict=True):
+        if not labels.any():
+            continue
+        labels = without_taken(words, labels, taken[i])
+        for k in np.flatnonzero(labels == LABELS.index("secret")):
+            if not (DIGIT.search(words[k][0]) or SET.search(words[k][0]) or k and words[k - 1][0][-1] in ":="):
+                labels[k] = 0
         edges = np.flatnonzero(np.diff(labels, prepend=-1, append=-1))
         for a, b in zip(edges, edges[1:], strict=False):
             if labels[a]:
@@ -129,16 +142,29 @@ def field_spans(texts: list[str], model: crf.LinearChain) -> list[list[tuple[str
                 found = texts[i][start:end]
                 start += len(found) - len(found.lstrip("\"'.,;:!?["))
                 end -= len(found) - len(found.rstrip("\"'.,;:!?]"))
-                if start < end and DIGIT.search(texts[i], start, end):
+                if start < end and (LABELS[labels[a]] == "secret" or DIGIT.search(texts[i], start, end)):
                     out[i].append((LABELS[labels[a]], start, end))
     return out
 
 
+def without_taken(words: list[re.Match], labels: np.ndarray, taken: list[tuple[str, int, int]]) -> np.ndarray:
+    """``labels`` with those of words inside ``taken`` spans removed, and of phone numbers around them."""
+    if not taken:
+        return labels.copy()
+    starts, ends = np.array([m.span() for m in words]).T
+    touched = np.zeros(len(words), bool)
+    for _, start, end in taken:
+        touched[np.searchsorted(ends, start, side="right") : np.searchsorted(starts, end)] = True
+    run = np.cumsum(np.diff(labels, prepend=-1) != 0)
+    phones = np.isin(run, run[touched]) & (labels == LABELS.index("phone"))
+    return np.where(touched | phones, 0, labels)
+
+
 def personal_spans(docs: DataFrame) -> DataFrame:
     """``doc_id`` and ``spans`` (kind, start, end, found_by) for every row.
 
     ``found_by`` is ``pattern`` or ``field``; positions count code points, ends exclusive.
-    Spans of the field that touch one of a pattern are left out. Spans are ordered by kind
+    Spans of the field share no word with one of a pattern. Spans are ordered by kind
     (email, ip, card, phone, id, secret), then start. Null and empty texts have none;
     repeated rows are each reported; other columns are ignored.
     """
@@ -148,9 +174,8 @@ def personal_spans(docs: DataFrame) -> DataFrame:
     def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             texts = [t or "" for t in batch["text"]]
-            out = []
-            for fixed, more in zip(map(pattern_spans, texts), field_spans(texts, model), strict=True):
-                more = [s for s in more if not any(s[1] < end and start < s[2] for _, start, end in fixed)] if fixed else more
+            patterns, out = [pattern_spans(t) for t in texts], []
+            for fixed, more in zip(patterns, field_spans(texts, model, patterns), strict=True):
                 spans = [(*s, "pattern") for s in fixed] + [(*s, "field") for s in more]
                 out.append([dict(zip(("kind", "start", "end", "found_by"), s, strict=True)) for s in sorted(spans, key=lambda s: (order[s[0]], s[1]))])
             yield pd.DataFrame({"doc_id": batch["doc_id"], "spans": out})

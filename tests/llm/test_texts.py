@@ -93,6 +93,26 @@ def test_packing_places_every_id_once_within_all_limits(spark, docs, encoded):
     assert joined == prompt + encoded[1](one.text)
 
 
+def placed(packer, segments):
+    return [s for segment in segments for s in packer.add(segment)] + list(packer.finish())
+
+
+def test_short_texts_are_packed_without_padding():
+    limits = packing.Limits()
+    segments = [packing.Segment(i, 0, 12, np.arange(12, dtype="<u4"), 0) for i in range(5000)]
+    lengths = [sum(len(s.ids) for s in sequence) for sequence in placed(packing.Packer(limits), segments)]
+    padding = sum(0 if n & (n - 1) == 0 else limits.tokens - n for n in lengths)
+    assert sum(lengths) == 60_000 and padding < 0.05 * 60_000
+
+
+def test_waiting_tails_do_not_hold_their_documents():
+    packer = packing.Packer(packing.Limits())
+    for i in range(1000):
+        ids = np.zeros(2048 * 50 + 300, "<u4")
+        list(packer.add(packing.Segment(i, 0, len(ids), ids, 0)))
+    assert all(s.ids.base is None and len(s.ids) <= 2048 for s in packer.waiting if s)
+
+
 @pytest.mark.parametrize("similarity", [jaccard.Similarity(3, 90), jaccard.Similarity()])
 @pytest.mark.parametrize("block", [4_000_000, 300])
 def test_shingle_groups_equal_brute_force(spark, docs, monkeypatch, similarity, block):
@@ -193,6 +213,24 @@ def test_benchmark_passages_are_found_with_few_edits(spark):
     assert rows[0][1][exact.start : exact.end] == items[0][1][:80] and exact.edits == 0
 
 
+def test_repetitive_texts_are_searched_like_others(monkeypatch):
+    rng = random.Random(12)
+    a, b = sentence(rng, 14), sentence(rng, 14)
+    probes = decontamination.Probes([(1, f"{a}\n{'-' * 200}\n{b}"), (2, b)], decontamination.Passages())
+    texts = [f"{'-' * 700} {b} {'- ' * 300}{a} {sentence(rng, 90)}", "-" * 2000, sentence(rng, 400), ""]
+    whole = [list(probes.find(t)) for t in texts]
+    assert {h[0] for h in whole[0]} == {1, 2} and whole[1] and not whole[2] and not whole[3]
+    monkeypatch.setattr(decontamination, "SLICE_HITS", 0)
+    monkeypatch.setattr(decontamination, "SLICE_BANDS", 16)
+    assert [list(probes.find(t)) for t in texts] == whole
+
+
+def test_a_ruled_line_of_a_million_characters_is_one_region():
+    probes = decontamination.Probes([(1, "-" * 200)], decontamination.Passages())
+    hits = list(probes.find("-" * 1_000_000))
+    assert {h[1] for h in hits} == {0, 40, 80, 120} and all(end - start > 999_900 for _, _, start, end, _ in hits)
+
+
 def test_quality_counts_and_host_verdict(spark):
     text = "a b c d e f g h\na b c d e f g h\nx # y"
     assert quality.text_stats(text) == (19, 19, 1, 1, 16)
@@ -235,6 +273,18 @@ def test_a_head_left_open_ends_where_the_page_begins(start):
     assert texts(f"{head}{start}<a href=x>Link</a> first.") == ["Link first."]
 
 
+def test_deep_pages_share_what_surrounds_their_blocks():
+    deep = html.leaf_blocks("<main><div class=text>a" * 40_000)
+    assert len(deep) == 40_000 and deep[1].inside.signs is deep[-1].inside.signs
+    cut = html.leaf_blocks("<p>1 < 2 " + "<a <a " * 200_000)
+    assert len(cut) == 1 and cut[0].text.startswith("1 < 2 <a <a")
+
+
+def test_a_link_ends_at_its_tag_however_much_is_open():
+    blocks = html.leaf_blocks("<div><a href=x>" + "<b>" * 20 + "Link</a> and plain text</div><div>more</div>")
+    assert [(b.text, b.linked) for b in blocks] == [("Link and plain text", 4), ("more", 0)]
+
+
 def test_patterns_equal_their_plain_expressions():
     rng = random.Random(3)
     email, ip = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+"), re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
@@ -251,6 +301,14 @@ def test_field_finds_values_it_has_not_seen():
     assert [[t[a:b] for _, a, b in spans] for t, spans in zip(texts, found, strict=True)] == [["555-867-5309"], ["321-54-9876"], ["a1b2c3d4e5f60718293a4b5c6d7e8f9012345678"], [], []]
 
 
+def test_secrets_without_digits_and_beside_addresses():
+    # All values are made up for this test.
+    texts = ["My password: bluevelvetsky thanks", 'token = "a1b2c3d4e5f60718293a4b5c6d7e8f9012345678" bob@example.com', "The secret: patience and practice.", "Every secret has a price."]
+    found = personal.field_spans(texts, personal.value_model(), [personal.pattern_spans(t) for t in texts])
+    assert [t[a:b] for t, spans in zip(texts[:2], found, strict=False) for _, a, b in spans] == ["bluevelvetsky", "a1b2c3d4e5f60718293a4b5c6d7e8f9012345678"]
+    assert found[3] == []
+
+
 def test_swapping_groups_hardly_moves_the_score(spark):
     # Made-up sentences in which one group is mentioned mostly in toxic ones.
     rng = random.Random(4)
