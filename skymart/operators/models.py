@@ -1,12 +1,12 @@
 """Learned summaries: traffic hotspots, surface-flag imputation and an hourly traffic forecast.
 
 * Hotspots are k-means clusters of airborne positions. Spark ML's k-means
-  (k-means|| seeding, run to convergence) gives the centres; exact Lloyd steps
-  then run as DataFrame passes until the centres are the means of their own
+  (k-means|| seeding) over the means of small cells gives the first centres;
+  exact Lloyd steps then run until the centres are the means of their own
   points under a fixed tie rule, i.e. a fixed point. Repeated positions are
-  first collapsed into weighted points. Each pass assigns points with one
-  expression over the k centres (a literal array, so no join) and aggregates
-  k rows.
+  first collapsed into weighted points. Small moves of the centres change the
+  cluster only of points near a border. So each pass over all points sums up the
+  others by cluster, and many steps follow with the bounded number of border points.
 * The surface flag is learned by a Spark ML decision tree from speed,
   altitudes and vertical rate, each with a "missing" indicator, because a
   missing altitude or climb rate is itself a strong sign of a surface report.
@@ -16,9 +16,15 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# Degrees of the cells whose means give the first centres of hotspots.
+SEED_CELL = 0.05
+# Positions near borders between hotspots that are held at once: a few megabytes.
+BORDER_POINTS = 100_000
+
 MODEL_FEATURES = ["velocity", "geo_altitude", "baro_altitude", "vertical_rate"]
 
 
@@ -34,6 +40,40 @@ def nearest_centre(x: Column, y: Column, centres: list[tuple[float, float]]) ->
     return F.array_min(F.array(*candidates)).getField("id")
 
 
+def by_border(points: DataFrame, centres: np.ndarray) -> DataFrame:
+    """``points`` with ``cid``, the nearest centre, and ``step``: how far from the border to the next one.
+
+    A point of step s keeps its centre while none moves by more than ``border_reach(s)``.
+    """
+    x, y = F.col("x"), F.col("y")
+    away = [F.sqrt((x - F.lit(cx)) * (x - F.lit(cx)) + (y - F.lit(cy)) * (y - F.lit(cy))) for cx, cy in centres.tolist()]
+    nearest = F.sort_array(F.array(*away, F.lit(1000.0)))  # a single centre has no border
+    room = F.greatest((nearest[1] - nearest[0]) / 2, F.lit(1e-9))
+    return points.withColumns({"cid": nearest_centre(x, y, centres.tolist()), "step": F.floor(F.log2(room) * 4)})
+
+
+def border_reach(step: int) -> float:
+    return 2.0 ** (step / 4) * (1 - 1e-9)
+
+
+def moved_centres(centres: np.ndarray, inner: np.ndarray, border: np.ndarray, reach: float, tolerance: float) -> np.ndarray:
+    """Lloyd steps from ``centres`` until they rest, or one is more than ``reach`` from its start.
+
+    ``inner`` holds the sums (x, y, weight) by cluster of all points that keep their cluster
+    meanwhile, ``border`` the other points (x, y, weight). At least one step is taken.
+    """
+    x, y, w = border.T
+    now = centres
+    while True:
+        own = ((x[:, None] - now[:, 0]) ** 2 + (y[:, None] - now[:, 1]) ** 2).argmin(axis=1)
+        sums = inner + np.stack([np.bincount(own, v, len(now)) for v in (x * w, y * w, w)], axis=1)
+        if not sums[:, 2].all():
+            return now
+        before, now = now, sums[:, :2] / sums[:, 2:]
+        if np.abs(now - before).max() <= tolerance or np.hypot(*(now - centres).T).max() > reach:
+            return now
+
+
 def hotspot_clusters(facts: DataFrame, k: int = 8, seed: int = 7, tolerance: float = 1e-7) -> DataFrame:
     """k clusters of airborne (longitude, latitude) points at a Lloyd fixed point.
 
@@ -52,39 +92,42 @@ def hotspot_clusters(facts: DataFrame, k: int = 8, seed: int = 7, tolerance: flo
         .agg(F.count(F.lit(1)).cast("double").alias("w"))
         .persist()
     )
+    means = [(F.sum(F.col(c) * F.col("w")) / F.sum("w")).alias(c) for c in ("x", "y")]
+    cells = points.groupBy(F.floor(F.col("x") / SEED_CELL).alias("i"), F.floor(F.col("y") / SEED_CELL).alias("j")).agg(*means, F.sum("w").alias("w")).persist()
     try:
         if points.isEmpty():
             return spark.createDataFrame([], "cluster_id int, center_lon double, center_lat double, points bigint")
-        vectors = VectorAssembler(inputCols=["x", "y"], outputCol="features").transform(points)
-        # Spark ML iterates until no centre moves; the exact passes below then only
-        # confirm (or finish) the fixed point under this module's tie rule.
-        model = KMeans(k=k, seed=seed, maxIter=100_000, tol=0.0, weightCol="w").fit(vectors)
-        centres = [(float(c[0]), float(c[1])) for c in model.clusterCenters()]
+        # The means of small cells lead close to the fixed point; the passes below use every point.
+        few = cells.count() < 100 * k
+        vectors = VectorAssembler(inputCols=["x", "y"], outputCol="features").transform(points if few else cells)
+        model = KMeans(k=k, seed=seed, maxIter=1000, weightCol="w").fit(vectors)
+        centres = np.array([(float(c[0]), float(c[1])) for c in model.clusterCenters()])
         while True:
-            assigned = points.withColumn("cid", nearest_centre(F.col("x"), F.col("y"), centres))
-            stats = {
-                r.cid: r
-                for r in assigned.groupBy("cid").agg(
-                    (F.sum(F.col("x") * F.col("w")) / F.sum("w")).alias("mx"),
-                    (F.sum(F.col("y") * F.col("w")) / F.sum("w")).alias("my"),
-                    F.sum("w").cast("bigint").alias("n"),
-                ).collect()
-            }
-            empty = [i for i in range(len(centres)) if i not in stats]
-            if empty:
+            assigned = by_border(points, centres)
+            sums = [F.sum(F.col("x") * F.col("w")), F.sum(F.col("y") * F.col("w")), F.sum("w"), F.count(F.lit(1))]
+            found = np.array(assigned.groupBy("cid", "step").agg(*sums).collect(), dtype=float)
+            cid, step, total = found[:, 0].astype(int), found[:, 1], np.zeros((len(centres), 3))
+            np.add.at(total, cid, found[:, 2:5])
+            empty = np.flatnonzero(total[:, 2] == 0)
+            if len(empty):
                 for i in empty:
                     far = assigned.select(
                         "x", "y",
-                        F.sqrt(F.pow(F.col("x") - F.lit(centres[i][0]), 2) + F.pow(F.col("y") - F.lit(centres[i][1]), 2)).alias("_d"),
+                        F.sqrt(F.pow(F.col("x") - F.lit(float(centres[i][0])), 2) + F.pow(F.col("y") - F.lit(float(centres[i][1])), 2)).alias("_d"),
                     ).orderBy(F.desc("_d"), "x", "y").first()
                     centres[i] = (float(far.x), float(far.y))
                 continue
-            moved = max(max(abs(stats[i].mx - cx), abs(stats[i].my - cy)) for i, (cx, cy) in enumerate(centres))
-            if moved <= tolerance:
-                rows = [(i, centres[i][0], centres[i][1], int(stats[i].n)) for i in range(len(centres))]
+            if np.abs(total[:, :2] / total[:, 2:] - centres).max() <= tolerance:
+                rows = [(i, float(x), float(y), int(n)) for i, ((x, y), n) in enumerate(zip(centres, total[:, 2], strict=True))]
                 return spark.createDataFrame(rows, "cluster_id int, center_lon double, center_lat double, points bigint")
-            centres = [(float(stats[i].mx), float(stats[i].my)) for i in range(len(centres))]
+            # The widest border that is short enough: all steps below ``edge``.
+            edge = next((s for s in sorted(set(step), reverse=True) if found[step < s, 5].sum() <= BORDER_POINTS))
+            inner = np.zeros_like(total)
+            np.add.at(inner, cid[step >= edge], found[step >= edge, 2:5])
+            border = assigned.where(F.col("step") < int(edge)).select("x", "y", "w").collect()
+            centres = moved_centres(centres, inner, np.array(border, dtype=float).reshape(-1, 3), border_reach(int(edge)), tolerance / 10)
     finally:
+        cells.unpersist()
         points.unpersist()
 
 

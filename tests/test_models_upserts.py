@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import math
+import random
 
+import numpy as np
 from compare import rows_of_spark, same_rows
 
-from skymart.operators import kpis
+from skymart.operators import kpis, models
 from skymart.operators.facts import facts
 from skymart.plans import reports as jobs
 from skymart.plans import upserts
@@ -29,6 +31,29 @@ def test_hotspots_are_a_fixed_point(spark, tables_dir):
         assert abs(sum(p[0] for p in got) / n - cx) <= 1e-6 and abs(sum(p[1] for p in got) / n - cy) <= 1e-6
 
 
+def test_centres_move_far_in_few_passes(spark, monkeypatch):
+    # Made-up positions, spread evenly: centres take many small steps before they rest.
+    rng, passes, plain = random.Random(5), [], models.nearest_centre
+    rows = [(rng.uniform(68, 97), rng.uniform(6, 37), False) for _ in range(20_000)]
+    monkeypatch.setattr(models, "nearest_centre", lambda *a: passes.append(1) or plain(*a))
+    monkeypatch.setattr(models, "BORDER_POINTS", 5_000)
+    monkeypatch.setattr(models, "SEED_CELL", 1.0)
+    frame = spark.createDataFrame(rows, "longitude double, latitude double, on_ground boolean")
+    clusters = sorted(models.hotspot_clusters(frame).collect())
+    x, y = np.array([r[:2] for r in rows]).T
+    own = np.argmin([(x - c.center_lon) ** 2 + (y - c.center_lat) ** 2 for c in clusters], axis=0)
+    for c in clusters:
+        mine = own == c.cluster_id
+        assert mine.sum() == c.points > 0
+        assert abs(x[mine].mean() - c.center_lon) <= 1e-6 and abs(y[mine].mean() - c.center_lat) <= 1e-6
+    assert 2 <= len(passes) <= 10
+
+    border = np.column_stack([x, y, np.ones(len(x))])
+    start = np.array([(70.0 + i, 10.0) for i in range(8)])
+    rest = models.moved_centres(start, np.zeros((8, 3)), border, 1000.0, 1e-9)
+    assert np.abs(models.moved_centres(rest, np.zeros((8, 3)), border, 0.0, 1e-9) - rest).max() <= 1e-8
+
+
 def test_imputation_agrees_on_known_flags(spark, tables_dir):
     rows = jobs.on_ground_imputation(spark, tables_dir)
     known = rows.where("on_ground IS NOT NULL")
