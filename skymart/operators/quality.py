@@ -10,20 +10,31 @@ from skymart.functions.time import utc_date
 from skymart.operators.facts import FACTS_CTE
 from skymart.schema import FETCH_AREA, OBSERVATION_COLUMNS, STATE_COLUMNS
 
+# Rows that one task groups by all their columns: some 100 MB of memory.
+ROWS_PER_PART = 200_000
+
+
+def dealt_out(observations: DataFrame, columns: list[str]) -> DataFrame:
+    """The rows in as many parts as keep each small, rows that agree on ``columns`` together.
+
+    Grouping whole rows hardly reduces them, so a fixed number of parts would
+    need ever more memory each.
+    """
+    return observations.repartition(observations.count() // ROWS_PER_PART + 1, *columns)
+
 
 def dedupe_observations(observations: DataFrame) -> DataFrame:
     """One copy of each exact row (all 19 columns, nulls equal).
 
     Rows differing only in ``source_file`` or ``ingestion_time`` both stay.
-    ``distinct`` is a partial aggregate, so a row repeated many times is
-    collapsed inside each task before the shuffle.
+    Copies meet in one of many small parts, so memory stays bounded.
     """
-    return observations.select(*OBSERVATION_COLUMNS).distinct()
+    return dealt_out(observations.select(*OBSERVATION_COLUMNS), OBSERVATION_COLUMNS).distinct()
 
 
 def repeated_states(observations: DataFrame) -> DataFrame:
     """States seen in two or more rows, compared on the 17 state columns (nulls equal)."""
-    groups = observations.groupBy(*STATE_COLUMNS).agg(
+    groups = dealt_out(observations, STATE_COLUMNS).groupBy(*STATE_COLUMNS).agg(
         F.count(F.lit(1)).alias("occurrences"), F.count_distinct("source_file").alias("files")
     )
     return groups.where(F.col("occurrences") >= 2).select("icao24", "last_contact", "occurrences", "files")
@@ -58,7 +69,7 @@ def quality_by_file(observations: DataFrame) -> DataFrame:
         "blank_icao24": F.coalesce(F.col("icao24") == "", F.lit(False)),
         "outside_box": outside,
     }
-    rows = observations.groupBy(*OBSERVATION_COLUMNS).agg(F.count(F.lit(1)).alias("_n"))
+    rows = dealt_out(observations, OBSERVATION_COLUMNS).groupBy(*OBSERVATION_COLUMNS).agg(F.count(F.lit(1)).alias("_n"))
     per_file = rows.groupBy("source_file").agg(
         F.sum("_n").alias("rows"),
         *[F.sum(F.when(cond, F.col("_n")).otherwise(F.lit(0))).alias(name) for name, cond in flags.items()],

@@ -6,9 +6,11 @@ from pathlib import Path
 
 import pytest
 from compare import assert_same_rows, rows_of_sql
+from pyspark.sql import functions as F
 
 from skymart.operators import approx, quality, sequences
 from skymart.plans import reports as jobs
+from skymart.sources.tables import read_table
 
 CASES = {
     "repeated_states": (jobs.repeated_states, quality.REPEATED_STATES_SQL),
@@ -88,3 +90,11 @@ def test_approx_top_aircraft_within_bound(spark, tables_dir, size):
     for a, c in got.items():
         assert abs(c - exact[a]) <= 0.001 * total
         assert exact[a] >= 0.01 * total - 0.001 * total
+
+
+def test_whole_rows_are_grouped_in_small_parts(spark, tables_dir, monkeypatch):
+    monkeypatch.setattr(quality, "ROWS_PER_PART", 500)
+    rows = read_table(spark, tables_dir, "observations")
+    parts = quality.dealt_out(rows.union(rows), ["icao24", "last_contact", "source_file"]).groupBy(F.spark_partition_id()).count().collect()
+    assert max(r["count"] for r in parts) < 2_500
+    assert_same_rows(quality.quality_by_file(rows), tables_dir, quality.QUALITY_BY_FILE_SQL)
