@@ -1,8 +1,8 @@
 """Pairs of aircraft that came close to each other: a join on distance, height and time.
 
 Rows meet in cells of a grid over time, height, latitude and longitude. One side
-lies in its own cell; the other is copied to every cell that its reach touches,
-so no pair is missed at an edge. Longitude cells get wider towards the poles and
+lies in its own cell; the other, later one is copied to every cell that its reach
+touches, back in time only, so no pair is missed at an edge. Longitude cells get wider towards the poles and
 close up at 180 degrees. A crowded cell is split over several tasks.
 """
 
@@ -20,7 +20,7 @@ from skymart.operators.facts import FACTS_CTE
 from skymart.sources.tables import new_work_dir
 
 # Cells are so many reaches wide: wider ones mean fewer copies but more pairs to compare.
-REACHES_PER_CELL = 4
+REACHES_PER_CELL = 6
 # Rows of one cell that a task compares with those around them.
 CROWD = 2_000
 
@@ -53,29 +53,37 @@ class Grid:
         polar = F.greatest(F.abs(band * self.band), F.abs((band + 1) * self.band))
         return F.greatest(F.floor(360 / (self.lon_reach(F.least(polar, F.lit(90.0))) * REACHES_PER_CELL)), F.lit(1))
 
-    def cell(self, longitude: Column, band: Column) -> Column:
-        """Longitude in cells from 180 degrees west; whole circles may be added."""
-        return (longitude + 180) / 360 * self.cells_around(band)
+    @staticmethod
+    def cell(longitude: Column, around: Column) -> Column:
+        """Longitude in cells from 180 degrees west, of so many around; whole circles may be added."""
+        return (longitude + 180) / 360 * around
 
     def own_cell(self, rows: DataFrame) -> DataFrame:
         placed = rows.withColumns({
             "slot": F.floor(F.col("last_contact") / self.slot), "level": F.floor(F.col("geo_altitude") / self.level),
-            "band": F.floor(F.col("latitude") / self.band)})
-        return placed.withColumn("cell", F.pmod(F.floor(self.cell(F.col("longitude"), F.col("band"))), self.cells_around(F.col("band"))))
+            "band": F.floor(F.col("latitude") / self.band)}).withColumn("around", self.cells_around(F.col("band")))
+        return placed.withColumn("cell", F.pmod(F.floor(self.cell(F.col("longitude"), F.col("around"))), "around")).drop("around")
 
     def reached_cells(self, rows: DataFrame) -> DataFrame:
-        """Each row once for every cell that holds anything within its reach."""
+        """Each row once for every cell that holds anything within its reach and not later.
+
+        The angles are worked out once a row or band, before there are copies for times and heights.
+        """
         t, h, lat, lon = (F.col(c) for c in ("last_contact", "geo_altitude", "latitude", "longitude"))
-        degrees, reach = math.degrees(self.angle), self.lon_reach(lat)
-        copies = (
-            rows.withColumn("slot", _steps((t - self.seconds) / self.slot, (t + self.seconds) / self.slot))
-            .withColumn("level", _steps((h - self.height) / self.level, (h + self.height) / self.level))
+        degrees, reach, around = math.degrees(self.angle), F.col("reach"), F.col("around")
+        bands = (
+            rows.withColumn("reach", self.lon_reach(lat))
             .withColumn("band", _steps((lat - degrees) / self.band, (lat + degrees) / self.band))
+            .withColumn("around", self.cells_around(F.col("band")))
         )
-        around, first, last = self.cells_around(F.col("band")), F.floor(self.cell(lon - reach, F.col("band"))), F.floor(self.cell(lon + reach, F.col("band")))
+        first, last = F.floor(self.cell(lon - reach, around)), F.floor(self.cell(lon + reach, around))
         # Once around at most, or a cell would come twice.
-        steps = F.sequence(first, F.least(last, first + around - 1))
-        return copies.withColumn("cell", F.explode(steps)).withColumn("cell", F.pmod("cell", around))
+        cells = bands.withColumn("cell", F.explode(F.sequence(first, F.least(last, first + around - 1))))
+        return (
+            cells.withColumn("cell", F.pmod("cell", around)).drop("reach", "around")
+            .withColumn("slot", _steps((t - self.seconds) / self.slot, t / self.slot))
+            .withColumn("level", _steps((h - self.height) / self.level, (h + self.height) / self.level))
+        )
 
 
 def close_encounters(observations: DataFrame, max_distance: float = 9260.0, max_height: float = 304.8,
@@ -87,32 +95,34 @@ def close_encounters(observations: DataFrame, max_distance: float = 9260.0, max_
     gives the time. The defaults are the usual separation: five nautical miles or 1,000
     feet. Rows without time or altitude do not count, and repeats change nothing.
 
-    The rows are written once to the shared working folder, without repeats. Cells with
+    The rows are written once to the shared working folder, without repeats and with their cells. Cells with
     more than ``crowd`` rows are dealt out in parts, each of which meets the whole surroundings.
     """
     spark, grid, names = observations.sparkSession, Grid(max_distance, max_height, max_seconds), ["icao24", "last_contact", "longitude", "latitude", "geo_altitude"]
     folder = new_work_dir(spark, "encounters")
-    observations.where("not on_ground and last_contact is not null and geo_altitude is not null").select(*names).distinct().write.parquet(folder)
-    rows = spark.read.parquet(folder)
-
-    own = grid.own_cell(rows)
+    airborne = observations.where("not on_ground and last_contact is not null and geo_altitude is not null").select(*names).distinct()
+    grid.own_cell(airborne).write.parquet(folder)
+    own = spark.read.parquet(folder)
     crowded = own.groupBy(*CELL).agg(F.ceil(F.count(F.lit(1)) / crowd).alias("parts")).where("parts > 1")
     crowded = broadcast_if_small(crowded)
     parts = F.coalesce("parts", F.lit(1))
     own = own.join(crowded, CELL, "left").withColumn("part", F.pmod(F.xxhash64(*names), parts)).drop("parts")
-    near = grid.reached_cells(rows).join(crowded, CELL, "left").withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), parts - 1))).drop("parts")
+    near = grid.reached_cells(spark.read.parquet(folder).select(*names)).join(crowded, CELL, "left").withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), parts - 1))).drop("parts")
 
     a, b = own.alias("a"), near.alias("b")
     same_cell = [F.col(f"a.{c}") == F.col(f"b.{c}") for c in [*CELL, "part"]]
     close = (
-        (F.col("a.icao24") < F.col("b.icao24"))
-        & (F.abs(F.col("a.last_contact") - F.col("b.last_contact")) <= max_seconds)
+        (F.col("b.last_contact") - F.col("a.last_contact")).between(0, max_seconds)
         & (F.abs(F.col("a.geo_altitude") - F.col("b.geo_altitude")) < max_height)
+        & (F.abs(F.col("a.latitude") - F.col("b.latitude")) <= math.degrees(grid.angle))
+        & (F.col("a.icao24") != F.col("b.icao24"))
+        # Of two rows of one second, either could be the earlier.
+        & ((F.col("a.last_contact") < F.col("b.last_contact")) | (F.col("a.icao24") < F.col("b.icao24")))
     )
     distance = haversine_m("a.latitude", "a.longitude", "b.latitude", "b.longitude")
     meetings = a.join(b, [*same_cell, close]).select(
-        F.col("a.icao24").alias("icao24_a"), F.col("b.icao24").alias("icao24_b"),
-        F.least("a.last_contact", "b.last_contact").alias("time"), distance.alias("distance")).where(F.col("distance") < max_distance)
+        F.least("a.icao24", "b.icao24").alias("icao24_a"), F.greatest("a.icao24", "b.icao24").alias("icao24_b"),
+        F.col("a.last_contact").alias("time"), distance.alias("distance")).where(F.col("distance") < max_distance)
     return meetings.groupBy("icao24_a", "icao24_b", utc_date("time").alias("flight_date")).agg(
         F.min("time").alias("first_time"), F.min("distance").alias("min_distance_m"))
 

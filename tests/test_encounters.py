@@ -49,5 +49,13 @@ def test_pairs_equal_brute_force(spark, where, crowd):
     assert all(got[k][0] == want[k][0] and math.isclose(got[k][1], want[k][1], rel_tol=1e-6, abs_tol=1e-3) for k in want)
 
 
+def test_rows_are_copied_to_few_cells(spark):
+    # Made-up positions for the test, spread evenly.
+    rng = random.Random(1)
+    rows = [(T0 + rng.randint(0, 86_400), rng.uniform(68.0, 97.5), rng.uniform(6.0, 37.5), rng.uniform(0.0, 12_000.0)) for _ in range(4_000)]
+    frame = spark.createDataFrame(rows, "last_contact long, longitude double, latitude double, geo_altitude double")
+    assert len(rows) < encounters.Grid(9260.0, 304.8, 10).reached_cells(frame).count() < 3 * len(rows)
+
+
 def test_table_matches_sql(spark, tables_dir):
     assert_same_rows(encounters.close_encounters(read_table(spark, tables_dir, "observations")), tables_dir, encounters.CLOSE_ENCOUNTERS_SQL)
