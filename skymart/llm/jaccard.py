@@ -30,6 +30,9 @@ FANOUT = 8
 # Shingles that one task compares; larger blocks are split and joined part by part.
 BLOCK_SHINGLES = 4_000_000
 
+# Characters of the texts whose keys a task holds at once: keys take several times the room of their texts.
+KEYED_CHARS = 2_000_000
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -194,8 +197,15 @@ def join_block(frame: pd.DataFrame, similarity: Similarity) -> pd.DataFrame:
     return pd.DataFrame({"a": [ids[i] for i, _ in sets.links], "b": [ids[j] for _, j in sets.links]}, dtype="int64")
 
 
-def keys_of_batch(texts: pd.Series, similarity: Similarity) -> pd.DataFrame:
-    """``key`` and ``id`` of every set, each key once: sets of the batch that share a key are
+def keys_of_texts(texts: pd.Series, similarity: Similarity) -> Iterator[pd.DataFrame]:
+    """:func:`keys_of_part` of all texts, in parts of about ``KEYED_CHARS`` characters."""
+    part = np.cumsum([len(t or "") for t in texts]) // KEYED_CHARS
+    for _, some in texts.groupby(part):
+        yield keys_of_part(some, similarity)
+
+
+def keys_of_part(texts: pd.Series, similarity: Similarity) -> pd.DataFrame:
+    """``key`` and ``id`` of every set, each key once: sets of the part that share a key are
     connected to its first one by a key of their own, so common keys stay rare in the shuffle."""
     found, ids = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
     for text in texts:
@@ -219,7 +229,7 @@ def candidate_blocks(texts: DataFrame, similarity: Similarity) -> DataFrame:
 
     def keys(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            yield keys_of_batch(batch["text"], similarity)
+            yield from keys_of_texts(batch["text"], similarity)
 
     keyed = texts.select("text").mapInPandas(keys, "key long, id long")
     met = keyed.select("id", F.min("id").over(Window.partitionBy("key")).alias("least")).where("id <> least")
@@ -284,8 +294,9 @@ def grouped_texts(docs: DataFrame, similarity: Similarity) -> DataFrame:
 
     def describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            sets = [shingles(t, similarity.words) for t in batch["text"]]
-            yield batch[["doc_id", "text_key"]].assign(n_shingles=[len(s) for s in sets], id=[set_id(s) for s in sets])
+            # Of each set only its size and id are held.
+            sets = [(len(s), set_id(s)) for s in (shingles(t, similarity.words) for t in batch["text"])]
+            yield batch[["doc_id", "text_key"]].assign(n_shingles=[n for n, _ in sets], id=[i for _, i in sets])
 
     texts.withColumn("text_key", F.xxhash64("text")).mapInPandas(
         describe, "doc_id long, text_key long, n_shingles long, id long").write.parquet(f"{folder}/described")

@@ -7,6 +7,7 @@ import random
 import re
 
 import numpy as np
+import pandas as pd
 import pytest
 from skymart.llm import decontamination, html, jaccard, lines, packing, personal, quality, records, tokens, toxicity, urls, words
 from skymart.sources.tables import new_work_dir
@@ -129,6 +130,21 @@ def test_shingle_groups_equal_brute_force(spark, docs, monkeypatch, similarity,
     assert sorted(str(tuple(r)) for r in jaccard.shingle_groups(docs, similarity).collect()) == want
 
 
+def test_keys_of_many_texts_take_little_memory():
+    import tracemalloc
+
+    rng = random.Random(9)
+    texts = pd.Series([sentence(rng, 2000) for _ in range(1200)])
+    words.word_hashes().of(WORDS)
+    tracemalloc.start()
+    try:
+        found = sum(len(part) for part in jaccard.keys_of_texts(texts, jaccard.Similarity()))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert found > 1_000_000 and peak < 20_000_000
+
+
 def test_first_of_each_group_stays(spark, docs):
     kept = {r.doc_id for r in jaccard.keep_first(docs).collect()}
     assert not kept & set(range(200, 205)) and {None, 7, 8, 9, 10, 11, *range(100, 105)} <= kept
