@@ -12,7 +12,7 @@ that share such a mark meet.
 from __future__ import annotations
 
 import functools
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -35,6 +35,8 @@ INVERSE, INVERSE2 = (pow(int(m), -1, 1 << 64) for m in (MIX, MIX2))
 # Words of a run that two long lines share, and of the runs in it that are hashed.
 RUN, MARK = 13, 7
 
+HASHED_BYTES = 100_000
+
 
 @dataclass(frozen=True)
 class LineRules:
@@ -147,6 +149,9 @@ def within_edits(a: np.ndarray, b: np.ndarray, most: int) -> bool:
     """Whether at most ``most`` inserted, deleted or replaced words lead from ``a`` to ``b`` (hashes of words)."""
     if abs(len(a) - len(b)) > most:
         return False
+    # Many near lines differ in replaced words only.
+    if len(a) == len(b) and np.count_nonzero(a != b) <= most:
+        return True
     # Each edit changes at most two of the counts of words by hash, by one.
     if np.abs(word_counts(a, 12) - word_counts(b, 12)).sum() > 2 * most:
         return False
@@ -180,13 +185,32 @@ def line_words(line: str) -> list[str]:
     return words(lower_ascii(line))
 
 
-def line_hashes(line: str) -> np.ndarray:
-    return hashed_words(line.encode("utf-8", "surrogatepass"))[0]
+def line_hashes(lines: Iterable[str]) -> Iterator[np.ndarray]:
+    """The hashes of each line's words; lines are hashed together, about ``HASHED_BYTES`` at once."""
+    held: list[bytes] = []
+    size = 0
+    for line in lines:
+        held.append(line.encode("utf-8", "surrogatepass"))
+        size += len(held[-1])
+        if size >= HASHED_BYTES:
+            yield from _line_hashes(held)
+            held, size = [], 0
+    if held:
+        yield from _line_hashes(held)
+
+
+def _line_hashes(lines: list[bytes]) -> list[np.ndarray]:
+    hashes, at = hashed_words(b"\n".join(lines))
+    return np.split(hashes, np.searchsorted(at, np.cumsum([len(line) + 1 for line in lines[:-1]])))
+
+
+def shortened(hashes: np.ndarray) -> np.ndarray:
+    """32-bit hashes, which take less room than the words."""
+    return (hashes >> np.uint64(32)).astype(np.uint32)
 
 
 def short_hashes(line: str) -> np.ndarray:
-    """32-bit hashes of a line's words, which take less room than the words."""
-    return (line_hashes(line) >> np.uint64(32)).astype(np.uint32)
+    return shortened(next(line_hashes([line])))
 
 
 def repeated_lines(docs: DataFrame, rules: LineRules = LineRules()) -> DataFrame:
@@ -209,17 +233,19 @@ def repeated_lines(docs: DataFrame, rules: LineRules = LineRules()) -> DataFrame
                 own = part[["doc_id", "text_key"]].iloc[table.pop("text")].reset_index(drop=True)
                 yield pd.concat([own.astype({"doc_id": "Int64"}), table], axis=1)
 
-    texts.mapInPandas(split, LINE_SCHEMA).write.parquet(f"{folder}/lines")
+    # Hashes hardly repeat within a file, so a dictionary of them only costs time.
+    texts.mapInPandas(split, LINE_SCHEMA).write.option("parquet.enable.dictionary", "false").parquet(f"{folder}/lines")
     lines = spark.read.schema(LINE_SCHEMA).parquet(f"{folder}/lines")
     place = F.struct("doc_id", "text_key", "line_no")
     keys = F.when(F.col("n_words") >= rules.min_edit_words, F.struct(*HALVES))
-    first = lines.groupBy("line").agg(F.min(F.struct(place.alias("first"), keys.alias("halves"))).alias("held")).select("line", "held.*")
+    first = lines.groupBy("line").agg(F.min(F.struct(place.alias("first"), keys.alias("halves"))).alias("held"), F.count(F.lit(1)).alias("n")).select("line", "held.*", "n")
     # Every step below needs them.
     first.write.parquet(f"{folder}/first")
     first = spark.read.schema(first.schema).parquet(f"{folder}/first")
 
     # Lines that share half their words with another line; only these can have a near one.
     halves = first.where("halves is not null").select("line", F.explode(F.array(*[f"halves.{h}" for h in HALVES])).alias("half"))
+    halves = halves.repartition("half")  # once for both uses; hardly any key repeats, so counting before it would not pay
     shared = halves.groupBy("half").agg(F.min("line").alias("a"), F.max("line").alias("b")).where("a <> b").select("half")
     halved = halves.join(shared, "half").select("line", F.lit(True).alias("halved"))
 
@@ -234,7 +260,8 @@ def repeated_lines(docs: DataFrame, rules: LineRules = LineRules()) -> DataFrame
     near = near_lines(content.where("halved").drop("halved"), folder).select("line")
     near = near.union(near_long_lines(marked, content.select("line", "content"), folder, rules)).distinct().withColumn("near", F.lit(True))
 
-    verdict = first.select("line", "first").join(near, "line", "left")
+    # A line that comes once and has no near one repeats nothing.
+    verdict = first.select("line", "first", "n").join(near, "line", "left").where("n > 1 or near").drop("n")
     again, short = ~F.col("place").eqNullSafe(F.col("first")), F.col("n_words") < rules.min_words
     elsewhere = ~(F.col("place.doc_id").eqNullSafe(F.col("first.doc_id")) & (F.col("place.text_key") == F.col("first.text_key")))
     repeated = lines.select("line", place.alias("place"), "n_words", "n_long").join(verdict, "line").where(
@@ -249,7 +276,9 @@ def line_contents(likely: DataFrame, texts: DataFrame, folder: str) -> DataFrame
     """``likely`` (``line``, ``first``, ``halved``) with the ``content`` of each line."""
     wanted = likely.groupBy("first.doc_id", "first.text_key").agg(F.collect_list(F.struct("line", "first", "halved")).alias("wanted"))
     wanted = selection(wanted.withColumnsRenamed({"doc_id": "d", "text_key": "k"}), "wanted")
-    content = texts.join(wanted, texts.doc_id.eqNullSafe(F.col("d")) & (texts.text_key == F.col("k"))).select(F.split("text", "\n").alias("lines"), F.explode("wanted").alias("w"))
+    content = texts.join(wanted, texts.doc_id.eqNullSafe(F.col("d")) & (texts.text_key == F.col("k")))
+    # Texts are split before their lines are taken, not again for each of them.
+    content = content.select(F.split("text", "\n").alias("lines"), "wanted").select("lines", F.explode("wanted").alias("w"))
     content = content.select("w.line", "w.first", "w.halved", F.expr("lines[w.first.line_no]").alias("content")).dropDuplicates(["line"])
     content.write.parquet(f"{folder}/content")
     return likely.sparkSession.read.schema(content.schema).parquet(f"{folder}/content")
@@ -270,7 +299,7 @@ def near_lines(content: DataFrame, folder: str) -> DataFrame:
         for batch in batches:
             for at in range(0, len(batch), 2000):
                 part = batch.iloc[at : at + 2000]
-                variants = [deletion_variants(line_hashes(t)) for t in part["content"]]
+                variants = [deletion_variants(h) for h in line_hashes(part["content"])]
                 counts = np.array([len(v) for v in variants])
                 places = np.concatenate([np.arange(n) for n in counts])
                 row = np.concatenate([np.arange(len(part)), np.repeat(np.arange(len(part)), counts)])
@@ -319,7 +348,7 @@ def near_long_lines(marked: DataFrame, content: DataFrame, folder: str, rules: L
 
     def describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            hashes = [short_hashes(t) for t in batch["content"]]
+            hashes = [shortened(h) for h in line_hashes(batch["content"])]
             counts = [np.minimum(word_counts(h), 255).astype(np.uint8).tobytes() for h in hashes]
             yield pd.DataFrame({"line": batch["line"], "size": [len(h) for h in hashes], "counts": counts, "hashed": [h.tobytes() for h in hashes]})
 
@@ -338,6 +367,7 @@ def near_long_lines(marked: DataFrame, content: DataFrame, folder: str, rules: L
         sides.select("line", "a", "b").mapInPandas(check, "line long").distinct().write.parquet(f"{folder}/{name}")
         return spark.read.schema("line long").parquet(f"{folder}/{name}")
 
+    marked = marked.repartition("mark")  # once for both uses
     heads = marked.groupBy("mark").agg(F.min(F.struct("first", "line")).alias("head"), F.count(F.lit(1)).alias("n")).select("mark", F.col("head.line").alias("head"), "n")
     met = marked.join(heads, "mark")
     met.write.parquet(f"{folder}/met")
@@ -397,6 +427,7 @@ def drop_repeated_lines(docs: DataFrame, rules: LineRules = LineRules()) -> Data
     gone = selection(gone, "__gone")
     joined = docs.drop("n_lines", "n_dropped").join(gone, docs.doc_id.cast("long").eqNullSafe(gone["__doc"]) & (F.xxhash64(docs.text) == gone["__key"]), "left")
     lines = F.split("text", "\n")
+    n_lines = F.octet_length("text") - F.octet_length(F.replace("text", F.lit("\n"), F.lit(""))) + 1
     kept = F.when(F.col("__gone").isNull(), F.col("text")).otherwise(F.array_join(F.filter(lines, lambda _, i: ~F.array_contains("__gone", i)), "\n"))
-    return joined.withColumns({"n_lines": F.coalesce(F.size(lines), F.lit(0)), "n_dropped": F.coalesce(F.size("__gone"), F.lit(0)), "text": kept}).select(
+    return joined.withColumns({"n_lines": F.coalesce(n_lines, F.lit(0)), "n_dropped": F.coalesce(F.size("__gone"), F.lit(0)), "text": kept}).select(
         *[c for c in docs.columns if c not in ("n_lines", "n_dropped")], "n_lines", "n_dropped")

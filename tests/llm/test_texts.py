@@ -200,6 +200,25 @@ def test_word_edits_equal_the_full_table():
         assert [lines.within_edits(*hashed, most) for most in range(10)] == [cost[-1] <= most for most in range(10)]
 
 
+def test_lines_hashed_together_keep_their_own_words(monkeypatch):
+    monkeypatch.setattr(lines, "HASHED_BYTES", 20)
+    texts = ["", "one two  three", " \t", "One", "a \r b", "", "four five six seven eight nine ten", "one", ""]
+    assert [h.tolist() for h in lines.line_hashes(texts)] == [lines.hashed_words(t.encode())[0].tolist() for t in texts]
+
+
+def test_a_text_is_split_once_however_many_of_its_lines_are_wanted(spark, tmp_path):
+    texts = spark.createDataFrame([(1, 7, "a b\nc d\ne f")], "doc_id long, text_key long, text string")
+    likely = spark.createDataFrame([(n, (1, 7, n), True) for n in range(3)], "line long, first struct<doc_id: long, text_key: long, line_no: long>, halved boolean")
+    written = []
+    with pytest.MonkeyPatch.context() as patch:
+        write = type(texts).write
+        patch.setattr(type(texts), "write", property(lambda df: written.append(df) or write.fget(df)))
+        content = lines.line_contents(likely, texts, str(tmp_path))
+    assert sorted((r["line"], r["content"]) for r in content.collect()) == [(0, "a b"), (1, "c d"), (2, "e f")]
+    plan = written[-1]._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Generate explode") < plan.index("split(")
+
+
 def test_copies_leave_no_stub_of_short_lines(spark):
     long = "a line of more than five words"
     rows = [(1, f"Title\n{long}\nThe end"), (2, f"Title\n\n{long}\nThe end"), (3, f"Title\n{long}\nMy end"), (4, f"Title\n{long} but another\nThe end"), (5, "Title\nThe end"), (6, "La la\nLa la")]
