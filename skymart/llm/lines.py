@@ -245,7 +245,7 @@ def repeated_lines(docs: DataFrame, rules: LineRules = LineRules()) -> DataFrame
 
     # Lines that share half their words with another line; only these can have a near one.
     halves = first.where("halves is not null").select("line", F.explode(F.array(*[f"halves.{h}" for h in HALVES])).alias("half"))
-    halves = halves.repartition("half")  # once for both uses; hardly any key repeats, so counting before it would not pay
+    halves = halves.repartition("half")  # hardly any repeats, so counting before the exchange would not pay
     shared = halves.groupBy("half").agg(F.min("line").alias("a"), F.max("line").alias("b")).where("a <> b").select("half")
     halved = halves.join(shared, "half").select("line", F.lit(True).alias("halved"))
 
