op4_signature_tree_join: hash all words of a text at once

Symptom: The join of similar documents spent most of its CPU time in Python, turning texts into sets of hashed word runs.
Evidence: Per text, looking words up in a memory one by one took about 0.3 ms, splitting and lower-casing 0.1 ms, and np.unique 0.08 ms where a sort takes 0.01 ms.
Fix: Texts are split and lower-cased as bytes, all their words are hashed in one call of pandas, and repeats are dropped after a sort. Workers no longer keep a memory of words for this.
Effect: at 0.6 GB of input CPU 1231 -> 888 s, shuffle 0.76 -> 0.76 GB, spill 0.00 -> 0.00 GB, read 1.86 -> 1.87 GB, longest task 34 -> 16 s, peak JVM execution memory of a task 269 -> 269 MB; at 6 GB of input CPU 8033 -> 4568 s, shuffle 7.95 -> 7.92 GB, spill 0.00 -> 0.00 GB, read 18.74 -> 18.70 GB, longest task 124 -> 112 s, peak JVM execution memory of a task 269 -> 269 MB; with hot keys, at 0.6 GB of input CPU 829 -> 722 s, shuffle 0.30 -> 0.31 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 48 -> 49 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -6,6 +6,7 @@ import functools
 import hashlib
 
 import numpy as np
+import pandas as pd
 
 # White space is the space and the control characters from tab to carriage return.
 WHITE_SPACE = " \t\n\x0b\x0c\r"
@@ -76,7 +77,11 @@ def shingles(text: str | None, length: int) -> np.ndarray:
     With fewer words than ``length`` the whole sequence is the only shingle;
     without words there is none.
     """
-    found = words(lower_ascii(text or ""))
+    # Bytes know no letters but A to Z and no white space but the six characters.
+    found = (text or "").encode("utf-8", "surrogatepass").lower().split()
     if not found:
         return np.zeros(0, np.uint64)
-    return np.unique(runs(word_hashes().of(found), min(length, len(found))))
+    # All words at once: rare ones make a memory of words slow and large.
+    hashes = pd.util.hash_array(np.array(found, dtype=object), categorize=False)
+    ordered = np.sort(runs(hashes, min(length, len(found))))
+    return ordered[np.append(True, ordered[1:] != ordered[:-1])]

@@ -130,6 +130,22 @@ def test_shingle_groups_equal_brute_force(spark, docs, monkeypatch, similarity,
     assert sorted(str(tuple(r)) for r in jaccard.shingle_groups(docs, similarity).collect()) == want
 
 
+@pytest.mark.parametrize("length", [1, 3, 5])
+def test_shingles_are_runs_of_lower_case_words(length):
+    texts = [None, "", " \n\t ", "One", "one TWO", "a b a b a b a b", "\xa0x\u2003y \x1cz\x85 \u3000", "a\tb\nc\x0bd\x0ce\rf", "İ I ı i ß É é Σ ς", "\ud800 x\x00 x " * 3]
+    memory, known = len(words.word_hashes()), {}
+    for text in texts:
+        found = [w for w in re.split("[ \t\n\x0b\x0c\r]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or "")) if w]
+        n = min(length, len(found))
+        want = {tuple(found[i : i + n]) for i in range(len(found) - n + 1)} if found else set()
+        got = words.shingles(text, length)
+        assert len(got) == len(want) and (np.diff(got.astype(object)) > 0).all()
+        known[frozenset(want)] = got.tolist()
+    assert len({tuple(k) for k in known.values()}) == len(known)  # different sets differ
+    assert words.shingles("A\tb  C", length).tolist() == words.shingles("a b c", length).tolist()
+    assert len(words.word_hashes()) == memory  # no word is remembered
+
+
 def test_keys_of_many_texts_take_little_memory():
     import tracemalloc
 
