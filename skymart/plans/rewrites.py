arrange_by_place_and_time: sort a million rows in a task instead of four

Symptom: Rewriting the observations spilled to disk once the table held several million rows.
Evidence: One task sorts all rows of a file. With 4,000,000 rows a file, three tasks sorted 10.6 million rows; a task held up to about 1,000 MB and spilled when it got no more.
Fix: A file takes 1,000,000 rows, so a task holds a quarter. Memory settings are unchanged. Files become smaller and more: 11 instead of 3 for this table, about 31 MB each.
Effect: at 1 GB of input CPU 1197 -> 1118 s, shuffle 2.35 -> 2.34 GB, spill 0.74 -> 0.00 GB, read 2.70 -> 2.55 GB, longest task 71 -> 27 s, peak JVM execution memory of a task 1275 -> 336 MB; at 6 GB of input CPU 5067 -> 4656 s, shuffle 14.03 -> 13.98 GB, spill 10.76 -> 0.00 GB, read 17.13 -> 16.75 GB, longest task 87 -> 24 s, peak JVM execution memory of a task 1141 -> 403 MB; with hot keys, at 1 GB of input CPU 1122 -> 1097 s, shuffle 2.32 -> 2.32 GB, spill 0.36 -> 0.00 GB, read 2.67 -> 2.53 GB, longest task 64 -> 24 s, peak JVM execution memory of a task 1242 -> 369 MB.

@@ -16,7 +16,8 @@ from skymart.functions.geo import place_and_time_key
 from skymart.plans.store import SCHEMAS, Store
 from skymart.sources.tables import new_work_dir, read_table
 
-ROWS_PER_FILE = 4_000_000
+# One task sorts all rows of a file, about 350 bytes each in memory: more would not fit and spill.
+ROWS_PER_FILE = 1_000_000
 
 
 def rewrite_observations(store: Store, first: list[Column] | None = None, whole: bool = False, rows_per_file: int = ROWS_PER_FILE) -> int:

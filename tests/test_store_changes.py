@@ -9,6 +9,7 @@ from pathlib import Path
 
 import pytest
 from compare import rows_of_spark, same_rows
+from pyspark.sql import functions as F
 from skymart.functions.geo import place_and_time_key
 from skymart.plans import history, publishing, refresh, rewrites, withdrawal
 from skymart.plans.ingest import ingest_new_files
@@ -130,6 +131,13 @@ def test_files_follow_the_data_not_the_loads(spark, tables_dir):
     assert rows_of_spark(store.read("observations").select(*OBSERVATION_COLUMNS)) == rows_of_spark(observations)
 
 
+def test_rows_of_a_file_fit_in_the_memory_of_a_sorting_task(spark, tables_dir):
+    observations = read_table(spark, tables_dir, "observations")
+    texts = sum(F.coalesce(F.octet_length(name), F.lit(0)) for name, kind in observations.dtypes if kind == "string")
+    row_bytes = 8 * (len(observations.columns) + 2) + observations.agg(F.avg(texts)).first()[0]
+    assert rewrites.ROWS_PER_FILE * row_bytes < 400e6
+
+
 def test_box_query_reads_few_row_groups(spark, tables_dir):
     import pyarrow.parquet as pq
 
