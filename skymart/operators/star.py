@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from skymart.functions.joins import broadcast_if_small
 from skymart.functions.time import date_parts, utc_date, utc_time
 from skymart.schema import AIRCRAFT_DIM_SCHEMA, FACT_COLUMNS, TIME_DIM_SCHEMA
+from skymart.sources.tables import shared_dir
 
 
 def first_country() -> Column:
@@ -94,8 +95,13 @@ def assign_keys(new_rows: DataFrame, existing_keys: DataFrame, natural_key: str,
 
 
 def new_aircraft(dim: DataFrame, observations: DataFrame) -> DataFrame:
-    """Dimension rows for addresses of ``observations`` that ``dim`` lacks, with new keys."""
-    missing = distinct_aircraft(observations).join(dim.select("icao24"), "icao24", "left_anti")
+    """Dimension rows for addresses of ``observations`` that ``dim`` lacks, with new keys.
+
+    The new addresses are kept in the shared working folder: they are needed twice to number
+    them, and the observations are read once.
+    """
+    shared_dir(observations.sparkSession)
+    missing = distinct_aircraft(observations).join(dim.select("icao24"), "icao24", "left_anti").checkpoint()
     keyed = assign_keys(missing, dim.select("aircraft_key"), "icao24", "aircraft_key")
     return keyed.select(*AIRCRAFT_DIM_SCHEMA.fieldNames())
 

@@ -76,12 +76,13 @@ def build_star(store: Store) -> list[int]:
     obs = store.read("observations").where(F.col("batch_id").isin(batches))
     store.append(star.new_aircraft(store.read("aircraft_dim"), obs), "aircraft_dim")
     # Only time-dimension partitions within the batches' event dates can hold their seconds.
-    first, last = obs.agg(F.min("last_contact"), F.max("last_contact")).first()
+    seconds = obs.where("last_contact is not null").select("last_contact").distinct().checkpoint()
+    first, last = seconds.agg(F.min("last_contact"), F.max("last_contact")).first()
     if first is not None:
         times = store.read("time_dim").where(
             F.col("flight_date").between(utc_date(F.lit(first)), utc_date(F.lit(last)))
         )
-        store.append(star.new_times(times, obs).select(*SCHEMAS["time_dim"].fieldNames()), "time_dim")
+        store.append(star.new_times(times, seconds).select(*SCHEMAS["time_dim"].fieldNames()), "time_dim")
     fact = star.load_facts(obs, store.read("aircraft_dim"), with_icao24=True, keep=["batch_id"])
     store.overwrite_partitions(fact.withColumn("flight_date", utc_date("time_key")), "fact_observation")
     store.append(spark.createDataFrame([(b,) for b in batches], "batch_id bigint"), "star_batches")

@@ -6,14 +6,16 @@ import tempfile
 
 import pytest
 from compare import assert_same_rows, rows_of_spark, same_rows
+from pyspark.sql import functions as F
 
 from skymart.operators import kpis, quality, star
 from skymart.operators.facts import facts
 from skymart.plans import ingest, refresh
 from skymart.plans.snapshots import QUARANTINE_BAD_STATES_SQL
 from skymart.plans.store import Store
+from skymart.schema import OBSERVATION_SCHEMA
 from skymart.sources.landing import landed_json_files
-from skymart.sources.tables import read_table
+from skymart.sources.tables import new_work_dir, read_table
 
 CASES = {
     "ingest_new_files": (ingest.ingest_new_files_job, ingest.INGEST_NEW_FILES_SQL),
@@ -70,6 +72,27 @@ def test_merge_aircraft_adds_each_new_address_once(spark, tables_dir):
     assert again.count() == 0
 
 
+def test_dimensions_read_the_observations_once_each(spark, tables_dir, monkeypatch):
+    obs, dim = read_table(spark, tables_dir, "observations"), read_table(spark, tables_dir, "aircraft_dim")
+    assert obs.inputFiles() and not set(obs.inputFiles()) & set(star.new_aircraft(dim, obs).inputFiles())
+    given, new_times = [], star.new_times
+    monkeypatch.setattr(star, "new_times", lambda times, rows: given.append(rows) or new_times(times, rows))
+    refresh.build_star_schema(spark, tables_dir)
+    assert len(given) == 1 and not given[0].inputFiles()
+
+
+def test_star_of_rows_without_address_or_time(spark):
+    rows = [("aaaaaa", 1710000000), ("aaaaaa", 1710000000), ("bbbbbb", None), (None, 1710000001), (None, None)]
+    for chosen, seconds, facts in ((rows, [1710000000, 1710000001], 2), (rows[2:3], [], 0)):
+        given = spark.createDataFrame(chosen, "icao24 string, last_contact bigint")
+        obs = given.select(*[F.col(f.name) if f.name in given.columns else F.lit(None).cast(f.dataType).alias(f.name) for f in OBSERVATION_SCHEMA])
+        store = Store(spark, new_work_dir(spark, "gaps")).adopt(observations=obs)
+        refresh.build_star(store)
+        assert sorted(r.time_key for r in store.read("time_dim").collect()) == seconds
+        assert sorted(r.icao24 for r in store.read("aircraft_dim").collect()) == sorted({a for a, _ in chosen if a})
+        assert store.read("fact_observation").count() == facts
+
+
 def test_rerun_and_interrupted_load_match_one_clean_run(spark, tables_dir):
     landed = landed_json_files(read_table(spark, tables_dir, "raw_snapshots"))
     ledger = read_table(spark, tables_dir, "file_ledger")
